@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import breakdowns as B
+from ..operators import charts as C
+from ..operators import quality as Q
+from ..operators import report_tables as R
 from ..operators import summaries as S
+from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
-from ..sources.feed import order_feed
+from ..sources.feed import feed_extracts, order_feed
 
 
 def enriched_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +51,126 @@ def product_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_products(enriched_feed(spark, tables_dir))
+
+
+# -- chart datasets and the report's month extremes ---------------------------
+
+def month_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.month_extremes(monthly_trend_job(spark, tables_dir))
+
+
+def monthly_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.monthly_series(monthly_trend_job(spark, tables_dir))
+
+
+def category_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.category_mix(by_category_job(spark, tables_dir))
+
+
+def region_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.region_totals(by_region_job(spark, tables_dir))
+
+
+def return_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.return_watchlist(product_returns_job(spark, tables_dir))
+
+
+def segment_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.segment_series(by_segment_job(spark, tables_dir))
+
+
+# -- report tables -------------------------------------------------------------
+
+def report_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.report_kpis(kpis_job(spark, tables_dir))
+
+
+def report_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.report_monthly(monthly_trend_job(spark, tables_dir))
+
+
+def report_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.report_top_products(top_products_job(spark, tables_dir))
+
+
+def report_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.report_returns(product_returns_job(spark, tables_dir))
+
+
+# -- breakdowns ------------------------------------------------------------------
+
+def monthly_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_by_category(enriched_feed(spark, tables_dir))
+
+
+def monthly_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_by_region(enriched_feed(spark, tables_dir))
+
+
+def monthly_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_by_segment(enriched_feed(spark, tables_dir))
+
+
+def monthly_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_returns(enriched_feed(spark, tables_dir))
+
+
+def category_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.category_rollup(enriched_feed(spark, tables_dir))
+
+
+def region_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.region_rollup(enriched_feed(spark, tables_dir))
+
+
+def customer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.customer_summary(enriched_feed(spark, tables_dir))
+
+
+def top_products_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.top_products_per_category(enriched_feed(spark, tables_dir))
+
+
+# -- feed quality ------------------------------------------------------------------
+
+def key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.key_violations(order_feed(spark, tables_dir))
+
+
+def extract_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.extract_reconciliation(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+
+
+def order_version_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.order_version_conflicts(order_feed(spark, tables_dir))
+
+
+def extract_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.extract_profile(order_feed(spark, tables_dir))
+
+
+def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_arrivals(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+
+
+def product_identity_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.product_identity_conflicts(order_feed(spark, tables_dir))
+
+
+# -- current orders ----------------------------------------------------------------
+
+def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest exported version of every order (computed, not stored)."""
+    return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+
+
+def current_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.kpis(orders_enriched(current_orders(spark, tables_dir)))
+
+
+def current_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.monthly_trend(orders_enriched(current_orders(spark, tables_dir)))
+
+
+def monthly_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.monthly_restatements(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
