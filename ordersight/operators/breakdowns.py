@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as M
 from ..functions.money import TOTAL_TYPE
+from ..functions.sqltext import cents, enriched_select, pct, ratio
 from .summaries import product_sales
 
 
@@ -131,3 +132,65 @@ def top_products_per_category(enriched: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(
         "category", F.col("rank").cast("int"), "product_name", "units_sold", "gross_revenue",
         "net_revenue")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw table `order_feed`.
+
+_E = f"WITH e AS ({enriched_select('order_feed')})"
+_RATE = f"CAST({pct('sum(is_returned)', 'count(*)')} AS DECIMAL(10,2))"
+
+MONTHLY_BY_CATEGORY_SQL = f"""{_E}
+SELECT month, category, count(order_id) AS orders, CAST(sum(units) AS BIGINT) AS units_sold,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue
+FROM e GROUP BY month, category"""
+
+MONTHLY_BY_REGION_SQL = f"""{_E}
+SELECT month, region, count(order_id) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue,
+       {_RATE} AS return_rate_pct
+FROM e GROUP BY month, region"""
+
+MONTHLY_BY_SEGMENT_SQL = f"""{_E}, g AS (
+  SELECT month, customer_segment, count(DISTINCT customer_id) AS customers, count(order_id) AS orders,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM e GROUP BY month, customer_segment)
+SELECT month, customer_segment, customers, orders, revenue,
+       CAST({ratio(cents('revenue'), 'customers * 100')} AS DECIMAL(38,2)) AS revenue_per_customer
+FROM g"""
+
+MONTHLY_RETURNS_SQL = f"""{_E}
+SELECT month, count(*) AS n_rows, CAST(sum(is_returned) AS BIGINT) AS returns, {_RATE} AS return_rate_pct,
+       CAST(coalesce(sum(CASE WHEN is_returned = 1 THEN coalesce(revenue, 0) ELSE 0 END), 0) AS DECIMAL(38,2)) AS returned_revenue
+FROM e GROUP BY month"""
+
+CATEGORY_ROLLUP_SQL = f"""{_E}
+SELECT CASE grouping(category, sub_category) WHEN 0 THEN 'sub_category' WHEN 1 THEN 'category'
+            ELSE 'total' END AS level,
+       category, sub_category, count(order_id) AS orders, CAST(sum(units) AS BIGINT) AS units_sold,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM e GROUP BY ROLLUP (category, sub_category)"""
+
+REGION_ROLLUP_SQL = f"""{_E}
+SELECT CASE grouping(region, city) WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'total' END AS level,
+       region, city, count(order_id) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue,
+       {_RATE} AS return_rate_pct
+FROM e GROUP BY ROLLUP (region, city)"""
+
+CUSTOMER_SUMMARY_SQL = f"""{_E}
+SELECT customer_id, count(order_id) AS n_rows, count(DISTINCT order_id) AS distinct_orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue,
+       CAST(sum(is_returned) AS BIGINT) AS returns, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT customer_segment) AS n_segments
+FROM e WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""{_E}, g AS (
+  SELECT product_name, category, CAST(sum(units) AS BIGINT) AS units_sold,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS gross_revenue,
+         CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue
+  FROM e GROUP BY product_name, category),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY net_revenue DESC NULLS LAST,
+                                   product_name ASC NULLS FIRST) AS rn FROM g)
+SELECT category, CAST(rn AS INTEGER) AS rank, product_name, units_sold, gross_revenue, net_revenue
+FROM r WHERE rn <= 3"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import share_pct
 from ..functions.money import TOTAL_TYPE, thousands
-from .summaries import returns_order
+from ..functions.sqltext import cents, ratio
+from .summaries import (BY_CATEGORY_SQL, BY_REGION_SQL, BY_SEGMENT_SQL, MONTHLY_TREND_SQL,
+                        PRODUCT_RETURNS_SQL, returns_order)
 
 # Severity bands of the return watchlist: above 20% is high, above 10% medium.
 HIGH_RATE = 20
@@ -78,3 +80,45 @@ def return_watchlist(product_returns: DataFrame, n: int = 8) -> DataFrame:
 def segment_series(by_segment: DataFrame) -> DataFrame:
     """Revenue per customer segment in thousands, in the segment summary's order."""
     return by_segment.select("customer_segment", thousands(F.col("revenue")).alias("revenue_k"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw table `order_feed`.
+
+
+MONTH_EXTREMES_SQL = f"""WITH m AS ({MONTHLY_TREND_SQL})
+SELECT (SELECT month FROM m WHERE revenue IS NOT NULL
+        ORDER BY revenue DESC, month ASC NULLS FIRST LIMIT 1) AS best_month,
+       (SELECT month FROM m WHERE revenue IS NOT NULL
+        ORDER BY revenue ASC, month ASC NULLS FIRST LIMIT 1) AS worst_month"""
+
+_K = "CAST({0} AS DECIMAL(30,2)) * CAST(0.001 AS DECIMAL(4,3))"
+
+MONTHLY_SERIES_SQL = f"""WITH m AS ({MONTHLY_TREND_SQL})
+SELECT month, CAST({_K.format('revenue')} AS DECIMAL(38,5)) AS revenue_k,
+       CAST({_K.format('net_revenue')} AS DECIMAL(38,5)) AS net_revenue_k
+FROM m"""
+
+CATEGORY_MIX_SQL = f"""WITH c AS ({BY_CATEGORY_SQL}),
+g AS (SELECT category, CAST(coalesce(sum(coalesce(revenue, 0)), 0) AS DECIMAL(38,2)) AS revenue
+      FROM c WHERE category IS NOT NULL GROUP BY category),
+t AS (SELECT sum(revenue) AS total FROM g)
+SELECT category, revenue,
+       CAST({ratio(cents('revenue') + ' * 100', cents('t.total'), 1, half_even=True)} AS DECIMAL(10,1)) AS share_pct
+FROM g, t"""
+
+REGION_TOTALS_SQL = f"""WITH r AS ({BY_REGION_SQL}),
+g AS (SELECT region, CAST(coalesce(sum(coalesce(revenue, 0)), 0) AS DECIMAL(38,2)) AS revenue
+      FROM r WHERE region IS NOT NULL GROUP BY region)
+SELECT region, revenue, CAST({_K.format('revenue')} AS DECIMAL(38,5)) AS revenue_k FROM g"""
+
+RETURN_WATCHLIST_SQL = f"""WITH p AS ({PRODUCT_RETURNS_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY return_rate_pct DESC, product_name ASC NULLS FIRST,
+                                   category ASC NULLS FIRST) AS position FROM p)
+SELECT CAST(position AS INTEGER) AS position, product_name, category, return_rate_pct,
+       CASE WHEN return_rate_pct > 20 THEN 'high' WHEN return_rate_pct > 10 THEN 'medium'
+            ELSE 'low' END AS band
+FROM o WHERE position <= 8"""
+
+SEGMENT_SERIES_SQL = f"""WITH s AS ({BY_SEGMENT_SQL})
+SELECT customer_segment, CAST({_K.format('revenue')} AS DECIMAL(38,5)) AS revenue_k FROM s"""

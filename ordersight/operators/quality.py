@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import TOTAL_TYPE
+from ..functions.sqltext import enriched_select
 from ..sources.feed import LINE_KEY, ORDER_COLUMN_NAMES, ORDER_COLUMNS
 from .enrich import orders_enriched
 
@@ -151,3 +152,60 @@ def product_identity_conflicts(feed: DataFrame) -> DataFrame:
     )
     return per_key.where((F.col("n_spellings") > 1) | (F.col("n_categories") > 1)
                          | (F.col("n_product_ids") > 1))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables `order_feed` and `feed_extracts`.
+
+KEY_VIOLATIONS_SQL = """SELECT order_id, count(*) AS n_rows, count(DISTINCT extract_id) AS n_extracts
+FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+DROP_REPEATED_DELIVERIES_SQL = "SELECT DISTINCT * FROM order_feed"
+
+EXTRACT_RECONCILIATION_SQL = f"""WITH e AS ({enriched_select('order_feed')}),
+p AS (SELECT extract_id, count(*) AS n_rows, count(DISTINCT line_no) AS lines,
+             count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids,
+             CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, min(date) AS min_date, max(date) AS max_date
+      FROM e GROUP BY extract_id)
+SELECT x.extract_id, x.exported_at, coalesce(p.n_rows, 0) AS n_rows,
+       coalesce(p.n_rows - p.lines, 0) AS repeated_rows, coalesce(p.null_order_ids, 0) AS null_order_ids,
+       p.revenue, p.min_date, p.max_date
+FROM feed_extracts x LEFT JOIN p USING (extract_id) WHERE x.file_format = 'parquet'"""
+
+_OTHERS = sorted(c for c in ORDER_COLUMN_NAMES if c != "order_id")
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+    for c in _OTHERS)
+_ALL = ", ".join(ORDER_COLUMN_NAMES)
+
+ORDER_VERSION_CONFLICTS_SQL = f"""WITH v AS (
+  SELECT {_ALL}, count(*) AS n FROM order_feed WHERE order_id IS NOT NULL GROUP BY ALL)
+SELECT order_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions,
+       list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+FROM v GROUP BY order_id HAVING count(*) > 1"""
+
+
+def _profile_sql(name: str, kind: str) -> str:
+    padded = (f"count(*) FILTER (WHERE {name} = '' OR regexp_matches({name}, '^[ \t]|[ \t]$'))"
+              if kind == "string" else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS nulls, "
+            f"count(DISTINCT {name}) AS distinct_values, {padded} AS padded FROM order_feed")
+
+
+EXTRACT_PROFILE_SQL = "\nUNION ALL ".join(_profile_sql(n, k) for n, k in ORDER_COLUMNS)
+
+LATE_ARRIVALS_SQL = f"""WITH e AS ({enriched_select('order_feed')})
+SELECT month, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(x.exported_at AS DATE) - e.date > 7) AS late_rows,
+       CAST(coalesce(sum(CASE WHEN CAST(x.exported_at AS DATE) - e.date > 7
+                              THEN coalesce(revenue, 0) ELSE 0 END), 0) AS DECIMAL(38,2)) AS late_revenue
+FROM e JOIN feed_extracts x USING (extract_id) WHERE e.date IS NOT NULL GROUP BY month"""
+
+PRODUCT_IDENTITY_CONFLICTS_SQL = """WITH k AS (
+  SELECT trim(nfc_normalize(product_name)) AS name_key, product_name, category, product_id
+  FROM order_feed WHERE product_name IS NOT NULL)
+SELECT name_key, count(DISTINCT product_name) AS n_spellings, count(DISTINCT category) AS n_categories,
+       count(DISTINCT product_id) AS n_product_ids,
+       list_sort(list_filter(list_distinct(list(category)), lambda x: x IS NOT NULL)) AS categories
+FROM k GROUP BY name_key
+HAVING count(DISTINCT product_name) > 1 OR count(DISTINCT category) > 1 OR count(DISTINCT product_id) > 1"""

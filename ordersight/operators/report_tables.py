@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import RUPEE, count_text, money_text, percent_text, plain_count_text
 from .positions import with_positions
-from .summaries import returns_order
+from .summaries import (KPIS_SQL, MONTHLY_TREND_SQL, PRODUCT_RETURNS_SQL, TOP_PRODUCTS_SQL,
+                        returns_order)
 
 # The six headline figures in report order: label, kpis column, kind of text.
 KPI_LABELS = [
@@ -76,3 +77,47 @@ def report_returns(product_returns: DataFrame) -> DataFrame:
         plain_count_text(F.col("total_returns")).alias("returns"),
         percent_text(F.col("return_rate_pct")).alias("return_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw table `order_feed`.
+
+
+
+def _money_sql(x: str) -> str:
+    return f"('₹' || format('{{:,}}', CAST(round_even({x}, 0) AS HUGEINT)))"
+
+
+def _count_sql(x: str) -> str:
+    return f"format('{{:,}}', {x})"
+
+
+def _pct_sql(x: str) -> str:
+    return f"(regexp_replace(CAST(CAST({x} AS DECIMAL(10,2)) AS VARCHAR), '(\\.\\d)0$', '\\1') || '%')"
+
+
+REPORT_KPIS_SQL = f"""WITH k AS ({KPIS_SQL})
+SELECT 1 AS position, 'Total Orders' AS metric, {_count_sql('total_orders')} AS value FROM k
+UNION ALL SELECT 2, 'Unique Customers', {_count_sql('unique_customers')} FROM k
+UNION ALL SELECT 3, 'Total Revenue', {_money_sql('total_revenue')} FROM k
+UNION ALL SELECT 4, 'Net Revenue', {_money_sql('total_net_revenue')} FROM k
+UNION ALL SELECT 5, 'Avg Discount', {_pct_sql('avg_discount_pct')} FROM k
+UNION ALL SELECT 6, 'Return Rate', {_pct_sql('return_rate_pct')} FROM k"""
+
+REPORT_MONTHLY_SQL = f"""WITH m AS ({MONTHLY_TREND_SQL})
+SELECT CAST(row_number() OVER (ORDER BY month ASC NULLS FIRST) AS INTEGER) AS position, month,
+       CAST(orders AS VARCHAR) AS orders, {_money_sql('revenue')} AS gross_revenue,
+       {_money_sql('net_revenue')} AS net_revenue, {_pct_sql('return_rate_pct')} AS return_rate
+FROM m"""
+
+REPORT_TOP_PRODUCTS_SQL = f"""WITH t AS ({TOP_PRODUCTS_SQL})
+SELECT rank AS position, product_name AS product, category, {_count_sql('units_sold')} AS units,
+       {_money_sql('gross_revenue')} AS gross, {_money_sql('net_revenue')} AS net
+FROM t"""
+
+REPORT_RETURNS_SQL = f"""WITH p AS ({PRODUCT_RETURNS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY return_rate_pct DESC, product_name ASC NULLS FIRST,
+                               category ASC NULLS FIRST) AS INTEGER) AS position,
+       product_name AS product, category, CAST(total_orders AS VARCHAR) AS orders,
+       CAST(total_returns AS VARCHAR) AS returns, {_pct_sql('return_rate_pct')} AS return_rate
+FROM p"""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL_TYPE
+from ..functions.sqltext import enriched_select
+from .summaries import KPIS_SQL, MONTHLY_TREND_SQL
 from ..sources.feed import LINE_KEY, ORDER_COLUMN_NAMES
 from .enrich import orders_enriched
 from .positions import with_positions
@@ -116,3 +118,37 @@ def monthly_restatements(feed: DataFrame, extracts: DataFrame) -> DataFrame:
     return (result.where(~F.col("revenue_before").eqNullSafe(F.col("revenue_after")))
             .join(seq.select("extract_id", "seq"), "seq")
             .select("extract_id", "seq", "month", "revenue_before", "revenue_after"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables `order_feed` and `feed_extracts`.
+
+_CURRENT_COLS = ", ".join(f"f.{c}" for c in CURRENT_COLUMNS)
+
+ORDER_UPSERT_SQL = f"""SELECT {_CURRENT_COLS}
+FROM order_feed f JOIN feed_extracts x USING (extract_id)
+WHERE f.order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY f.order_id
+                           ORDER BY x.exported_at DESC, f.extract_id DESC, f.line_no DESC) = 1"""
+
+CURRENT_KPIS_SQL = KPIS_SQL.replace("FROM order_feed", f"FROM ({ORDER_UPSERT_SQL})")
+CURRENT_MONTHLY_TREND_SQL = MONTHLY_TREND_SQL.replace("FROM order_feed", f"FROM ({ORDER_UPSERT_SQL})")
+
+# Brute force: rebuild the current table after every extract and compare months.
+MONTHLY_RESTATEMENTS_SQL = f"""WITH ex AS (
+  SELECT extract_id, row_number() OVER (ORDER BY exported_at, extract_id) AS seq
+  FROM feed_extracts WHERE extract_id IN (SELECT extract_id FROM order_feed)),
+e AS ({enriched_select('order_feed')}),
+v AS (SELECT e.order_id, ex.seq, e.line_no, e.month, e.revenue FROM e JOIN ex USING (extract_id)
+      WHERE e.order_id IS NOT NULL),
+w AS (SELECT ex.seq AS k, v.order_id, v.month, v.revenue FROM ex JOIN v ON v.seq <= ex.seq
+      QUALIFY row_number() OVER (PARTITION BY ex.seq, v.order_id ORDER BY v.seq DESC, v.line_no DESC) = 1),
+r AS (SELECT k, month, CAST(sum(revenue) AS DECIMAL(38,2)) AS rev FROM w GROUP BY k, month),
+months AS (SELECT DISTINCT month FROM r),
+grid AS (SELECT ex.seq AS k, ex.extract_id, months.month FROM ex, months),
+g AS (SELECT grid.k, grid.extract_id, grid.month, r.rev FROM grid
+      LEFT JOIN r ON r.k = grid.k AND r.month IS NOT DISTINCT FROM grid.month),
+d AS (SELECT extract_id, k, month, lag(rev) OVER (PARTITION BY month ORDER BY k) AS revenue_before,
+             rev AS revenue_after FROM g)
+SELECT extract_id, CAST(k AS BIGINT) AS seq, month, revenue_before, revenue_after
+FROM d WHERE revenue_before IS DISTINCT FROM revenue_after"""
