@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import approx as A
 from ..operators import breakdowns as B
 from ..operators import charts as C
 from ..operators import quality as Q
@@ -17,6 +18,7 @@ from ..operators import report_tables as R
 from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
+from ..operators.return_risk import return_risk_scores
 from ..sources.feed import feed_extracts, order_feed
 
 
@@ -174,3 +176,24 @@ def current_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def monthly_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.monthly_restatements(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+
+
+# -- approximate counts and return risk -------------------------------------------
+
+def approx_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_kpis(order_feed(spark, tables_dir))
+
+
+def approx_customers_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_customers_by_segment(order_feed(spark, tables_dir))
+
+
+def approx_monthly_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_monthly_customers(order_feed(spark, tables_dir))
+
+
+def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on current orders won by extracts exported before mid-2024, score the later ones."""
+    feed, extracts = order_feed(spark, tables_dir), feed_extracts(spark, tables_dir)
+    current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True)
+    return return_risk_scores(current)
