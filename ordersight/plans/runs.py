@@ -20,7 +20,8 @@ from ..operators import summaries as S
 from ..operators.enrich import orders_enriched
 from ..session import new_work_dir
 from ..sources.feed import FEED_COLUMN_NAMES, ORDER_COLUMN_NAMES, ORDER_COLUMNS, order_feed
-from ..sources.tables import (DATABASE, qualified, read_csv, replace_table, table_exists, write_csv)
+from ..sources.tables import (DATABASE, qualified, read_csv, replace_table, table_exists, table_location,
+                              write_csv)
 
 SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "kpis": S.kpis,
@@ -179,7 +180,8 @@ def create_if_missing(spark: SparkSession, table: str = "orders", view: str = "o
                       database: str = DATABASE) -> None:
     """Create the order table and the enriched view only when they do not exist; load nothing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(table, database)} ({ORDER_TABLE_DDL}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(table, database)} ({ORDER_TABLE_DDL}) USING parquet "
+              f"LOCATION '{table_location(spark, table, database)}'")
     if not table_exists(spark, view, database):
         body = ENRICHED_VIEW_SQL.format(orders=qualified(table, database))
         spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(view, database)} AS {body}")

@@ -1,9 +1,11 @@
 """Stored tables and CSV result folders.
 
-Tables are Spark catalog tables in one database, written with
-`saveAsTable` under the session's warehouse, so replacing a table is an
-ordinary overwrite by Spark and a later reader sees either the old or the new
-content. CSV results are folders of part files written in parallel.
+Tables are Spark catalog tables in one database, written with `saveAsTable`.
+Their files live under the session's shared checkpoint folder (on a cluster,
+shared storage), so every executor reads and writes the same place and a new
+session never collides with files an earlier one left behind. Replacing a
+table is an ordinary overwrite by Spark. CSV results are folders of part
+files written in parallel.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DATABASE = "ordersight"
 
 # CSV layout of exported results: a header, comma separators, double-quote
@@ -39,8 +43,13 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def table_location(spark: SparkSession, name: str, database: str = DATABASE) -> str:
+    """Where table `name` keeps its files."""
+    return f"{checkpoint_root(spark)}/tables/{database}/{name}"
+
+
 def table_exists(spark: SparkSession, name: str, database: str = DATABASE) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(qualified(name, database))
 
 
 def replace_table(df: DataFrame, name: str, *, partition_by: list[str] | None = None,
@@ -48,7 +57,8 @@ def replace_table(df: DataFrame, name: str, *, partition_by: list[str] | None =
     """Overwrite table `name` with `df` and return the stored table, read back."""
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = (df.write.mode("overwrite").format("parquet")
+              .option("path", table_location(spark, name, database)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name, database))
