@@ -104,20 +104,28 @@ def region_rollup(enriched: DataFrame) -> DataFrame:
 def customer_summary(enriched: DataFrame) -> DataFrame:
     """Per customer: orders, gross and net revenue, returns, first/last date, segments seen.
 
-    The two exact distinct counts are planned as an Expand with a partial
-    aggregate per (customer, value), so a reseller account with a tenth of all
-    rows is reduced map-side before its rows reach a single task.
+    The sums and dates are one aggregate; the two exact distinct counts are
+    another, which Spark plans as an Expand with a partial aggregate per
+    (customer, value), so a reseller account with a tenth of all rows is
+    reduced map-side before it reaches a single task. The two per-customer
+    results are joined on the customer id.
     """
-    return enriched.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    rows = enriched.where(F.col("customer_id").isNotNull())
+    sums = rows.groupBy("customer_id").agg(
         M.orders_count().alias("n_rows"),
-        F.countDistinct("order_id").alias("distinct_orders"),
         M.revenue_total().alias("revenue"),
         M.net_revenue_total().alias("net_revenue"),
         M.returns_count().alias("returns"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
+    )
+    distinct = rows.groupBy("customer_id").agg(
+        F.countDistinct("order_id").alias("distinct_orders"),
         F.countDistinct("customer_segment").alias("n_segments"),
     )
+    return sums.join(distinct, "customer_id").select(
+        "customer_id", "n_rows", "distinct_orders", "revenue", "net_revenue", "returns",
+        "first_date", "last_date", "n_segments")
 
 
 def top_products_per_category(enriched: DataFrame, k: int = 3) -> DataFrame:

@@ -24,12 +24,18 @@ from ..functions.sqltext import cents, enriched_select, pct, ratio
 def kpis(enriched: DataFrame) -> DataFrame:
     """One row: distinct orders and customers, gross and net revenue, mean discount, return rate.
 
-    Empty input gives (0, 0, NULL, NULL, NULL, NULL).
+    The distinct counts and the sums are two aggregates over disjoint columns,
+    joined as two single rows. Parquet reads each column set once either way,
+    but the sums then stay a plain global aggregate instead of riding through
+    the Expand and shuffle that exact distinct counts need. Empty input gives
+    (0, 0, NULL, NULL, NULL, NULL).
     """
-    disc = F.col("discount").cast(DISCOUNT_TYPE)
-    row = enriched.agg(
+    ids = enriched.agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("customer_id").alias("unique_customers"),
+    )
+    disc = F.col("discount").cast(DISCOUNT_TYPE)
+    sums = enriched.agg(
         M.revenue_total().alias("total_revenue"),
         M.net_revenue_total().alias("total_net_revenue"),
         F.sum(to_units(disc, 6)).alias("_disc_units"),
@@ -37,6 +43,7 @@ def kpis(enriched: DataFrame) -> DataFrame:
         M.returns_count().alias("_returns"),
         M.row_count().alias("_rows"),
     )
+    row = one_row_join(ids, sums)
     # mean discount x 100 = sum(units of 1e-6) / (count x 1e4)
     avg_pct = round_ratio(F.col("_disc_units"), F.col("_disc_n") * F.lit(10000), 2)
     return row.select(
@@ -46,6 +53,13 @@ def kpis(enriched: DataFrame) -> DataFrame:
     )
 
 
+def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put two single-row results side by side (an equi-join on a constant key)."""
+    return (left.withColumn("_one", F.lit(1))
+            .join(right.withColumn("_one", F.lit(1)), "_one")
+            .drop("_one"))
+
+
 def monthly_trend(enriched: DataFrame) -> DataFrame:
     """Per order month: orders, revenue, net revenue, return rate; NULL month is one group."""
     grouped = enriched.groupBy("month").agg(*M.trend_measures())
