@@ -24,8 +24,12 @@ def key_violations(feed: DataFrame) -> DataFrame:
 
 
 def drop_repeated_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per extract line; a line delivered twice is identical, so any copy will do."""
-    return feed.dropDuplicates(LINE_KEY)
+    """One row per extract line.
+
+    A line delivered twice is identical in every column, so a plain `distinct`
+    keeps one copy; it is a hash aggregate that drops copies map-side.
+    """
+    return feed.distinct()
 
 
 def extract_reconciliation(feed: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -42,8 +42,12 @@ def _pos(c: str) -> str:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A line delivered twice counts once; copies are identical."""
-    return lines.dropDuplicates(LINE_KEY)
+    """A line delivered twice counts once.
+
+    Copies are identical in every column, so a plain `distinct` (a hash
+    aggregate, combined map-side) keeps exactly one of each.
+    """
+    return lines.select("extract_id", "line_no", "line").distinct()
 
 
 def header_names(line: Column) -> Column:
@@ -103,11 +107,13 @@ def _bound_records(lines: DataFrame) -> DataFrame:
     h = headers(distinct)
     complete = h.where(F.size(_missing()) == 0).select(
         "extract_id", F.size("names").alias("_width"), *[_pos(c) for c in ORDER_COLUMN_NAMES])
-    records = distinct.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
+    # Split before the join, so the fields are computed once per line even
+    # when later filters are pushed into the join.
+    records = (distinct.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
+               .withColumn("_fields", split_fields(F.col("line"))))
     # One header row per file: Spark broadcasts it when small, and AQE splits a
     # very large file's records across tasks if the join is shuffled.
-    bound = records.join(complete, "extract_id")
-    return bound.withColumn("_fields", split_fields(F.col("line")))
+    return records.join(complete, "extract_id")
 
 
 def _field(c: str) -> Column:
