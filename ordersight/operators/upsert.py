@@ -66,6 +66,32 @@ def extract_sequence(feed: DataFrame, extracts: DataFrame) -> DataFrame:
             .select("extract_id", "exported_at", F.col("seq").cast("long")))
 
 
+# Rows per block when running totals are split into blocks of the sequence.
+RUNNING_BLOCK = 4096
+
+
+def running_totals(df: DataFrame, key: str, seq: str, sums: dict[str, str],
+                   block: int = RUNNING_BLOCK) -> DataFrame:
+    """Add running sums over `seq` within each `key` (NULL is a key), block by block.
+
+    A running sum over a whole key would put all of that key's rows in one
+    task. Instead rows are cut into blocks of `block` sequence numbers: each
+    block's totals (a small table) get a prefix sum across blocks, and the
+    running sum inside a block adds to it. No task sees more than one block.
+    """
+    blocked = df.withColumn("_block", F.floor((F.col(seq) - 1) / F.lit(block)))
+    totals = blocked.groupBy(key, "_block").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sums])
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(
+        F.col(key).alias("_pk"), F.col("_block").alias("_pb"),
+        *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_bp_{c}") for c in sums])
+    inside = Window.partitionBy(key, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    running = blocked.withColumns({f"_in_{c}": F.sum(c).over(inside) for c in sums})
+    joined = running.join(prefix, F.col(key).eqNullSafe(F.col("_pk")) & (F.col("_block") == F.col("_pb")))
+    return joined.select(
+        *df.columns, *[(F.col(f"_bp_{c}") + F.col(f"_in_{c}")).alias(out) for c, out in sums.items()])
+
+
 def monthly_restatements(feed: DataFrame, extracts: DataFrame) -> DataFrame:
     """How each extract, merged in export order, changed monthly revenue of the current orders.
 
@@ -95,7 +121,6 @@ def monthly_restatements(feed: DataFrame, extracts: DataFrame) -> DataFrame:
         return F.struct(
             F.col("seq"), month.alias("month"),
             (F.coalesce(revenue, F.lit(0)) * F.lit(sign)).cast(TOTAL_TYPE).alias("d_rev"),
-            F.lit(sign).cast("long").alias("d_rows"),
             F.when(revenue.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_known"),
         )
 
@@ -104,12 +129,8 @@ def monthly_restatements(feed: DataFrame, extracts: DataFrame) -> DataFrame:
         F.when(F.col("_has_prev"), change(F.col("_prev_month"), F.col("_prev_revenue"), -1)),
     )).alias("c")).where(F.col("c").isNotNull()).select("c.*")
     per_step = changes.groupBy("seq", "month").agg(
-        F.sum("d_rev").alias("d_rev"), F.sum("d_rows").alias("d_rows"), F.sum("d_known").alias("d_known"))
-    running = Window.partitionBy("month").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    state = per_step.withColumns({
-        "_rev": F.sum("d_rev").over(running),
-        "_known": F.sum("d_known").over(running),
-    })
+        F.sum("d_rev").alias("d_rev"), F.sum("d_known").alias("d_known"))
+    state = running_totals(per_step, "month", "seq", {"d_rev": "_rev", "d_known": "_known"})
     after = F.when(F.col("_known") > 0, F.col("_rev")).cast(TOTAL_TYPE)
     before_rev = F.col("_rev") - F.col("d_rev")
     before_known = F.col("_known") - F.col("d_known")

@@ -19,7 +19,12 @@ from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
 from ..operators.return_risk import return_risk_scores
-from ..sources.feed import feed_extracts, order_feed
+from ..sources.feed import ORDER_COLUMNS, conform, feed_extracts, order_feed, read_table
+
+
+def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's rows bound by name to the 15 typed order columns (extra columns follow)."""
+    return conform(read_table(spark, tables_dir, "order_feed"), ORDER_COLUMNS)
 
 
 def enriched_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
