@@ -142,6 +142,42 @@ def top_products_per_category(enriched: DataFrame, k: int = 3) -> DataFrame:
         "net_revenue")
 
 
+def monthly_top_products(enriched: DataFrame, k: int = 5) -> DataFrame:
+    """The k products (name, category) with the highest net revenue in each order month.
+
+    Ranked by net revenue descending (NULL last), then name and category
+    ascending (NULL first); NULL month is a month. Like the per-category
+    ranking, the rank filter lets Spark cut each month to its local top k
+    before the shuffle.
+    """
+    per_month = enriched.groupBy("month", "product_name", "category").agg(
+        M.units_sold().alias("units_sold"),
+        M.revenue_total().alias("gross_revenue"),
+        M.net_revenue_total().alias("net_revenue"),
+    )
+    order = Window.partitionBy("month").orderBy(
+        F.col("net_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first(),
+        F.col("category").asc_nulls_first())
+    ranked = per_month.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "month", F.col("rank").cast("int"), "product_name", "category", "units_sold", "gross_revenue",
+        "net_revenue")
+
+
+def segment_category_returns(enriched: DataFrame) -> DataFrame:
+    """Returns per (customer segment, category): rows, returns, return rate, returned revenue."""
+    grouped = enriched.groupBy("customer_segment", "category").agg(
+        M.row_count().alias("n_rows"),
+        M.returns_count().alias("returns"),
+        M.returned_revenue_total().alias("returned_revenue"),
+    )
+    return grouped.select(
+        "customer_segment", "category", "n_rows", "returns",
+        M.return_rate(F.col("returns"), F.col("n_rows")).alias("return_rate_pct"),
+        "returned_revenue",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw table `order_feed`.
 
@@ -202,3 +238,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY net_revenue DE
                                    product_name ASC NULLS FIRST) AS rn FROM g)
 SELECT category, CAST(rn AS INTEGER) AS rank, product_name, units_sold, gross_revenue, net_revenue
 FROM r WHERE rn <= 3"""
+
+MONTHLY_TOP_PRODUCTS_SQL = f"""{_E}, g AS (
+  SELECT month, product_name, category, CAST(sum(units) AS BIGINT) AS units_sold,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS gross_revenue,
+         CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue
+  FROM e GROUP BY month, product_name, category),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY net_revenue DESC NULLS LAST,
+                                   product_name ASC NULLS FIRST, category ASC NULLS FIRST) AS rn FROM g)
+SELECT month, CAST(rn AS INTEGER) AS rank, product_name, category, units_sold, gross_revenue, net_revenue
+FROM r WHERE rn <= 5"""
+
+SEGMENT_CATEGORY_RETURNS_SQL = f"""{_E}
+SELECT customer_segment, category, count(*) AS n_rows, CAST(sum(is_returned) AS BIGINT) AS returns,
+       {_RATE} AS return_rate_pct,
+       CAST(coalesce(sum(CASE WHEN is_returned = 1 THEN coalesce(revenue, 0) ELSE 0 END), 0) AS DECIMAL(38,2)) AS returned_revenue
+FROM e GROUP BY customer_segment, category"""

@@ -138,6 +138,14 @@ def top_products_per_category_job(spark: SparkSession, tables_dir: str) -> DataF
     return B.top_products_per_category(enriched_feed(spark, tables_dir))
 
 
+def monthly_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.monthly_top_products(enriched_feed(spark, tables_dir))
+
+
+def segment_category_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.segment_category_returns(enriched_feed(spark, tables_dir))
+
+
 # -- feed quality ------------------------------------------------------------------
 
 def key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

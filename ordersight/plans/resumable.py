@@ -10,7 +10,7 @@ deleted; a folder left by an interrupted commit is never read.
 
 Because the pending extracts always follow the last applied sequence number,
 each commit selects its extracts with a range filter on that number; the
-driver only ever reads two scalars and the log.
+Spark driver only ever reads two scalars and the log.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Files are read as text columns by header name (Spark binds a given schema by
 position, which would mix up shuffled columns), then cast to the order
-contract. Only an empty field is NULL unless more NULL tokens are given, so
+schema. Only an empty field is NULL unless more NULL tokens are given, so
 text such as `NA` stays a value. Dates are ISO unless a format is given; a bad
 date becomes NULL, and a bad number is an error naming its column.
 """
@@ -31,7 +31,7 @@ _EMPTY_MARK = "\u0000"
 
 def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None = None,
                     null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Order rows from headed CSV files at `path`, typed by the order contract.
+    """Order rows from headed CSV files at `path`, typed by the order schema.
 
     Columns bind by header name, in any order; extra columns are kept as text
     after the 15 order columns. A missing order column raises an error naming it.

@@ -1,7 +1,7 @@
-"""The order feed's tables and their column contract.
+"""The order feed's tables and their column schema.
 
 Every table is read lazily from Parquet, so Catalyst prunes columns and pushes
-filters into the scan. Columns bind by name and are cast to the contract's
+filters into the scan. Columns bind by name and are cast to the schema's
 types; extra columns are kept, a missing one is an error naming it.
 """
 
@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, columns: list[tuple[str, str]] = FEED_COLUMNS) -> DataFrame:
-    """Bind columns by name and cast them to the contract; extra columns follow unchanged."""
+    """Bind columns by name and cast them to the schema; extra columns follow unchanged."""
     present = set(df.columns)
     missing = [name for name, _ in columns if name not in present]
     if missing:

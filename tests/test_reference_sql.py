@@ -50,6 +50,8 @@ CASES = {
     "current_kpis": (jobs.current_kpis_job, upsert.CURRENT_KPIS_SQL),
     "current_monthly_trend": (jobs.current_monthly_trend_job, upsert.CURRENT_MONTHLY_TREND_SQL),
     "monthly_restatements": (jobs.monthly_restatements_job, upsert.MONTHLY_RESTATEMENTS_SQL),
+    "monthly_top_products": (jobs.monthly_top_products_job, breakdowns.MONTHLY_TOP_PRODUCTS_SQL),
+    "segment_category_returns": (jobs.segment_category_returns_job, breakdowns.SEGMENT_CATEGORY_RETURNS_SQL),
     "drop_repeated_deliveries": (lambda s, d: quality.drop_repeated_deliveries(jobs.order_feed(s, d)),
                                  quality.DROP_REPEATED_DELIVERIES_SQL),
 }
