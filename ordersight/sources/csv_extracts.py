@@ -117,7 +117,9 @@ def _bound_records(lines: DataFrame) -> DataFrame:
 
 
 def _field(c: str) -> Column:
-    value = F.element_at(F.col("_fields"), F.col(_pos(c)))
+    """Column c's field, NULL when empty; NULL also past the end of a short record,
+    so no evaluation order of the checks below can fail the job."""
+    value = F.try_element_at(F.col("_fields"), F.col(_pos(c)))
     return F.when(value != "", value)
 
 
