@@ -56,9 +56,13 @@ def current_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str, *,
-                           extracts_per_commit: int = 4, stop_hook=None) -> DataFrame:
+                           extracts_per_commit: int = 32, stop_hook=None) -> DataFrame:
     """Apply every not-yet-applied extract in export order; return the applied-extract log.
 
+    Every commit rewrites the current table, so commits group several
+    extracts: merging a group at once gives the same table as merging its
+    extracts one by one, because the winner of each order is a maximum.
+
     `stop_hook(commit_no, stage)` is called before ("table") and after
     ("log") each commit's writes; raising from it interrupts the load.
     """

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -186,22 +186,39 @@ def streamed_kpis(spark: SparkSession, out: str) -> DataFrame:
 
 # -- CSV lines -------------------------------------------------------------------------
 
+# Raw CSV lines are stored in this many buckets of extract id, so a batch
+# re-reads only the buckets of the files it touched.
+LINE_BUCKETS = 256
+
+
+def _line_bucket() -> Column:
+    return F.pmod(F.xxhash64("extract_id"), F.lit(LINE_BUCKETS)).cast("int")
+
+
 def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: bool = True,
                       wait: bool = True) -> StreamingQuery:
     """Parse CSV extract lines as they arrive, in any order and with repeats.
 
-    Each micro-batch stores its raw lines, then re-parses every file it
-    touched from all of that file's stored lines (so a record waits for its
-    header, and a repeated line is loaded once). The parsed rows and refused
-    lines of those files are stored under the batch id and replace the
-    file's earlier output.
+    Each micro-batch stores its raw lines by (extract bucket, batch id), then
+    re-parses every file it touched from all of that file's stored lines, so
+    a record waits for its header and a repeated line is loaded once. Only
+    the buckets of touched files are read back (partition pruning); their
+    number is bounded by LINE_BUCKETS. The parsed rows and refused lines of
+    those files are stored under the batch id and replace the files' earlier
+    output.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{out}/raw", batch_id)
-        touched = batch.select("extract_id").distinct()
-        write_batch(touched, f"{out}/touched", batch_id)
-        file_lines = read_batches(spark, f"{out}/raw").drop("batch_id").join(touched, "extract_id", "left_semi")
+        raw = batch.withColumn("bucket", _line_bucket())
+        (raw.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id").parquet(f"{out}/raw"))
+        touched = raw.select("extract_id", "bucket").distinct()
+        write_batch(touched.select("extract_id"), f"{out}/touched", batch_id)
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        stored = read_batches(spark, f"{out}/raw").where(F.col("bucket").isin(buckets))
+        file_lines = (stored.select("extract_id", "line_no", "line")
+                      .join(touched.select("extract_id"), "extract_id", "left_semi"))
         write_batch(csv_extracts.load_csv_extracts(file_lines), f"{out}/loaded", batch_id)
         write_batch(csv_extracts.quarantine(file_lines), f"{out}/quarantine", batch_id)
 
