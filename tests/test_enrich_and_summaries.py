@@ -105,3 +105,11 @@ def test_band_edges(spark):
     df = spark.createDataFrame([(Decimal("10.00"),), (Decimal("10.01"),), (Decimal("20.00"),), (Decimal("20.01"),)],
                                "r decimal(10,2)")
     assert [x.b for x in df.select(C.rate_band(df.r).alias("b")).collect()] == ["low", "medium", "medium", "high"]
+
+
+def test_month_extremes_tie_goes_to_null_month_first(spark):
+    monthly = spark.createDataFrame(
+        [(None, Decimal("5.00")), ("2024-01", Decimal("5.00")), ("2024-02", Decimal("1.00")),
+         ("2024-03", Decimal("1.00")), ("2024-04", None)],
+        "month string, revenue decimal(38,2)")
+    assert [tuple(x) for x in C.month_extremes(monthly).collect()] == [(None, "2024-02")]

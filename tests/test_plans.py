@@ -39,3 +39,15 @@ def test_extract_filter_reaches_the_scan(spark, tiny_dir):
     df = order_feed(spark, tiny_dir).where(F.col("extract_id") == 42)
     scan = [line for line in plan_of(df).splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(extract_id), EqualTo(extract_id,42)]" in scan
+
+
+@pytest.mark.parametrize("job", [jobs.kpis_job, jobs.customer_summary_job, jobs.by_segment_job,
+                                 jobs.current_kpis_job, jobs.key_violations_job])
+def test_hot_keys_are_combined_before_the_shuffle(spark, tiny_dir, job):
+    """A key holding a large share of rows must be reduced map-side: every
+    exchange of order rows sits above a partial aggregate."""
+    lines = plan_of(job(spark, tiny_dir)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1], lines[i + 1]
