@@ -21,8 +21,10 @@ from ..functions.money import return_flag
 from ..session import checkpoint_root
 
 # Categorical columns encoded by their smoothed return rate in the training rows.
-ENCODED_COLUMNS = ["product_id", "product_name", "category", "sub_category", "customer_id",
-                   "customer_segment", "region", "city"]
+# Customer ids are left out: their rates overfit (held-out AUC fell from 0.64 to
+# 0.61) and their join would carry the largest key and the hottest account.
+# Product names add nothing to product ids.
+ENCODED_COLUMNS = ["product_id", "category", "sub_category", "customer_segment", "region", "city"]
 # Weight of the overall rate when smoothing a value's rate, in rows.
 SMOOTHING = 20.0
 DEFAULT_CUTOFF = datetime.datetime(2024, 7, 1)
