@@ -161,8 +161,6 @@ def product_identity_conflicts(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables `order_feed` and `feed_extracts`.
 
-ORDER_COLUMNS_SQL = f"SELECT {', '.join(ORDER_COLUMN_NAMES)} FROM order_feed"
-
 KEY_VIOLATIONS_SQL = """SELECT order_id, count(*) AS n_rows, count(DISTINCT extract_id) AS n_extracts
 FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
 

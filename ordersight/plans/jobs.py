@@ -210,3 +210,11 @@ def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, extracts = order_feed(spark, tables_dir), feed_extracts(spark, tables_dir)
     current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True)
     return return_risk_scores(current)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------
+
+# The 15 typed order columns, then the feed's other columns.
+SCHEMA_CONFORM_SQL = ("SELECT order_id, date, customer_id, customer_segment, product_id, product_name, "
+                      "category, sub_category, region, city, units, unit_price, discount, shipping_cost, "
+                      "returned, extract_id, line_no FROM order_feed")

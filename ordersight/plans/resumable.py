@@ -105,3 +105,9 @@ def resumable_extract_load_job(spark: SparkSession, tables_dir: str) -> DataFram
     """A complete load into a fresh state folder; returns the applied-extract log."""
     state = new_work_dir(spark, "resumable_extract_load")
     return resumable_extract_load(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), state)
+
+
+# Reference SQL (DuckDB): the applied-extract log after a complete load.
+APPLIED_LOG_SQL = """WITH n AS (SELECT extract_id, count(*) AS n_rows FROM order_feed GROUP BY extract_id)
+SELECT x.extract_id, row_number() OVER (ORDER BY x.exported_at, x.extract_id) AS seq, n.n_rows
+FROM feed_extracts x JOIN n USING (extract_id)"""

@@ -121,3 +121,11 @@ def combined_order_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = upsert_into_table(with_export_time(both, extracts), table="current_orders_all_formats",
                                start_empty=True)
     return stored.select(*CURRENT_COLUMNS)
+
+
+# Reference SQL (DuckDB): the latest exported extract of the feed and its row count.
+TABLE_REPLACE_SQL = """WITH x AS (
+  SELECT extract_id FROM feed_extracts WHERE extract_id IN (SELECT extract_id FROM order_feed)
+  ORDER BY exported_at DESC, extract_id DESC LIMIT 1)
+SELECT x.extract_id, (SELECT count(*) FROM order_feed f WHERE f.extract_id = x.extract_id) AS n_rows
+FROM x"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .feed import ORDER_COLUMNS
+from .feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS
 
 _READ_OPTIONS = {
     "header": "true",
@@ -68,3 +68,8 @@ def write_orders_csv(orders: DataFrame, path: str) -> None:
     (orders.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
+
+
+# Reference SQL (DuckDB): order rows written as CSV and read back are the
+# feed's 15 order columns, unchanged.
+ORDER_COLUMNS_SQL = f"SELECT {', '.join(ORDER_COLUMN_NAMES)} FROM order_feed"
