@@ -178,6 +178,27 @@ def segment_category_returns(enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(enriched: DataFrame) -> DataFrame:
+    """Per order month: active, new and returning customers, and revenue from new customers.
+
+    A customer is new in the month of their first dated order and returning in
+    later months. Only rows with a customer id and an order date count. Rows
+    are reduced to (customer, month) pairs map-side first, so a reseller
+    account with a tenth of all rows contributes one pair per month.
+    """
+    dated = enriched.where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+    pairs = dated.groupBy("customer_id", "month").agg(M.revenue_total().alias("_revenue"))
+    first = pairs.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    tagged = pairs.join(first, "customer_id").withColumn("_new", F.col("month") == F.col("_first"))
+    return tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count(F.when(F.col("_new"), 1)).alias("new_customers"),
+        F.count(F.when(~F.col("_new"), 1)).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(F.col("_new"), F.col("_revenue"))), F.lit(0)).cast(TOTAL_TYPE)
+         .alias("new_customer_revenue"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw table `order_feed`.
 
@@ -254,3 +275,13 @@ SELECT customer_segment, category, count(*) AS n_rows, CAST(sum(is_returned) AS
        {_RATE} AS return_rate_pct,
        CAST(coalesce(sum(CASE WHEN is_returned = 1 THEN coalesce(revenue, 0) ELSE 0 END), 0) AS DECIMAL(38,2)) AS returned_revenue
 FROM e GROUP BY customer_segment, category"""
+
+CUSTOMER_COHORTS_SQL = f"""{_E}, p AS (
+  SELECT customer_id, month, sum(revenue) AS revenue FROM e
+  WHERE customer_id IS NOT NULL AND month IS NOT NULL GROUP BY customer_id, month),
+f AS (SELECT customer_id, min(month) AS first_month FROM p GROUP BY customer_id)
+SELECT month, count(*) AS active_customers,
+       count(*) FILTER (WHERE month = first_month) AS new_customers,
+       count(*) FILTER (WHERE month <> first_month) AS returning_customers,
+       CAST(coalesce(sum(revenue) FILTER (WHERE month = first_month), 0) AS DECIMAL(38,2)) AS new_customer_revenue
+FROM p JOIN f USING (customer_id) GROUP BY month"""

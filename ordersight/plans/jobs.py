@@ -146,6 +146,10 @@ def segment_category_returns_job(spark: SparkSession, tables_dir: str) -> DataFr
     return B.segment_category_returns(enriched_feed(spark, tables_dir))
 
 
+def customer_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.customer_cohorts(enriched_feed(spark, tables_dir))
+
+
 # -- feed quality ------------------------------------------------------------------
 
 def key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ CASES = {
     "monthly_restatements": (jobs.monthly_restatements_job, upsert.MONTHLY_RESTATEMENTS_SQL),
     "monthly_top_products": (jobs.monthly_top_products_job, breakdowns.MONTHLY_TOP_PRODUCTS_SQL),
     "segment_category_returns": (jobs.segment_category_returns_job, breakdowns.SEGMENT_CATEGORY_RETURNS_SQL),
+    "customer_cohorts": (jobs.customer_cohorts_job, breakdowns.CUSTOMER_COHORTS_SQL),
     "drop_repeated_deliveries": (lambda s, d: quality.drop_repeated_deliveries(jobs.order_feed(s, d)),
                                  quality.DROP_REPEATED_DELIVERIES_SQL),
 }
