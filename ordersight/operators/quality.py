@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.exact import percent_of
 from ..functions.money import TOTAL_TYPE
 from ..functions.sqltext import enriched_select
 from ..sources.feed import LINE_KEY, ORDER_COLUMN_NAMES, ORDER_COLUMNS
@@ -133,6 +134,30 @@ def late_arrivals(feed: DataFrame, extracts: DataFrame, days: int = 7) -> DataFr
     )
 
 
+def extract_timeliness(extracts: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per source system: extracts, files arriving late, and the export-to-arrival delay.
+
+    A file is late when it arrives more than `late_after_hours` after export.
+    The median and 95th percentile delay come from `percentile_approx`, whose
+    per-group memory is bounded; counts, shares and the maximum are exact.
+    """
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
+             - F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(60_000_000.0)
+    timed = extracts.select("source", delay.alias("delay_min"))
+    late = F.col("delay_min") > F.lit(late_after_hours * 60.0)
+    grouped = timed.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_extracts"),
+        F.count(F.when(late, 1)).alias("late_files"),
+        F.percentile_approx("delay_min", 0.5).alias("median_delay_minutes"),
+        F.percentile_approx("delay_min", 0.95).alias("p95_delay_minutes"),
+        F.max("delay_min").alias("max_delay_minutes"),
+    )
+    return grouped.select(
+        "source", "n_extracts", "late_files",
+        percent_of(F.col("late_files"), F.col("n_extracts")).cast("decimal(10,2)").alias("late_share_pct"),
+        "median_delay_minutes", "p95_delay_minutes", "max_delay_minutes")
+
+
 @F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Product name in Unicode NFC with edge white space removed; case kept."""

@@ -176,6 +176,10 @@ def product_identity_conflicts_job(spark: SparkSession, tables_dir: str) -> Data
     return Q.product_identity_conflicts(order_feed(spark, tables_dir))
 
 
+def extract_timeliness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.extract_timeliness(feed_extracts(spark, tables_dir))
+
+
 # -- current orders ----------------------------------------------------------------
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

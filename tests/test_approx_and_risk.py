@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.money import month_of
 from ordersight.operators import approx as A
+from ordersight.operators import quality as Q
 from ordersight.operators.return_risk import return_risk_scores
 from ordersight.operators.upsert import latest_versions, with_export_time
 from ordersight.sources.feed import feed_extracts, order_feed
@@ -64,3 +65,20 @@ def test_return_risk_on_held_out_orders(spark, small_dir):
     assert abs(sum(probs) / len(probs) - sum(ys) / len(ys)) <= 0.05
     again = {r.order_id: r.return_probability for r in return_risk_scores(current, cutoff=cutoff).collect()}
     assert again == {r.order_id: r.return_probability for r in joined}
+
+
+def test_extract_timeliness(spark, small_dir):
+    import duckdb
+    got = {r.source: r for r in Q.extract_timeliness(feed_extracts(spark, small_dir)).collect()}
+    want = duckdb.connect().execute(
+        f"""SELECT source, count(*), count(*) FILTER (WHERE received_at > exported_at + INTERVAL 24 HOUR),
+                   max(epoch_us(received_at) - epoch_us(exported_at)) / 60000000.0,
+                   quantile_cont((epoch_us(received_at) - epoch_us(exported_at)) / 60000000.0, 0.5)
+            FROM '{small_dir}/feed_extracts.parquet' GROUP BY source""").fetchall()
+    assert set(got) == {w[0] for w in want}
+    for source, n, late, longest, median in want:
+        row = got[source]
+        assert (row.n_extracts, row.late_files) == (n, late)
+        assert abs(row.max_delay_minutes - longest) < 1e-6
+        assert row.median_delay_minutes <= row.p95_delay_minutes <= row.max_delay_minutes
+        assert float(row.late_share_pct) == round(100 * late / n + 1e-9, 2)
