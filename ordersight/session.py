@@ -26,9 +26,15 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "ordersight") -> SparkSession:
-    """A local session with the settings above, for laptops and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  app_name: str = "ordersight", driver_memory: str = "8g") -> SparkSession:
+    """A local session with the settings above, for laptops and tests.
+
+    In local mode the driver JVM runs every task, so it gets the memory a
+    broadcast table or a sort needs; the setting only applies when this call
+    starts the JVM.
+    """
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
