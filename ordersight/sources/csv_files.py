@@ -64,8 +64,8 @@ def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None =
 
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
-    """Write order rows as headed CSV files, quoting text that needs it."""
-    (orders.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+    """Write order rows as headed CSV files into a new folder, quoting text that needs it."""
+    (orders.write.mode("errorifexists").option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 

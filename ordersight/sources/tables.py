@@ -1,15 +1,17 @@
 """Stored tables and CSV result folders.
 
-Tables are Spark catalog tables in one database, written with `saveAsTable`.
-Their files live under the session's shared checkpoint folder (on a cluster,
-shared storage), so every executor reads and writes the same place and a new
-session never collides with files an earlier one left behind. Replacing a
-table is an ordinary overwrite by Spark. CSV results are folders of part
-files written in parallel.
+Tables are external Spark catalog tables in one database, written with
+`saveAsTable`. Each write goes to a new folder under the session's shared
+checkpoint folder (on a cluster, shared storage), and replacing a table points
+the catalog entry at the new folder: readers see the old or the new content,
+never a mix, and no file written earlier is deleted. CSV results are folders
+of part files written in parallel, always into a folder that does not exist yet.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
 
 
 def table_location(spark: SparkSession, name: str, database: str = DATABASE) -> str:
-    """Where table `name` keeps its files."""
-    return f"{checkpoint_root(spark)}/tables/{database}/{name}"
+    """A new folder for one version of table `name`."""
+    return f"{checkpoint_root(spark)}/tables/{database}/{name}/{uuid.uuid4().hex}"
 
 
 def table_exists(spark: SparkSession, name: str, database: str = DATABASE) -> bool:
@@ -54,7 +56,11 @@ def table_exists(spark: SparkSession, name: str, database: str = DATABASE) -> bo
 
 def replace_table(df: DataFrame, name: str, *, partition_by: list[str] | None = None,
                   database: str = DATABASE) -> DataFrame:
-    """Overwrite table `name` with `df` and return the stored table, read back."""
+    """Make table `name` hold exactly `df` and return the stored table, read back.
+
+    The rows go to a new folder; the overwrite then only swaps the catalog
+    entry of this external table, so earlier folders are left untouched.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     writer = (df.write.mode("overwrite").format("parquet")
@@ -66,9 +72,9 @@ def replace_table(df: DataFrame, name: str, *, partition_by: list[str] | None =
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write `df` as a headed CSV folder at `path`, replacing what the folder held."""
+    """Write `df` as a headed CSV folder at `path`, which must not exist yet."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema_like: DataFrame | None = None,

@@ -13,13 +13,15 @@ job restarts where it left off. State lives in Spark's state store:
 * CSV lines: lines are kept by file, and a file is parsed again whenever new
   lines of it (or its header) arrive.
 
-Sinks write each micro-batch's output under `batch_id=<n>` with dynamic
-partition overwrite. A batch replayed after a failure rewrites exactly its
-own output, so results are neither lost nor counted twice.
+Sinks write each micro-batch's output into a new folder
+`batch_id=<n>/attempt=<id>` and then append a commit marker. Readers take one
+committed attempt per batch, so a batch replayed after a failure is neither
+lost nor counted twice, and nothing written earlier is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,15 +49,33 @@ def read_stream(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA,
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's output under batch_id=<n>, replacing only that batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+def _attempt_folder(path: str, batch_id: int) -> tuple[str, str]:
+    # a letter first, so the folder name is always read back as text
+    attempt = "a" + uuid.uuid4().hex
+    return attempt, f"{path}/batch_id={batch_id}/attempt={attempt}"
+
+
+def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+     .write.mode("append").parquet(f"{path}/_commits"))
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's output to a new attempt folder, then commit it."""
+    attempt, folder = _attempt_folder(path, batch_id)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    _commit(df.sparkSession, path, batch_id, attempt)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Every micro-batch's committed output, with its batch_id (one attempt per batch)."""
+    data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    chosen = (spark.read.parquet(f"{path}/_commits")
+              .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -199,7 +219,7 @@ def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, *, available_
                       wait: bool = True) -> StreamingQuery:
     """Parse CSV extract lines as they arrive, in any order and with repeats.
 
-    Each micro-batch stores its raw lines by (extract bucket, batch id), then
+    Each micro-batch stores its raw lines by (batch, extract bucket), then
     re-parses every file it touched from all of that file's stored lines, so
     a record waits for its header and a repeated line is loaded once. Only
     the buckets of touched files are read back (partition pruning); their
@@ -210,9 +230,7 @@ def csv_ingest_stream(lines: DataFrame, out: str, checkpoint: str, *, available_
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw = batch.withColumn("bucket", _line_bucket())
-        (raw.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id").parquet(f"{out}/raw"))
+        write_batch(raw, f"{out}/raw", batch_id, partition_by=["bucket"])
         touched = raw.select("extract_id", "bucket").distinct()
         write_batch(touched.select("extract_id"), f"{out}/touched", batch_id)
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
