@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..functions.exact import percent_of
 from ..functions.money import TOTAL_TYPE
 from ..functions.sqltext import enriched_select
-from ..sources.feed import LINE_KEY, ORDER_COLUMN_NAMES, ORDER_COLUMNS
+from ..sources.feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS
 from .enrich import orders_enriched
 
 
