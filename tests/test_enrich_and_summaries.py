@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from edge_rows import edge_feed
 from ordersight.operators import breakdowns as B
 from ordersight.operators import charts as C
@@ -113,3 +115,27 @@ def test_month_extremes_tie_goes_to_null_month_first(spark):
          ("2024-03", Decimal("1.00")), ("2024-04", None)],
         "month string, revenue decimal(38,2)")
     assert [tuple(x) for x in C.month_extremes(monthly).collect()] == [(None, "2024-02")]
+
+
+def test_tie_at_the_top_k_cut(spark):
+    # Made-up rows: twelve products with the same net revenue; the first ten by
+    # name, then category, are kept.
+    from edge_rows import FEED_SCHEMA
+    import datetime
+    products = [(f"Item {c}", "Z") for c in "KJIHGFEDCB"] + [("Item A", "Z"), ("Item A", "Y")]
+    rows = [(1, i, f"O{i}", datetime.date(2025, 1, 1), "C", "Retail", f"P{i}", name, cat, "S", "N", "A",
+             1, 10.0, 0.0, 0.0, "No")
+            for i, (name, cat) in enumerate(products, start=1)]
+    top = S.top_products(orders_enriched(spark.createDataFrame(rows, FEED_SCHEMA))).collect()
+    got = [(r.rank, r.product_name, r.category) for r in top]
+    names = sorted({(r[7], r[8]) for r in rows})
+    assert got == [(i, n, c) for i, (n, c) in enumerate(names[:10], start=1)]
+    assert got[0][1:] == ("Item A", "Y") and got[1][1:] == ("Item A", "Z")
+
+
+def test_zero_total_gives_null_share(spark):
+    feed = edge_feed(spark).withColumn("discount", F.lit(1.0))
+    shares = {r.revenue_share_pct for r in S.by_category(orders_enriched(feed)).collect()}
+    assert shares == {None}
+    mix = {r.share_pct for r in C.category_mix(S.by_category(orders_enriched(feed))).collect()}
+    assert mix == {None}
