@@ -90,7 +90,12 @@ def header_check(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line: quotes removed, doubled quotes undone, other text as written."""
+    """CSV fields of a line: quotes removed, doubled quotes undone, other text as written.
+
+    Most lines hold no quote at all and take a plain split on commas; only
+    lines with a quote go through the quote-aware pattern and the per-field
+    unquoting, which Spark evaluates without generated code.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(field: Column) -> Column:
@@ -98,7 +103,7 @@ def split_fields(line: Column) -> Column:
         rest = F.regexp_extract(field, _QUOTED, 2)
         return F.when(field.rlike(_QUOTED), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(field)
 
-    return F.transform(raw, unquote)
+    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def _bound_records(lines: DataFrame) -> DataFrame:
