@@ -59,3 +59,16 @@ def test_product_name_spellings(spark):
     got = {r.name_key: (r.n_spellings, r.n_categories, r.n_product_ids, list(r.categories))
            for r in Q.product_identity_conflicts(feed).collect()}
     assert got == {composed: (2, 1, 1, ["Home"]), "Mat": (2, 2, 1, ["Home", "Office"])}
+
+
+def test_reconciliation_keeps_empty_extracts(spark):
+    # Made-up extracts: 1 has rows (one delivered twice), 2 has none, 3 is a CSV file.
+    extracts = spark.createDataFrame(
+        [(1, "parquet", T(2025, 1, 5)), (2, "parquet", T(2025, 1, 6)), (3, "csv", T(2025, 1, 7))],
+        "extract_id bigint, file_format string, exported_at timestamp_ntz")
+    feed = spark.createDataFrame([
+        row(1, 1, "A", D(2025, 1, 1)), row(1, 1, "A", D(2025, 1, 1)), row(1, 2, None, D(2025, 1, 3)),
+    ], FEED_SCHEMA)
+    got = {r.extract_id: (r.n_rows, r.repeated_rows, r.null_order_ids, r.min_date, r.max_date)
+           for r in Q.extract_reconciliation(feed, extracts).collect()}
+    assert got == {1: (3, 1, 1, D(2025, 1, 1), D(2025, 1, 3)), 2: (0, 0, 0, None, None)}

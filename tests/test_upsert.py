@@ -63,3 +63,10 @@ def test_resumable_load_survives_stops(spark, small_dir, stop_at):
     assert sum(r.n_rows for r in log) == feed.count()
     want = order_upsert(feed, extracts).select(*CURRENT_COLUMNS)
     assert rows_of(current_table(spark, state).select(*CURRENT_COLUMNS)) == rows_of(want)
+
+
+def test_combined_upsert_without_csv_rows_equals_parquet_upsert(spark, odd_dir):
+    from ordersight.operators.upsert import combined_order_upsert
+    feed, extracts = order_feed(spark, odd_dir), feed_extracts(spark, odd_dir)
+    no_csv = feed.limit(0)
+    assert rows_of(combined_order_upsert(feed, no_csv, extracts)) == rows_of(order_upsert(feed, extracts))
