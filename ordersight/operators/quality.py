@@ -114,9 +114,17 @@ def extract_profile(feed: DataFrame) -> DataFrame:
          .cast("long").alias("_padded"),
         F.max(F.col("is_text").cast("int")).alias("_text"),
     )
-    return per_column.select(
-        "column_name", "n_rows", "nulls", "distinct_values",
-        F.when(F.col("_text") == 1, F.col("_padded")).cast("long").alias("padded"),
+    # The fifteen column names as a small table, so an empty feed still gives
+    # one row per column (with zero counts).
+    names = feed.sparkSession.createDataFrame(
+        [(name, kind == "string") for name, kind in ORDER_COLUMNS], "column_name string, _is_text boolean")
+    zero = F.lit(0).cast("long")
+    return names.join(per_column, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("n_rows"), zero).alias("n_rows"),
+        F.coalesce(F.col("nulls"), zero).alias("nulls"),
+        F.coalesce(F.col("distinct_values"), zero).alias("distinct_values"),
+        F.when(F.col("_is_text"), F.coalesce(F.col("_padded"), zero)).cast("long").alias("padded"),
     )
 
 

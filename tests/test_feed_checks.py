@@ -72,3 +72,11 @@ def test_reconciliation_keeps_empty_extracts(spark):
     got = {r.extract_id: (r.n_rows, r.repeated_rows, r.null_order_ids, r.min_date, r.max_date)
            for r in Q.extract_reconciliation(feed, extracts).collect()}
     assert got == {1: (3, 1, 1, D(2025, 1, 1), D(2025, 1, 3)), 2: (0, 0, 0, None, None)}
+
+
+def test_profile_of_an_empty_feed(spark):
+    empty = spark.createDataFrame([], FEED_SCHEMA)
+    rows = {r.column_name: r for r in Q.extract_profile(empty).collect()}
+    assert len(rows) == 15
+    assert all((r.n_rows, r.nulls, r.distinct_values) == (0, 0, 0) for r in rows.values())
+    assert rows["order_id"].padded == 0 and rows["units"].padded is None
