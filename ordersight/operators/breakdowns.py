@@ -69,36 +69,40 @@ def category_rollup(enriched: DataFrame) -> DataFrame:
         M.units_sold().alias("units_sold"),
         M.revenue_total().alias("revenue"),
     )
-    rolled = detail.rollup("category", "sub_category").agg(
-        F.sum("orders").cast("long").alias("orders"),
-        F.sum("units_sold").cast("long").alias("units_sold"),
-        F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
-        F.grouping_id().alias("_g"),
-    )
-    return rolled.select(
+    sums = [F.sum("orders").cast("long").alias("orders"),
+            F.sum("units_sold").cast("long").alias("units_sold"),
+            F.sum("revenue").cast(TOTAL_TYPE).alias("revenue")]
+    rolled = detail.rollup("category", "sub_category").agg(*sums, F.grouping_id().alias("_g"))
+    parts = rolled.where(F.col("_g") < 3).select(
         _levels(F.col("_g"), ["sub_category", "category", "total"]).alias("level"),
-        "category", "sub_category",
-        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-        "units_sold", "revenue",
-    )
+        "category", "sub_category", "orders", "units_sold", "revenue")
+    # the grand total is a global aggregate, so it exists even for no rows
+    grand = detail.agg(*sums).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("string").alias("sub_category"), "orders", "units_sold", "revenue")
+    return parts.unionByName(grand).withColumn(
+        "orders", F.coalesce(F.col("orders"), F.lit(0)).cast("long"))
 
 
 def region_rollup(enriched: DataFrame) -> DataFrame:
     """City rows, region subtotals and the grand total, with exact return rates."""
     detail = enriched.groupBy("region", "city").agg(*M.trend_measures())
-    rolled = detail.rollup("region", "city").agg(
-        F.sum("orders").cast("long").alias("orders"),
-        F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
-        F.sum("net_revenue").cast(TOTAL_TYPE).alias("net_revenue"),
-        F.sum("_returns").cast("long").alias("_returns"),
-        F.sum("_rows").cast("long").alias("_rows"),
-        F.grouping_id().alias("_g"),
-    )
-    rolled = rolled.withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)).cast("long"))
-    return M.finish_rate(rolled).select(
+    sums = [F.sum("orders").cast("long").alias("orders"),
+            F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
+            F.sum("net_revenue").cast(TOTAL_TYPE).alias("net_revenue"),
+            F.sum("_returns").cast("long").alias("_returns"),
+            F.sum("_rows").cast("long").alias("_rows")]
+    rolled = detail.rollup("region", "city").agg(*sums, F.grouping_id().alias("_g"))
+    parts = rolled.where(F.col("_g") < 3).select(
         _levels(F.col("_g"), ["city", "region", "total"]).alias("level"),
-        "region", "city", "orders", "revenue", "net_revenue", "return_rate_pct",
-    )
+        "region", "city", "orders", "revenue", "net_revenue", "_returns", "_rows")
+    # the grand total is a global aggregate, so it exists even for no rows
+    grand = detail.agg(*sums).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("string").alias("city"), "orders", "revenue", "net_revenue", "_returns", "_rows")
+    both = parts.unionByName(grand).withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)).cast("long"))
+    return M.finish_rate(both).select(
+        "level", "region", "city", "orders", "revenue", "net_revenue", "return_rate_pct")
 
 
 def customer_summary(enriched: DataFrame) -> DataFrame:

@@ -139,3 +139,9 @@ def test_zero_total_gives_null_share(spark):
     assert shares == {None}
     mix = {r.share_pct for r in C.category_mix(S.by_category(orders_enriched(feed))).collect()}
     assert mix == {None}
+
+
+def test_rollups_of_no_rows_keep_the_total(spark):
+    e = orders_enriched(edge_feed(spark).limit(0))
+    assert [tuple(r) for r in B.category_rollup(e).collect()] == [("total", None, None, 0, None, None)]
+    assert [tuple(r) for r in B.region_rollup(e).collect()] == [("total", None, None, 0, None, None, None)]
