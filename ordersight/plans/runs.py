@@ -127,7 +127,11 @@ def report_run_no_charts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_csv_export(result: DataFrame, path: str) -> DataFrame:
-    """Write a result as a headed CSV folder, replacing old output, and read it back typed."""
+    """Write a result as a headed CSV folder at `path` (a new folder) and read it back typed.
+
+    Each export gets its own folder, so an earlier export is superseded by the
+    newer folder rather than deleted.
+    """
     write_csv(result, path)
     return read_csv(result.sparkSession, path, schema_like=result)
 

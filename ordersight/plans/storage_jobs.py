@@ -89,8 +89,9 @@ def upsert_into_table(candidates: DataFrame, table: str = CURRENT_ORDERS_TABLE,
 
     The stored table keeps each row's export time, so later merges compare
     versions the same way; merging is a max, so it is idempotent and order-free.
-    The merged result is checkpointed to the shared folder before the
-    overwrite, because a table cannot be overwritten while it is being read.
+    The merged result is checkpointed to the shared folder before the table
+    is repointed to it, because Spark refuses to replace a table within a
+    query that reads it.
     """
     spark = candidates.sparkSession
     incoming = candidates.select(*CURRENT_COLUMNS, "exported_at")
