@@ -24,6 +24,7 @@ import pyarrow.compute
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .common import buckets, documents, text_bytes
 
@@ -302,7 +303,7 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array([o[0] for o in out], "binary"), "spans": pa.array([o[1] for o in out], "binary")})
 
 
-_KEPT = "key binary, first long, kept binary, n_bytes long, n_removed long, n_spans long"
+_KEPT = "kept binary, n_bytes long, n_removed long, n_spans long"
 
 
 def _on_characters(text: bytes, spans: np.ndarray) -> np.ndarray:
@@ -325,21 +326,26 @@ def _union(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[fresh, 0], reach[np.append(np.nonzero(fresh)[0][1:], len(spans)) - 1]], axis=1)
 
 
-def _cut(whole_characters: bool):
+def _cut(whole_characters: bool, out: StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, lists in zip(_bodies(batch), batch.column(3).to_pylist()):
-                spans = _union(np.frombuffer(b"".join(lists or []), "<i8").reshape(-1, 2))
+            others = batch.columns[:-3]
+            sizes, lists = batch.column(len(others)).to_pylist(), batch.column(len(others) + 1).to_pylist()
+            for size, found, text in zip(sizes, lists, batch.column(len(others) + 2)):
+                if not text.is_valid:
+                    rows.append((b"", size, size, 1))
+                    continue
+                text = text.as_buffer().to_pybytes()
+                spans = _union(np.frombuffer(b"".join(found or []), "<i8").reshape(-1, 2))
                 if whole_characters:
                     spans = _on_characters(text, spans)
                 edges = [0, *spans.ravel().tolist(), len(text)]
                 kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
-                rows.append((kept, len(text), len(text) - len(kept), len(spans)))
+                rows.append((kept, size, size - len(kept), len(spans)))
             columns = list(zip(*rows)) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(columns[0], "binary"),
-                 *[pa.array(c, "int64") for c in columns[1:]]], names=[c.split()[0] for c in _KEPT.split(", ")])
+                [*others, pa.array(columns[0], "binary"), *[pa.array(c, "int64") for c in columns[1:]]], names=out.names)
     return run
 
 
@@ -358,8 +364,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     body = text_bytes(text_col)
     key = F.unhex(F.md5(body))
-    # the same shuffled texts serve all three passes
-    texts = (docs.select(key.alias("key"), id_.alias("first"), body.alias("body")).groupBy("key")
+    # The same shuffled texts serve all three passes. Joins ask for keys that are
+    # not null; asking here too keeps the three plans alike, so Spark sees it.
+    texts = (docs.select(key.alias("key"), id_.alias("first"), body.alias("body")).where("key is not null").groupBy("key")
              .agg(F.min("first").alias("first"), F.min("body").alias("body")))
     listed = texts.mapInArrow(_list_anchors(n), _LISTED)
     answers = listed.groupBy("bucket").applyInArrow(_answer, "batch binary, kind int, data binary")
@@ -367,13 +374,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stretches = texts.join(known, "key").mapInArrow(_stretches(n), _STRETCHES)
     spans = (stretches.groupBy("bucket").applyInArrow(_compare, "key binary, spans binary")
              .groupBy("key").agg(F.collect_list("spans").alias("spans")))
-    cut = texts.join(spans, "key", "left").mapInArrow(_cut(whole_characters), _KEPT)
     others = [c for c in docs.columns if c not in (text_col, "kept", "n_bytes", "n_removed", "n_spans")]
-    rows = docs.select(*others, key.alias("key"), id_.alias("id_")).join(cut, "key")
-    later = (F.col("id_") > F.col("first")) & (F.col("n_bytes") >= LENGTH)
-    return rows.select(*others, F.when(later, F.lit(b"")).otherwise(F.col("kept")).alias("kept"), "n_bytes",
-                       F.when(later, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
-                       F.when(later, 1).otherwise(F.col("n_spans")).cast("long").alias("n_spans"))
+    size = F.octet_length("body").cast("long")
+    # a later whole copy goes entirely: its text need not be looked at
+    later = (F.col("id_") > F.col("first")) & (size >= LENGTH)
+    rows = (texts.join(spans, "key", "left").join(docs.select(*others, key.alias("key"), id_.alias("id_")), "key")
+            .select(*others, size.alias("size_"), F.when(~later, F.col("spans")).alias("spans_"),
+                    F.when(~later, F.col("body")).alias("body_")))
+    out = StructType([*[docs.schema[c] for c in others], *StructType.fromDDL(_KEPT).fields])
+    return rows.mapInArrow(_cut(whole_characters, out), out)
 
 
 def repeats_job(spark: SparkSession, tables: str) -> DataFrame:
