@@ -28,9 +28,13 @@ MAX_EXAMPLES = 10_000
 # word pieces in the vocabulary, at most
 MAX_PIECES = 512
 PIECE = 5
-MIN_TOXIC_TEXTS = 5
 MIN_LIFT = 6.0
+# toxic texts with a piece, times the logarithm of its lift: less can be chance among so many pieces
+MIN_EVIDENCE = 18.0
+# texts that begin with the same characters are most likely copies and count once
+SAME_START = 60
 NEIGHBOURS = 15
+TEXT_WEIGHT = 12.0
 BLOCK = 64
 # weight of the share of toxic examples among all, against the neighbours' votes
 PRIOR_VOTES = 0.5
@@ -40,9 +44,9 @@ _WORD = re.compile(r"\w+")
 
 
 def word_pieces(word: str) -> set[str]:
-    """The five-letter pieces of a lower-case word with its two ends marked."""
+    """The five-letter pieces of a lower-case word with its two ends marked, and its start."""
     marked = f" {word} "
-    return {marked[i:i + PIECE] for i in range(max(1, len(marked) - PIECE + 1))}
+    return {marked[:PIECE - 1], *[marked[i:i + PIECE] for i in range(max(1, len(marked) - PIECE + 1))]}
 
 
 def _words(text: bytes) -> list[str]:
@@ -85,8 +89,9 @@ class Examples:
     def build(cls, rows: list[tuple[int, int, list[int], list[int]]], n_pieces: int) -> Examples:
         """`rows`: (id, toxic, pieces, counts) of every example."""
         df = np.bincount([p for r in rows for p in r[2]], minlength=n_pieces)
-        idf = np.log((1 + len(rows)) / (1 + df)) + 1
-        speaking = [r for r in rows if r[2]]
+        idf = np.append(np.log((1 + len(rows)) / (1 + df)) + 1, TEXT_WEIGHT)
+        speaking = [(*r[:2], *with_text_piece(r[2], r[3], n_pieces)) for r in rows if r[2]]
+        n_pieces += 1
         vectors = [weights(r[2], r[3], idf) for r in speaking]
         # examples with the same strongest piece stand together: blocks differ more
         order = sorted(range(len(speaking)),
@@ -132,18 +137,24 @@ class Examples:
         if not found:
             return self.silent, []
         pieces = sorted(found)
-        best, cosines = self.nearest(pieces, [found[p] for p in pieces])
+        best, cosines = self.nearest(*with_text_piece(pieces, [found[p] for p in pieces], len(self.idf) - 1))
         votes = cosines ** 2
         score = (votes @ self.toxic[best] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)
         return float(score), self.ids[best[:5]].tolist()
 
 
 def weights(pieces: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights with length one."""
+    """TF-IDF weights with length one. The last piece stands for the text itself."""
     raw = (1 + np.log(np.asarray(counts, dtype=float))) * idf[pieces]
     return raw / np.linalg.norm(raw)
 
 
+def with_text_piece(pieces: list[int], counts: list[int], n_pieces: int) -> tuple[list[int], list[int]]:
+    """Every text holds one piece in common, so that a text with one telling word
+    is nearer to others with one than to those with many."""
+    return [*pieces, n_pieces], [*counts, 1]
+
+
 def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(piece, toxic, texts): in how many texts of this task each piece occurs."""
     seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -168,22 +179,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    examples = docs.select("doc_id", text_bytes("text").alias("text_")).join(F.broadcast(chosen), "doc_id")
-    counts = (examples.select("toxic", "text_").mapInArrow(_text_frequencies, "piece string, toxic int, texts long")
+    examples = (docs.select("doc_id", text_bytes("text").alias("text_"), F.left("text", F.lit(SAME_START)).alias("start_"))
+                .join(F.broadcast(chosen), "doc_id"))
+    varied = examples.dropDuplicates(["start_"])
+    counts = (varied.select("toxic", "text_").mapInArrow(_text_frequencies, "piece string, toxic int, texts long")
               .groupBy("piece").agg(F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("bad"),
                                     F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good")))
-    totals = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    totals = varied.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     n_bad, n_good = (totals[0] or 0), (totals[1] or 0)
     lift = ((F.col("bad") + 0.5) / (n_bad + 1)) / ((F.col("good") + 0.5) / (n_good + 1))
-    top = (counts.where((F.col("piece") != "") & (F.col("bad") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-           .orderBy(F.desc(F.col("bad") * F.log(lift)), "piece").limit(MAX_PIECES).collect())
+    evidence = F.col("bad") * F.log(lift)
+    top = (counts.where((F.col("piece") != "") & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+           .orderBy(F.desc(evidence), "piece").limit(MAX_PIECES).collect())
     vocabulary = {r["piece"]: i for i, r in enumerate(top)}
 
     def vector(text: bytes) -> tuple:
         found = piece_counter(vocabulary)(text)
         return sorted(found), [found[p] for p in sorted(found)]
 
-    rows = per_text(examples, "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
+    rows = per_text(examples.drop("start_"), "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
     return vocabulary, Examples.build(sorted(map(tuple, rows)), len(vocabulary))
 
 
