@@ -166,7 +166,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class Field:
     """Log potentials of the random field."""
 
-    SKIP = 3.0  # mentions with the same digits or mailbox agree about e^3 times as often as not
+    SKIP = 5.0  # mentions with the same digits or mailbox agree about e^5 times as often as not
 
     def __init__(self, counts: list[tuple[str, int, int, int]]) -> None:
         """`counts`: (shape, label, label before or -1, how often). The weights

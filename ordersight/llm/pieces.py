@@ -121,11 +121,12 @@ class Model:
         return out
 
 
-_WORD = re.compile(r" *[^ ]+| +")
+_WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
 
 
 def words(text: str) -> list[str]:
-    """The text cut before each run of spaces, each part without its first space."""
+    """The text cut before each run of spaces but the last, each part without its
+    first space, which the model adds again."""
     if "  " not in text and text[:1] != " " and text[-1:] != " ":
         return text.split(" ") if text else []
     return [w[1:] for w in _WORD.findall(f" {text}")]
