@@ -3,7 +3,9 @@
 `row_number()` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned on the sort keys and sorted inside each
 partition; a row's position is the number of rows in earlier partitions plus
-its place in its own partition. The per-partition counts form a table with one
+its place in its own partition. The sorted rows are stored first: range bounds
+come from samples, so counting and numbering must see the same partitions. The
+per-partition counts form a table with one
 row per partition, so broadcasting it is bounded by the partition count.
 """
 
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
@@ -28,6 +32,9 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
         "_part": F.spark_partition_id(),
         "_seq": F.monotonically_increasing_id(),
     })
+    path = new_work_dir(spark, "positions")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

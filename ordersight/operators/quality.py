@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,7 +105,7 @@ def extract_profile(feed: DataFrame) -> DataFrame:
     ])
     long = feed.select(F.inline(pairs))
     per_value = long.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("_n"))
-    padded_value = (F.col("value") == "") | F.col("value").rlike(r"^[ \t]|[ \t]$")
+    padded_value = (F.col("value") == "") | F.col("value").rlike(r"^[ \t]|[ \t]\z")
     per_column = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),
@@ -142,6 +142,12 @@ def late_arrivals(feed: DataFrame, extracts: DataFrame, days: int = 7) -> DataFr
     )
 
 
+def _micros(time: str) -> Column:
+    """Microseconds of a plain time since 1970, without a time zone."""
+    seconds = F.unix_date(F.to_date(time)) * F.lit(86_400).cast("long") + F.hour(time) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def extract_timeliness(extracts: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per source system: extracts, files arriving late, and the export-to-arrival delay.
 
@@ -149,8 +155,7 @@ def extract_timeliness(extracts: DataFrame, late_after_hours: int = 24) -> DataF
     The median and 95th percentile delay come from `percentile_approx`, whose
     per-group memory is bounded; counts, shares and the maximum are exact.
     """
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(60_000_000.0)
+    delay = (_micros("received_at") - _micros("exported_at")) / F.lit(60_000_000.0)
     timed = extracts.select("source", delay.alias("delay_min"))
     late = F.col("delay_min") > F.lit(late_after_hours * 60.0)
     grouped = timed.groupBy("source").agg(

@@ -66,8 +66,10 @@ def return_risk_scores(current: DataFrame, cutoff: datetime.datetime = DEFAULT_C
     # to the shared checkpoint folder instead of recomputing its lineage.
     checkpoint_root(current.sparkSession)
     labelled = _numeric_features(labelled).checkpoint(eager=True)
-    train = labelled.where(F.col("exported_at") < F.lit(cutoff))
-    score = labelled.where(F.col("exported_at") >= F.lit(cutoff))
+    # a plain time, like the export times: the session's time zone plays no part
+    since = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    train = labelled.where(F.col("exported_at") < since)
+    score = labelled.where(F.col("exported_at") >= since)
     prior_row = train.agg(F.avg("label").alias("p")).first()
     prior = float(prior_row.p) if prior_row and prior_row.p is not None else 0.0
     features = [f"te_{c}" for c in ENCODED_COLUMNS] + ["f_discount", "f_units", "f_price", "f_shipping",

@@ -21,29 +21,30 @@ from ..functions.money import DISCOUNT_TYPE, TOTAL_TYPE
 from ..functions.sqltext import cents, enriched_select, pct, ratio
 
 
-def kpis(enriched: DataFrame) -> DataFrame:
+def kpis(enriched: DataFrame, unique_orders: bool = False) -> DataFrame:
     """One row: distinct orders and customers, gross and net revenue, mean discount, return rate.
 
     The distinct counts and the sums are two aggregates over disjoint columns,
     joined as two single rows. Parquet reads each column set once either way,
     but the sums then stay a plain global aggregate instead of riding through
     the Expand and shuffle that exact distinct counts need. Empty input gives
-    (0, 0, NULL, NULL, NULL, NULL).
+    (0, 0, NULL, NULL, NULL, NULL). With `unique_orders` no order id repeats:
+    counting them is enough, and one aggregate reads the rows once.
     """
-    ids = enriched.agg(
-        F.countDistinct("order_id").alias("total_orders"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-    )
+    ids = [F.countDistinct("order_id").alias("total_orders"), F.countDistinct("customer_id").alias("unique_customers")]
     disc = F.col("discount").cast(DISCOUNT_TYPE)
-    sums = enriched.agg(
+    sums = [
         M.revenue_total().alias("total_revenue"),
         M.net_revenue_total().alias("total_net_revenue"),
         F.sum(to_units(disc, 6)).alias("_disc_units"),
         F.count(disc).alias("_disc_n"),
         M.returns_count().alias("_returns"),
         M.row_count().alias("_rows"),
-    )
-    row = one_row_join(ids, sums)
+    ]
+    if unique_orders:
+        row = enriched.agg(F.count("order_id").alias("total_orders"), *ids[1:], *sums)
+    else:
+        row = one_row_join(enriched.agg(*ids), enriched.agg(*sums))
     # mean discount x 100 = sum(units of 1e-6) / (count x 1e4)
     avg_pct = round_ratio(F.col("_disc_units"), F.col("_disc_n") * F.lit(10000), 2)
     return row.select(

@@ -188,7 +188,7 @@ def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.kpis(orders_enriched(current_orders(spark, tables_dir)))
+    return S.kpis(orders_enriched(current_orders(spark, tables_dir)), unique_orders=True)
 
 
 def current_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:

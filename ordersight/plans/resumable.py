@@ -1,109 +1,126 @@
-"""Apply Parquet extracts to the current-orders table in export order, resumably.
-
-Extracts are numbered by (exported_at, extract_id) and applied in that order,
-a few per commit. A commit writes the merged current table to a new folder,
-then appends one log row per applied extract naming that folder. The log
-append is the commit point: a stop before it leaves the previous table and log
-untouched, and the next start simply redoes that commit into a new folder. A
-stop after it is recorded, so the next start skips those extracts. Nothing is
-deleted; a folder left by an interrupted commit is never read.
-
-Because the pending extracts always follow the last applied sequence number,
-each commit selects its extracts with a range filter on that number; the
-Spark driver only ever reads two scalars and the log.
+"""Apply Parquet extracts to the current-orders table, resumably.
+
+The state folder holds a log of applied extracts and, per commit, the winning
+rows of each extract in it (a delta). Pending extracts are those of the feed
+that the log does not name, whatever their export time, so one that turns up
+late is applied like any other. The log append, a single file, is the commit
+point: a stop before it leaves a folder that nobody reads, and the next start
+applies those extracts again.
+
+The current table is the latest version of every order over all deltas. Since
+that is a maximum, the order of commits does not matter. `compact` merges the
+deltas into a base, so that reads stay cheap. One load may write a state folder
+at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.upsert import CURRENT_COLUMNS, extract_sequence, latest_versions, with_export_time
-from ..session import checkpoint_root, new_work_dir
+from ..operators.positions import with_positions
+from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
+from ..session import checkpoint_root
 from ..sources.feed import FEED_COLUMN_NAMES, feed_extracts, order_feed
 
+LOG = "extract_id bigint, exported_at timestamp_ntz, n_rows bigint, commit_no bigint, delta string"
+BASES = "commit_no bigint, base string"
+# deltas that may pile up before a load merges them
+MAX_DELTAS = 50
+
 
 class StopRequested(RuntimeError):
     """Raised by the stop hook used to interrupt a load on purpose."""
 
 
-def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The log folder, or None when no commit has been made yet."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`; empty if nothing has been written there yet."""
     try:
-        return spark.read.parquet(f"{state_dir}/log")
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def applied_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The applied-extract log: (extract_id, seq, n_rows), one row per applied extract."""
-    log = _read_log(spark, state_dir)
-    if log is None:
-        return spark.createDataFrame([], "extract_id bigint, seq bigint, n_rows bigint")
-    return log.select("extract_id", "seq", "n_rows")
+    """(extract_id, seq, n_rows) per applied extract; seq is its place by export time, then id."""
+    log = _read(spark, f"{state_dir}/log", LOG)
+    return with_positions(log, [F.col("exported_at"), F.col("extract_id")], name="seq").select(
+        "extract_id", F.col("seq").cast("long"), "n_rows")
+
+
+def _parts(spark: SparkSession, state_dir: str) -> tuple[int, list[str]]:
+    """The last commit, and the folders whose rows make up the current table."""
+    base = _read(spark, f"{state_dir}/bases", BASES).orderBy(F.desc("commit_no")).first()
+    done = base.commit_no if base else 0
+    deltas = (_read(spark, f"{state_dir}/log", LOG).where(F.col("commit_no") > done)
+              .select("commit_no", "delta").distinct().orderBy("commit_no").collect())
+    return (deltas[-1].commit_no if deltas else done), [*([base.base] if base else []), *[d.delta for d in deltas]]
 
 
 def current_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The current-orders table of the last commit, or None before the first."""
-    log = _read_log(spark, state_dir)
-    if log is None:
-        return None
-    last = log.orderBy(F.col("commit_no").desc()).select("table_path").first()
-    return None if last is None else spark.read.parquet(last.table_path)
+    """The current orders after the last commit, or None before the first."""
+    _, parts = _parts(spark, state_dir)
+    return latest_versions(spark.read.parquet(*parts), keep_export_time=True) if parts else None
 
 
-def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str, *,
-                           extracts_per_commit: int = 32, stop_hook=None) -> DataFrame:
-    """Apply every not-yet-applied extract in export order; return the applied-extract log.
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Merge the base and all deltas into a new base."""
+    commit_no, parts = _parts(spark, state_dir)
+    if len(parts) > 1:
+        path = f"{state_dir}/base/{uuid.uuid4().hex}"
+        latest_versions(spark.read.parquet(*parts), keep_export_time=True).write.parquet(path)
+        spark.createDataFrame([(commit_no, path)], BASES).coalesce(1).write.mode("append").parquet(f"{state_dir}/bases")
 
-    Every commit rewrites the current table, so commits group several
-    extracts: merging a group at once gives the same table as merging its
-    extracts one by one, because the winner of each order is a maximum.
+
+def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str, *,
+                           extracts_per_commit: int = 256, stop_hook=None) -> DataFrame:
+    """Apply every extract that the log does not name, in export order; return the log.
 
     `stop_hook(commit_no, stage)` is called before ("table") and after
-    ("log") each commit's writes; raising from it interrupts the load.
+    ("log") each commit's delta is written; raising from it interrupts the load.
     """
     spark = feed.sparkSession
-    seq = extract_sequence(feed, extracts)
     sizes = feed.groupBy("extract_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    plan = seq.join(sizes, "extract_id").select("extract_id", "exported_at", "seq", "n_rows")
-    checkpoint_root(spark)
-    plan = plan.checkpoint(eager=True)
-    total = plan.agg(F.max("seq").alias("m")).first().m or 0
-    log = _read_log(spark, state_dir)
-    done_row = None if log is None else log.agg(F.max("seq").alias("s"), F.max("commit_no").alias("c")).first()
-    done = (done_row.s or 0) if done_row else 0
-    commit_no = (done_row.c or 0) if done_row else 0
     rows = feed.select(*FEED_COLUMN_NAMES)
-    while done < total:
-        upto = min(done + extracts_per_commit, total)
-        batch = plan.where((F.col("seq") > done) & (F.col("seq") <= upto))
-        incoming = with_export_time(rows.join(batch.select("extract_id"), "extract_id", "left_semi"),
-                                    extracts).select(*CURRENT_COLUMNS, "exported_at")
-        previous = current_table(spark, state_dir)
-        if previous is not None:
-            incoming = incoming.unionByName(previous.select(*CURRENT_COLUMNS, "exported_at"))
+    commit_no, parts = _parts(spark, state_dir)
+    while True:
+        log = _read(spark, f"{state_dir}/log", LOG)
+        pending = (extracts.select("extract_id", "exported_at").join(sizes, "extract_id")
+                   .join(log, "extract_id", "left_anti")
+                   .orderBy("exported_at", "extract_id").limit(extracts_per_commit).collect())
+        if not pending:
+            break
         commit_no += 1
+        batch = spark.createDataFrame(pending, "extract_id bigint, exported_at timestamp_ntz, n_rows bigint")
         if stop_hook:
             stop_hook(commit_no, "table")
-        table_path = f"{state_dir}/tables/{commit_no}-{uuid.uuid4().hex}"
-        latest_versions(incoming, keep_export_time=True).write.parquet(table_path)
+        delta = f"{state_dir}/deltas/{commit_no}-{uuid.uuid4().hex}"
+        latest_versions(with_export_time(rows, batch), keep_export_time=True).write.parquet(delta)
         if stop_hook:
             stop_hook(commit_no, "log")
-        (batch.select("extract_id", "seq", "n_rows",
-                      F.lit(commit_no).cast("long").alias("commit_no"),
-                      F.lit(table_path).alias("table_path"))
-              .write.mode("append").partitionBy("commit_no").parquet(f"{state_dir}/log"))
-        done = upto
+        (batch.select("*", F.lit(commit_no).cast("long").alias("commit_no"), F.lit(delta).alias("delta"))
+              .coalesce(1).write.mode("append").parquet(f"{state_dir}/log"))
+        parts.append(delta)
+        if len(parts) > MAX_DELTAS:
+            compact(spark, state_dir)
+            commit_no, parts = _parts(spark, state_dir)
     return applied_log(spark, state_dir)
 
 
-def resumable_extract_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A complete load into a fresh state folder; returns the applied-extract log."""
-    state = new_work_dir(spark, "resumable_extract_load")
+def resumable_extract_load_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply the pending extracts of a folder of tables; return the applied-extract log.
+
+    Without a state folder, each folder of tables has its own under the
+    session's checkpoint folder, so a second call goes on where the first stopped.
+    """
+    name = hashlib.md5(tables_dir.encode()).hexdigest()
+    state = state_dir or f"{checkpoint_root(spark)}/ordersight/resumable_extract_load/{name}"
     return resumable_extract_load(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), state)
 
 

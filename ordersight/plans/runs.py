@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import charts as C
@@ -195,7 +195,12 @@ def sql_script_run(spark: SparkSession, table: str = "orders", view: str = "orde
     """Ensure the table and view exist, answer the seven summaries over the view; (name, n_rows)."""
     create_if_missing(spark, table, view)
     enriched = spark.table(qualified(view))
-    counts = [(name, build(enriched).count()) for name, build in SUMMARIES.items()]
+    counts = []
+    for name, build in SUMMARIES.items():  # a plain count would skip the measures
+        seen = Observation()
+        (build(enriched).observe(seen, F.count(F.lit(1)).alias("n"))
+         .write.format("noop").mode("overwrite").save())
+        counts.append((name, seen.get["n"]))
     return _counts(spark, counts)
 
 
@@ -218,7 +223,7 @@ def _table_lines(section: str, title: str, df: DataFrame, columns: list[str]) ->
     header = spark.createDataFrame(
         [(section, 0, f"## {title}"), (section, 1, "| " + " | ".join(columns) + " |"),
          (section, 2, "|" + "---|" * len(columns))], "section string, position int, line string")
-    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    cells = [F.replace(F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit("|"), F.lit("\\|")) for c in columns]
     body = df.select(F.lit(section).alias("section"), (F.col("position") + 2).cast("int").alias("position"),
                      F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |")).alias("line"))
     return header.unionByName(body)

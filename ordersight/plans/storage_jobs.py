@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..operators.enrich import orders_enriched
 from ..operators.quality import drop_repeated_deliveries
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
-from ..session import checkpoint_root
 from ..sources import csv_extracts
 from ..sources.feed import FEED_COLUMN_NAMES, ORDER_COLUMN_NAMES, csv_lines, feed_extracts, order_feed
 from ..sources.tables import qualified, replace_table, table_exists
@@ -53,9 +52,13 @@ def table_replace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_table_write(feed: DataFrame, table: str = ENRICHED_BY_MONTH_TABLE) -> DataFrame:
-    """Store the enriched rows partitioned by month (NULL month its own partition); read back."""
+    """Store the enriched rows partitioned by month (NULL month its own partition); read back.
+
+    Rows are dealt by month before the write, so a month has few files; Spark
+    splits large months and merges small ones.
+    """
     enriched = orders_enriched(feed.select(*FEED_COLUMN_NAMES))
-    stored = replace_table(enriched, table, partition_by=["month"])
+    stored = replace_table(enriched.hint("rebalance", "month"), table, partition_by=["month"])
     return stored.select(*enriched.columns)
 
 
@@ -89,17 +92,12 @@ def upsert_into_table(candidates: DataFrame, table: str = CURRENT_ORDERS_TABLE,
 
     The stored table keeps each row's export time, so later merges compare
     versions the same way; merging is a max, so it is idempotent and order-free.
-    The merged result is checkpointed to the shared folder before the table
-    is repointed to it, because Spark refuses to replace a table within a
-    query that reads it.
     """
     spark = candidates.sparkSession
     incoming = candidates.select(*CURRENT_COLUMNS, "exported_at")
     if not start_empty and table_exists(spark, table):
         incoming = incoming.unionByName(spark.table(qualified(table)).select(*CURRENT_COLUMNS, "exported_at"))
-    checkpoint_root(spark)
-    merged = latest_versions(incoming, keep_export_time=True).checkpoint(eager=True)
-    return replace_table(merged, table)
+    return replace_table(latest_versions(incoming, keep_export_time=True), table)
 
 
 def order_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

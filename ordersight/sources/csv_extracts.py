@@ -24,8 +24,9 @@ BOM = "\ufeff"  # byte-order mark some exporters put before the header
 # One CSV field after its leading comma: a quoted run with doubled inner
 # quotes (and any text up to the next comma), or plain text. Lines are given a
 # leading comma so that every field, even an empty first one, is one match.
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+# The possessive quantifiers never backtrack, so long fields need no deep stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 _BLANK = r"^[, ]*$"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"

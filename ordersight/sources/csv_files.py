@@ -9,6 +9,9 @@ date becomes NULL, and a bad number is an error naming its column.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +32,32 @@ _READ_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
+def _by_header(spark: SparkSession, path: str) -> DataFrame:
+    """All rows as text columns, each file bound by its own header.
+
+    One job finds every file's first line; files with equal headers are read together.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    headers = (lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect())
+    reader = spark.read.options(**_READ_OPTIONS)
+    if len(headers) < 2:
+        return reader.csv(path)
+    groups = [reader.csv([unquote(f) for f in h.files]) for h in headers]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+
+
 def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None = None,
                     null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Order rows from headed CSV files at `path`, typed by the order schema.
 
     Columns bind by header name, in any order; extra columns are kept as text
     after the 15 order columns. A missing order column raises an error naming it.
+    Files may order their columns differently.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = _by_header(spark, path)
     missing = [name for name, _ in ORDER_COLUMNS if name not in raw.columns]
     if missing:
         raise ValueError(f"CSV input lacks order column(s): {', '.join(missing)}")
@@ -49,7 +70,8 @@ def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None =
         if kind == "string":
             return c.alias(name)
         if kind == "date":
-            parsed = F.try_to_timestamp(c, F.lit(date_format)) if date_format else c.try_cast("date")
+            parsed = (F.try_to_timestamp(c, F.lit(date_format)) if date_format
+                      else F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date")))
             return F.to_date(parsed).alias(name)
         # a non-empty value that does not parse fails the job with the column's name
         value = F.trim(c)

@@ -1,7 +1,7 @@
 """Stored tables and CSV result folders.
 
 Tables are external Spark catalog tables in one database, written with
-`saveAsTable`. Each write goes to a new folder under the session's shared
+each version in a folder of its own. Each write goes to a new folder under the session's shared
 checkpoint folder (on a cluster, shared storage), and replacing a table points
 the catalog entry at the new folder: readers see the old or the new content,
 never a mix, and no file written earlier is deleted. CSV results are folders
@@ -58,17 +58,28 @@ def replace_table(df: DataFrame, name: str, *, partition_by: list[str] | None =
                   database: str = DATABASE) -> DataFrame:
     """Make table `name` hold exactly `df` and return the stored table, read back.
 
-    The rows go to a new folder; the overwrite then only swaps the catalog
-    entry of this external table, so earlier folders are left untouched.
+    The rows go to a new folder first, so a failed write leaves the table as it
+    was, and `df` may read the table it replaces. Then the catalog entry of this
+    external table moves to the new folder; earlier folders stay untouched.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = (df.write.mode("overwrite").format("parquet")
-              .option("path", table_location(spark, name, database)))
+    path, table = table_location(spark, name, database), qualified(name, database)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    alike = (not partition_by and table_exists(spark, name, database)
+             and [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]
+             and not any(c.isPartition for c in spark.catalog.listColumns(table)))
+    if alike:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    dealt = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {dealt} LOCATION '{path}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
-    return spark.table(qualified(name, database))
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -84,7 +95,8 @@ def read_csv(spark: SparkSession, path: str, schema_like: DataFrame | None = Non
     Give either a DataFrame whose column names and types to restore, or a list
     of (name, type) pairs.
     """
-    options = {**CSV_WRITE_OPTIONS, "emptyValue": _EMPTY_MARK, "inferSchema": "false"}
+    # text may hold line breaks, so records can span lines
+    options = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY_MARK, "inferSchema": "false"}
     raw = spark.read.options(**options).csv(path)
     if types is None:
         types = [(f.name, f.dataType.simpleString()) for f in schema_like.schema.fields]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_checks import rows_of
 from ordersight.operators import breakdowns as B
 from ordersight.operators import quality as Q
 from ordersight.operators import summaries as S

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows
+from row_checks import duck, rows_of, sql_rows
 from ordersight.operators import breakdowns, charts, quality, report_tables, summaries, upsert
 from ordersight.plans import jobs
 from ordersight.streaming.feeds import DAILY_REVENUE_SQL

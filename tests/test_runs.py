@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from row_checks import rows_of
 from edge_rows import FEED_SCHEMA
 from ordersight.operators import summaries as S
 from ordersight.operators.enrich import orders_enriched

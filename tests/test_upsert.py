@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from conftest import rows_of
+from row_checks import rows_of
 from edge_rows import FEED_SCHEMA
 from ordersight.operators.upsert import CURRENT_COLUMNS, order_upsert
 from ordersight.plans.resumable import StopRequested, current_table, resumable_extract_load
