@@ -137,9 +137,11 @@ class Graph:
                       and self.tokens[i][0] - self.tokens[i - 1][1] <= 2]
         self.skips: list[tuple[int, int]] = []
         last: dict[str, int] = {}
-        for i, (start, end) in enumerate(self.tokens):
-            name = _same(text[start:end])
-            if name:
+        names = [_same(text[a:b]) for a, b in self.tokens]
+        # a number that is nowhere certain gains nothing from being repeated
+        certain = {n for n, label in zip(names, self.labels) if label}
+        for i, name in enumerate(names):
+            if name and name in certain:
                 if name in last:  # each mention links to the one before: no pairs of all
                     self.skips.append((last[name], i))
                 last[name] = i
@@ -166,7 +168,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class Field:
     """Log potentials of the random field."""
 
-    SKIP = 5.0  # mentions with the same digits or mailbox agree about e^5 times as often as not
+    SKIP = 8.0  # mentions with the same digits or mailbox agree about e^8 times as often as not
 
     def __init__(self, counts: list[tuple[str, int, int, int]]) -> None:
         """`counts`: (shape, label, label before or -1, how often). The weights
@@ -191,8 +193,8 @@ class Field:
             np.add.at(step_p, before, gap)
             mass_u = np.bincount(at, weight, n + 1)[:, None] + 1
             mass_p = np.bincount(before % (k + 1), weight, k + 1)[:, None] + 1
-            self.unary += (step_u - 0.02 * self.unary) / mass_u
-            self.pair += (step_p - 0.02 * self.pair) / mass_p
+            self.unary += (step_u - 0.1 * self.unary) / mass_u
+            self.pair += (step_p - 0.1 * self.pair) / mass_p
 
     def beliefs(self, graph: Graph, rounds: int = 8) -> np.ndarray:
         """Label probabilities of every token after loopy message passing."""
