@@ -30,7 +30,7 @@ from .common import documents, text_bytes
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types
 UNIGRAM, BPE = 1, 2  # model types
 ENCODED = "ids array<int>, parity boolean, restored boolean"
