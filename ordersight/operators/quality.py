@@ -59,6 +59,27 @@ def extract_reconciliation(feed: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
+def transfer_reconciliation(manifests: DataFrame, extracts: DataFrame, feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per extract found anywhere: records sent, received and lost, and what that means.
+
+    A record delivered twice counts once. Header lines and lines of only commas
+    and spaces are no records; malformed CSV records are. Status is
+    `no_manifest`, `not_received` (the extract was never registered), `short`,
+    `surplus` or `complete`.
+    """
+    is_record = (F.col("line_no") > 1) & ~F.col("line").rlike(r"\A[, ]*\z")
+    delivered = feed.select("extract_id", "line_no", F.lit("parquet").alias("format")).unionByName(
+        lines.select("extract_id", F.when(is_record, F.col("line_no")).alias("line_no"), F.lit("csv").alias("format")))
+    received = delivered.distinct().groupBy("extract_id").agg(F.count("line_no").alias("n_received"))
+    joined = (manifests.select("extract_id", "rows_sent").join(received, "extract_id", "full")
+              .join(extracts.select("extract_id", F.lit(True).alias("registered")), "extract_id", "full"))
+    counted = joined.withColumn("rows_received", F.coalesce("n_received", F.lit(0)).cast("long"))
+    lost = F.col("rows_sent") - F.col("rows_received")
+    status = (F.when(F.col("rows_sent").isNull(), "no_manifest").when(F.col("registered").isNull(), "not_received")
+              .when(lost > 0, "short").when(lost < 0, "surplus").otherwise("complete"))
+    return counted.select("extract_id", "rows_sent", "rows_received", lost.alias("rows_lost"), status.alias("status"))
+
+
 def order_version_conflicts(feed: DataFrame) -> DataFrame:
     """Order ids stored in two or more differing versions, naming the columns that changed.
 
@@ -251,3 +272,19 @@ SELECT name_key, count(DISTINCT product_name) AS n_spellings, count(DISTINCT cat
        list_sort(list_filter(list_distinct(list(category)), lambda x: x IS NOT NULL)) AS categories
 FROM k GROUP BY name_key
 HAVING count(DISTINCT product_name) > 1 OR count(DISTINCT category) > 1 OR count(DISTINCT product_id) > 1"""
+
+TRANSFER_RECONCILIATION_SQL = """WITH r AS (
+  SELECT extract_id, count(DISTINCT line_no) AS n FROM order_feed GROUP BY extract_id
+  UNION ALL
+  SELECT extract_id, count(DISTINCT line_no) FILTER (WHERE line_no > 1 AND trim(line, ', ') <> '')
+  FROM csv_lines GROUP BY extract_id),
+ids AS (SELECT extract_id FROM r UNION SELECT extract_id FROM extract_manifests UNION SELECT extract_id FROM feed_extracts),
+c AS (SELECT extract_id, m.rows_sent,
+             CAST(coalesce((SELECT sum(n) FROM r WHERE r.extract_id = ids.extract_id), 0) AS BIGINT) AS rows_received
+      FROM ids LEFT JOIN extract_manifests m USING (extract_id))
+SELECT extract_id, rows_sent, rows_received, rows_sent - rows_received AS rows_lost,
+       CASE WHEN rows_sent IS NULL THEN 'no_manifest'
+            WHEN extract_id NOT IN (SELECT extract_id FROM feed_extracts) THEN 'not_received'
+            WHEN rows_sent > rows_received THEN 'short' WHEN rows_sent < rows_received THEN 'surplus'
+            ELSE 'complete' END AS status
+FROM c"""

@@ -19,7 +19,7 @@ from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
 from ..operators.return_risk import return_risk_scores
-from ..sources.feed import ORDER_COLUMNS, conform, feed_extracts, order_feed, read_table
+from ..sources.feed import ORDER_COLUMNS, conform, csv_lines, extract_manifests, feed_extracts, order_feed, read_table
 
 
 def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +180,12 @@ def extract_timeliness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.extract_timeliness(feed_extracts(spark, tables_dir))
 
 
+def transfer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records sent against records received, per extract."""
+    return Q.transfer_reconciliation(extract_manifests(spark, tables_dir), feed_extracts(spark, tables_dir),
+                                     order_feed(spark, tables_dir), csv_lines(spark, tables_dir))
+
+
 # -- current orders ----------------------------------------------------------------
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import standardised_orders
 from ..operators.enrich import orders_enriched
+from ..operators.history import order_history
 from ..operators.quality import drop_repeated_deliveries
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
 from ..sources import csv_extracts
@@ -22,6 +24,8 @@ ORDER_LINES_TABLE = "order_lines"
 CSV_ROWS_TABLE = "csv_order_rows"
 CSV_QUARANTINE_TABLE = "csv_quarantine"
 CURRENT_ORDERS_TABLE = "current_orders"
+ORDER_HISTORY_TABLE = "order_history"
+STANDARDISED_TABLE = "standardised_orders"
 
 
 def latest_extract_id(feed: DataFrame, extracts: DataFrame) -> int | None:
@@ -122,6 +126,17 @@ def combined_order_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return stored.select(*CURRENT_COLUMNS)
 
 
+def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order with the time it was valid, stored as a table and read back."""
+    history = order_history(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+    return replace_table(history, ORDER_HISTORY_TABLE)
+
+
+def standardised_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's lines with cleaned values, stored as a table and read back."""
+    return replace_table(standardised_orders(order_feed(spark, tables_dir)), STANDARDISED_TABLE)
+
+
 # Reference SQL (DuckDB): the latest exported extract of the feed and its row count.
 TABLE_REPLACE_SQL = """WITH x AS (
   SELECT extract_id FROM feed_extracts WHERE extract_id IN (SELECT extract_id FROM order_feed)

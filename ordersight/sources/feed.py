@@ -71,3 +71,8 @@ def feed_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text lines of the CSV extracts."""
     return read_table(spark, tables_dir, "csv_lines")
+
+
+def extract_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records the shop systems say they sent, per extract."""
+    return read_table(spark, tables_dir, "extract_manifests")

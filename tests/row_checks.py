@@ -10,7 +10,7 @@ import duckdb
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ["order_feed", "feed_extracts", "csv_lines"]:
+    for name in ["order_feed", "feed_extracts", "csv_lines", "extract_manifests"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
     return con
 

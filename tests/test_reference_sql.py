@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from row_checks import duck, rows_of, sql_rows
-from ordersight.operators import breakdowns, charts, quality, report_tables, summaries, upsert
-from ordersight.plans import jobs
+from ordersight.operators import breakdowns, charts, history, quality, report_tables, summaries, upsert
+from ordersight.plans import jobs, storage_jobs
 from ordersight.streaming.feeds import DAILY_REVENUE_SQL
 
 CASES = {
@@ -53,6 +53,8 @@ CASES = {
     "monthly_top_products": (jobs.monthly_top_products_job, breakdowns.MONTHLY_TOP_PRODUCTS_SQL),
     "segment_category_returns": (jobs.segment_category_returns_job, breakdowns.SEGMENT_CATEGORY_RETURNS_SQL),
     "customer_cohorts": (jobs.customer_cohorts_job, breakdowns.CUSTOMER_COHORTS_SQL),
+    "transfer_reconciliation": (jobs.transfer_reconciliation_job, quality.TRANSFER_RECONCILIATION_SQL),
+    "order_history": (storage_jobs.order_history_job, history.ORDER_HISTORY_SQL),
     "drop_repeated_deliveries": (lambda s, d: quality.drop_repeated_deliveries(jobs.order_feed(s, d)),
                                  quality.DROP_REPEATED_DELIVERIES_SQL),
 }
