@@ -18,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from ..operators.positions import with_positions
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
 from ..session import checkpoint_root
 from ..sources.feed import FEED_COLUMN_NAMES, feed_extracts, order_feed
+from ..sources.tables import read_if_written
 
 LOG = "extract_id bigint, exported_at timestamp_ntz, n_rows bigint, commit_no bigint, delta string"
 BASES = "commit_no bigint, base string"
@@ -37,28 +37,18 @@ class StopRequested(RuntimeError):
     """Raised by the stop hook used to interrupt a load on purpose."""
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at `path`; empty if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def applied_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """(extract_id, seq, n_rows) per applied extract; seq is its place by export time, then id."""
-    log = _read(spark, f"{state_dir}/log", LOG)
+    log = read_if_written(spark, f"{state_dir}/log", LOG)
     return with_positions(log, [F.col("exported_at"), F.col("extract_id")], name="seq").select(
         "extract_id", F.col("seq").cast("long"), "n_rows")
 
 
 def _parts(spark: SparkSession, state_dir: str) -> tuple[int, list[str]]:
     """The last commit, and the folders whose rows make up the current table."""
-    base = _read(spark, f"{state_dir}/bases", BASES).orderBy(F.desc("commit_no")).first()
+    base = read_if_written(spark, f"{state_dir}/bases", BASES).orderBy(F.desc("commit_no")).first()
     done = base.commit_no if base else 0
-    deltas = (_read(spark, f"{state_dir}/log", LOG).where(F.col("commit_no") > done)
+    deltas = (read_if_written(spark, f"{state_dir}/log", LOG).where(F.col("commit_no") > done)
               .select("commit_no", "delta").distinct().orderBy("commit_no").collect())
     return (deltas[-1].commit_no if deltas else done), [*([base.base] if base else []), *[d.delta for d in deltas]]
 
@@ -90,7 +80,7 @@ def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str,
     rows = feed.select(*FEED_COLUMN_NAMES)
     commit_no, parts = _parts(spark, state_dir)
     while True:
-        log = _read(spark, f"{state_dir}/log", LOG)
+        log = read_if_written(spark, f"{state_dir}/log", LOG)
         pending = (extracts.select("extract_id", "exported_at").join(sizes, "extract_id")
                    .join(log, "extract_id", "left_anti")
                    .orderBy("exported_at", "extract_id").limit(extracts_per_commit).collect())

@@ -2,11 +2,11 @@
 
 Every stream reads extract files as they land in a folder (any file source
 works the same way) and runs in micro-batches with a checkpoint, so a stopped
-job restarts where it left off. State lives in Spark's state store:
+job restarts where it left off:
 
-* current orders: a streaming `max` of (exported_at, extract_id, line_no, ...)
-  per order id, emitted in update mode, so a late file can never undo a newer
-  version;
+* current orders: lines are stored per batch and merged into a stored table by
+  the latest (exported_at, extract_id, line_no), so a late file can never undo a
+  newer version;
 * monthly trend and daily revenue: streaming sums per key, complete mode;
 * headline KPIs: exact distinct ids through streaming de-duplication, plus
   streaming sums;
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,13 @@ from ..functions import measures as M
 from ..functions.exact import round_ratio
 from ..functions.money import TOTAL_TYPE
 from ..operators.enrich import orders_enriched
-from ..operators.upsert import CURRENT_COLUMNS, VERSION_ORDER, latest_versions
+from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
 from ..sources import csv_extracts
 from ..sources.feed import FEED_COLUMNS, ORDER_COLUMN_NAMES
+from ..sources.tables import read_if_written
 
 FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEED_COLUMNS)
+COMMITS = "batch_id long, attempt string"
 LINES_SCHEMA = "extract_id bigint, line_no int, line string"
 
 
@@ -56,7 +59,7 @@ def _attempt_folder(path: str, batch_id: int) -> tuple[str, str]:
 
 
 def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
-    (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+    (spark.createDataFrame([(batch_id, attempt)], COMMITS)
      .write.mode("append").parquet(f"{path}/_commits"))
 
 
@@ -100,28 +103,66 @@ def _start(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], che
 
 # -- current orders ------------------------------------------------------------------
 
-def order_upsert_stream(rows: DataFrame, extracts: DataFrame, out: str, checkpoint: str, *,
-                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
+# micro-batches whose lines may pile up before they are merged into the stored table
+MERGE_EVERY = 50
+
+
+def order_upsert_stream(rows: DataFrame, extracts: Callable[[], DataFrame], out: str, checkpoint: str, *,
+                        merge_every: int = MERGE_EVERY, available_now: bool = True,
+                        wait: bool = True) -> StreamingQuery:
     """Keep the current version of every order as extract rows stream in.
 
-    The state store holds one winning row per order id; each micro-batch emits
-    the orders whose winner changed, appended under its batch id.
+    Each micro-batch stores its newest line per order and extract. Every
+    `merge_every` batches, and at the end of a run that is waited for, these
+    lines are merged into the stored current orders. `extracts` is called at
+    each merge for the extracts registered by then. Lines of an extract that is
+    not registered yet wait in the stored table until it is.
     """
-    payload = [c for c in ORDER_COLUMN_NAMES if c != "order_id"]
-    timed = rows.join(extracts.select("extract_id", "exported_at"), "extract_id")
-    best = (timed.where(F.col("order_id").isNotNull()).groupBy("order_id")
-            .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("_w")))
-    changed = best.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in VERSION_ORDER + payload])
+    spark = rows.sparkSession
+    details = [c for c in ORDER_COLUMN_NAMES if c != "order_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        newest = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id", "extract_id")
+                  .agg(F.max(F.struct("line_no", *details)).alias("line_")))
+        write_batch(newest.select("order_id", "extract_id", "line_.*").select(*CURRENT_COLUMNS), f"{out}/lines", batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            merge_orders(spark, out, extracts())
+
+    query = _run(_start(rows, "append", sink, checkpoint, available_now), wait)
+    if wait:
+        merge_orders(spark, out, extracts())
+    return query
+
+
+def _last_batch(spark: SparkSession, path: str) -> int:
+    """The last committed micro-batch at `path`, -1 before the first."""
+    last = read_if_written(spark, f"{path}/_commits", COMMITS).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def _order_lines(spark: SparkSession, out: str) -> tuple[int, int, DataFrame]:
+    """The last merged and the last stored batch, and all lines that may still win an order."""
+    merged, last = _last_batch(spark, f"{out}/orders"), _last_batch(spark, f"{out}/lines")
+    parts = [read_batches(spark, f"{out}/orders").where(F.col("batch_id") == merged)] if merged >= 0 else []
+    if last > merged:
+        parts.append(read_batches(spark, f"{out}/lines").where(F.col("batch_id") > merged))
+    lines = [p.select(*CURRENT_COLUMNS) for p in parts] or [spark.createDataFrame([], FEED_SCHEMA).select(*CURRENT_COLUMNS)]
+    return merged, last, reduce(DataFrame.unionByName, lines)
+
 
-    return _run(_start(changed, "update", sink, checkpoint, available_now), wait)
+def merge_orders(spark: SparkSession, out: str, extracts: DataFrame) -> None:
+    """Merge the lines stored since the last merge into the stored current orders."""
+    merged, last, lines = _order_lines(spark, out)
+    if last > merged:
+        current = latest_versions(with_export_time(lines, extracts)).select(*CURRENT_COLUMNS)
+        waiting = lines.join(extracts, "extract_id", "left_anti").select(*CURRENT_COLUMNS)
+        write_batch(current.unionByName(waiting), f"{out}/orders", last)
 
 
-def current_orders(spark: SparkSession, out: str) -> DataFrame:
-    """The current-orders table of an upsert stream: the latest emitted winner per order."""
-    return latest_versions(read_batches(spark, out).drop("batch_id")).select(*CURRENT_COLUMNS)
+def current_orders(spark: SparkSession, out: str, extracts: DataFrame) -> DataFrame:
+    """The current orders of an upsert stream, given the extracts registered by now."""
+    _, _, lines = _order_lines(spark, out)
+    return latest_versions(with_export_time(lines, extracts)).select(*CURRENT_COLUMNS)
 
 
 # -- aggregates ------------------------------------------------------------------------

@@ -47,7 +47,7 @@ def test_repeating_a_version_starts_no_new_one(spark):
 
 def test_cleaned_values(spark):
     given = [
-        order_line(1, 1, customer_segment=" CORPORATE ", returned="y", discount=10.0, product_name="Crème "),
+        order_line(1, 1, customer_segment=" CORPORATE ", returned="y", discount=10.0, product_name="Cre\u0300me\u2003"),
         order_line(1, 2, customer_segment="Resale", returned=" ", discount=1.0, date=datetime.date(1900, 1, 1)),
         order_line(1, 3, city="a  b", returned="No", discount=0.1),
         order_line(1, 3, city="a  b", returned="No", discount=0.1),

@@ -36,9 +36,19 @@ def run_twice(spark, tables_dir, start):
 def test_order_upsert_stream(spark, odd_dir):
     extracts = feed_extracts(spark, odd_dir)
     work = run_twice(spark, odd_dir, lambda rows, w: feeds.order_upsert_stream(
-        rows, extracts, f"{w}/out", f"{w}/ck"))
+        rows, lambda: extracts, f"{w}/out", f"{w}/ck", merge_every=2))
     want = order_upsert(order_feed(spark, odd_dir), extracts)
-    assert rows_of(feeds.current_orders(spark, f"{work}/out")) == rows_of(want)
+    assert rows_of(feeds.current_orders(spark, f"{work}/out", extracts)) == rows_of(want)
+
+
+def test_rows_that_arrive_before_their_extract_is_registered_wait(spark, odd_dir):
+    extracts, feed = feed_extracts(spark, odd_dir), order_feed(spark, odd_dir)
+    late = feed.agg(F.max("extract_id")).first()[0]
+    known = extracts.where(F.col("extract_id") != late)
+    work = run_twice(spark, odd_dir, lambda rows, w: feeds.order_upsert_stream(
+        rows, lambda: known, f"{w}/out", f"{w}/ck"))
+    assert rows_of(feeds.current_orders(spark, f"{work}/out", known)) == rows_of(order_upsert(feed, known))
+    assert rows_of(feeds.current_orders(spark, f"{work}/out", extracts)) == rows_of(order_upsert(feed, extracts))
 
 
 def test_monthly_trend_stream(spark, odd_dir):
