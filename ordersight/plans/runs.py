@@ -105,16 +105,23 @@ def report_run(orders: DataFrame, out_dir: str, *, charts: bool = True,
     Returns (name, n_rows) for every dataset written. With `charts` off, no
     chart dataset is computed or written.
     """
-    spark = orders.sparkSession
+    _, counts = write_datasets(orders, out_dir, charts=charts, table=table)
+    return _counts(orders.sparkSession, counts)
+
+
+def write_datasets(orders: DataFrame, out_dir: str, *, charts: bool = True, table: str = "orders"
+                   ) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
+    """Every dataset of a full run, written under `out_dir` and read back, and their row counts."""
     stored = replace_table(orders.select(*ORDER_COLUMN_NAMES), table)
     summaries, counts = export_summaries(orders_enriched(stored), f"{out_dir}/results")
     derived = dict(CHARTS) if charts else {}
     derived.update(REPORT_DATA)
+    written = dict(summaries)
     for name, (source, build) in derived.items():
         folder = "charts" if name in CHARTS else "report"
-        _, n = _export(build(summaries[source]), f"{out_dir}/{folder}/{name}")
+        written[name], n = _export(build(summaries[source]), f"{out_dir}/{folder}/{name}")
         counts.append((name, n))
-    return _counts(spark, counts)
+    return written, counts
 
 
 def report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

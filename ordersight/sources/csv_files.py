@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS
@@ -85,6 +85,43 @@ def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None =
     return raw.select(*[typed(name, kind) for name, kind in ORDER_COLUMNS], *extra)
 
 
+# fields a dropped file may have, its extra columns included
+MAX_FIELDS = 64
+
+
+def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
+    """Order rows from CSV files that shops drop by hand, whatever their layout.
+
+    Each file's fields bind by its own header, in any order and case; other
+    columns are left out, and a column that a file lacks is NULL in its rows, as
+    are the last fields of a record that ends early. Dates may be yyyy-mm-dd or
+    dd/mm/yyyy. A number or date that cannot be read is NULL. Quoted text may run
+    over lines, so one task reads a file from start to end. Empty lines and
+    repeated headers are no records; a file without a header is an error.
+    """
+    fields = [f"f{i}" for i in range(MAX_FIELDS)]
+    lines = (spark.read.options(**_READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"})
+             .schema(", ".join(f"{f} string" for f in fields)).csv(path)
+             .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+    names = F.transform("values", lambda v: F.lower(F.trim(F.replace(v, F.lit("\ufeff"), F.lit("")))))
+    lines = lines.where(F.exists("values", lambda v: v.isNotNull())).withColumn("names", names)
+    is_header = F.coalesce(F.array_contains("names", "order_id") & F.array_contains("names", "product_id"), F.lit(False))
+    headers = lines.where(is_header).groupBy("file").agg(F.min("names").alias("header"))
+    rows = lines.where(~is_header).select("file", "values").join(headers, "file", "left")
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header in "), F.col("file"))).cast("array<string>"))
+
+    def typed(name: str, kind: str) -> Column:
+        value = F.get("values", (F.array_position("header", name) - 1).cast("int"))
+        if kind == "string":
+            return F.when(value == _EMPTY_MARK, F.lit("")).otherwise(value).alias(name)
+        if kind == "date":
+            value = F.regexp_replace(value, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+            value = F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), value)
+        return F.trim(value).try_cast(kind).alias(name)
+
+    return rows.withColumn("header", header).select(*[typed(name, kind) for name, kind in ORDER_COLUMNS])
+
+
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Write order rows as headed CSV files into a new folder, quoting text that needs it."""
     (orders.write.mode("errorifexists").option("header", "true").option("quote", '"').option("escape", '"')
