@@ -83,12 +83,14 @@ def transfer_reconciliation(manifests: DataFrame, extracts: DataFrame, feed: Dat
 def order_version_conflicts(feed: DataFrame) -> DataFrame:
     """Order ids stored in two or more differing versions, naming the columns that changed.
 
-    Rows are first collapsed to distinct versions (exact repeats vanish
-    map-side); then each column's min, max and NULL presence per order tell
-    whether it took more than one value, NULL counting as a value.
+    A count over the ids alone finds the orders with several rows; only their
+    rows are compared. They are collapsed to distinct versions (exact repeats
+    vanish map-side); then each column's min, max and NULL presence per order
+    tell whether it took more than one value, NULL counting as a value.
     """
     others = sorted(c for c in ORDER_COLUMN_NAMES if c != "order_id")
-    versions = (feed.where(F.col("order_id").isNotNull())
+    repeated = feed.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1 and order_id is not null")
+    versions = (feed.join(repeated, "order_id", "left_semi")
                 .groupBy(*ORDER_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("_n")))
     aggs = [F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
     for c in others:
@@ -151,15 +153,15 @@ def extract_profile(feed: DataFrame) -> DataFrame:
 
 def late_arrivals(feed: DataFrame, extracts: DataFrame, days: int = 7) -> DataFrame:
     """Per order month: rows, rows exported more than `days` days after the order date, their revenue."""
-    enriched = orders_enriched(feed).where(F.col("date").isNotNull())
+    # few extracts and days remain before the join, however many orders there are
+    daily = (orders_enriched(feed).where(F.col("date").isNotNull()).groupBy("extract_id", "date", "month")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue")))
     exported = extracts.select("extract_id", F.to_date("exported_at").alias("_export_day"))
-    joined = enriched.join(exported, "extract_id")
     late = F.datediff(F.col("_export_day"), F.col("date")) > F.lit(days)
-    return joined.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(late, 1)).alias("late_rows"),
-        F.coalesce(F.sum(F.when(late, F.coalesce(F.col("revenue"), F.lit(0)))), F.lit(0))
-         .cast(TOTAL_TYPE).alias("late_revenue"),
+    return daily.join(exported, "extract_id").groupBy("month").agg(
+        F.sum("rows").alias("n_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).cast("long").alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0)).cast(TOTAL_TYPE).alias("late_revenue"),
     )
 
 

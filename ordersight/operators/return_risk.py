@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import return_flag
-from ..session import checkpoint_root
+from ..session import new_work_dir
 
 # Categorical columns encoded by their smoothed return rate in the training rows.
 # Customer ids are left out: their rates overfit (held-out AUC fell from 0.64 to
 # 0.61) and their join would carry the largest key and the hottest account.
 # Product names add nothing to product ids.
 ENCODED_COLUMNS = ["product_id", "category", "sub_category", "customer_segment", "region", "city"]
+NUMERIC_FEATURES = ["f_discount", "f_units", "f_price", "f_shipping", "f_month"]
 # Weight of the overall rate when smoothing a value's rate, in rows.
 SMOOTHING = 20.0
 DEFAULT_CUTOFF = datetime.datetime(2024, 7, 1)
@@ -62,18 +63,18 @@ def return_risk_scores(current: DataFrame, cutoff: datetime.datetime = DEFAULT_C
     Returns (order_id, return_probability).
     """
     labelled = current.withColumn("label", return_flag(F.col("returned")).cast("double"))
-    # The input is read by the prior, every encoding and the fit: write it once
-    # to the shared checkpoint folder instead of recomputing its lineage.
-    checkpoint_root(current.sparkSession)
-    labelled = _numeric_features(labelled).checkpoint(eager=True)
+    # The prior, every encoding and the fit read these columns: store them once.
+    spark, path = current.sparkSession, new_work_dir(current.sparkSession, "return_risk")
+    (_numeric_features(labelled).select("order_id", "exported_at", "label", *ENCODED_COLUMNS, *NUMERIC_FEATURES)
+     .write.parquet(path))
+    labelled = spark.read.parquet(path)
     # a plain time, like the export times: the session's time zone plays no part
     since = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     train = labelled.where(F.col("exported_at") < since)
     score = labelled.where(F.col("exported_at") >= since)
     prior_row = train.agg(F.avg("label").alias("p")).first()
     prior = float(prior_row.p) if prior_row and prior_row.p is not None else 0.0
-    features = [f"te_{c}" for c in ENCODED_COLUMNS] + ["f_discount", "f_units", "f_price", "f_shipping",
-                                                        "f_month"]
+    features = [f"te_{c}" for c in ENCODED_COLUMNS] + NUMERIC_FEATURES
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     train_x = assembler.transform(_encode(train, train, prior))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
