@@ -21,6 +21,7 @@ lost nor counted twice, and nothing written earlier is deleted.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -200,7 +201,8 @@ def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bo
        store and emits an id only the first time; the sink stores each batch's
        new-id counts.
     2. Streaming sums (rows, returns, revenue, discount units) in complete mode.
-    The KPI row is assembled from both outputs by `streamed_kpis`.
+    Whenever either has stored a batch, the KPI row over both is stored anew. In
+    between, the id counts and the sums can be some batches apart.
     """
     enriched = orders_enriched(rows)
     ids = (enriched.select(F.explode(F.array(
@@ -213,11 +215,18 @@ def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bo
         F.sum((disc * F.lit(1000000)).cast("decimal(30,0)")).alias("disc_units"),
         F.count(disc).alias("disc_n"), M.returns_count().alias("returns"), M.row_count().alias("rows"))
 
+    # both queries run here and append to one folder, which only one write at a time may do
+    storing = threading.Lock()
+
     def ids_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy("kind").agg(F.count(F.lit(1)).alias("new_ids")), f"{out}/ids", batch_id)
+        with storing:
+            _store_kpis(batch.sparkSession, out)
 
     def sums_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/sums", batch_id)
+        with storing:
+            _store_kpis(batch.sparkSession, out)
 
     queries = [_start(ids, "append", ids_sink, f"{checkpoint}/ids", available_now),
                _start(sums, "complete", sums_sink, f"{checkpoint}/sums", available_now)]
@@ -228,7 +237,22 @@ def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bo
 
 
 def streamed_kpis(spark: SparkSession, out: str) -> DataFrame:
-    """The KPI row from a KPI stream's outputs (exact distinct counts, exact rounding)."""
+    """The KPI row that a KPI stream stored last."""
+    return latest_batch(spark, f"{out}/kpis")
+
+
+def _store_kpis(spark: SparkSession, out: str) -> None:
+    """Store the KPI row, numbered by the batches that both queries have finished.
+
+    The query that ends last sees all batches, so its row has the highest number.
+    """
+    done = [_last_batch(spark, f"{out}/{part}") for part in ("ids", "sums")]
+    if min(done) >= 0:
+        write_batch(_kpi_row(spark, out), f"{out}/kpis", sum(done))
+
+
+def _kpi_row(spark: SparkSession, out: str) -> DataFrame:
+    """The KPI row from the outputs of both queries (exact distinct counts, exact rounding)."""
     ids = read_batches(spark, f"{out}/ids").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "order", F.col("new_ids"))), F.lit(0)).cast("long")
          .alias("total_orders"),

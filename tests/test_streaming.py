@@ -61,6 +61,7 @@ def test_kpis_stream(spark, odd_dir):
     work = run_twice(spark, odd_dir, lambda rows, w: feeds.kpis_stream(rows, f"{w}/out", f"{w}/ck"))
     want = S.kpis(orders_enriched(order_feed(spark, odd_dir)))
     assert rows_of(feeds.streamed_kpis(spark, f"{work}/out")) == rows_of(want)
+    assert feeds.read_batches(spark, f"{work}/out/kpis").count() > 1  # stored as the stream went on
 
 
 def test_csv_ingest_stream(spark, odd_dir):
