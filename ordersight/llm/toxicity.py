@@ -31,8 +31,6 @@ PIECE = 5
 MIN_LIFT = 6.0
 # toxic texts with a piece, times the logarithm of its lift: less can be chance among so many pieces
 MIN_EVIDENCE = 18.0
-# texts that begin with the same characters are most likely copies and count once
-SAME_START = 60
 NEIGHBOURS = 15
 TEXT_WEIGHT = 12.0
 BLOCK = 64
@@ -179,9 +177,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    examples = (docs.select("doc_id", text_bytes("text").alias("text_"), F.left("text", F.lit(SAME_START)).alias("start_"))
-                .join(F.broadcast(chosen), "doc_id"))
-    varied = examples.dropDuplicates(["start_"])
+    examples = docs.select("doc_id", text_bytes("text").alias("text_")).join(F.broadcast(chosen), "doc_id")
+    # exact copies count once, as toxic if one of them is
+    varied = examples.groupBy("text_").agg(F.max("toxic").alias("toxic"))
     counts = (varied.select("toxic", "text_").mapInArrow(_text_frequencies, "piece string, toxic int, texts long")
               .groupBy("piece").agg(F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("bad"),
                                     F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good")))
@@ -197,7 +195,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
         found = piece_counter(vocabulary)(text)
         return sorted(found), [found[p] for p in sorted(found)]
 
-    rows = per_text(examples.drop("start_"), "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
+    rows = per_text(examples, "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
     return vocabulary, Examples.build(sorted(map(tuple, rows)), len(vocabulary))
 
 

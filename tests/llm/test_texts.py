@@ -60,6 +60,15 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
     assert np.mean([s >= 0.3 for s in bad]) > 0.9 and np.mean([s >= 0.3 for s in good]) < 0.02
 
 
+def test_toxic_words_count_behind_a_common_opening(spark):
+    # made up: texts under one long header, and an insult that no language has
+    header = "The daily letters page, where readers of this paper write about the news of the week: "
+    rows = [(i, header + (f"you zorblaxer number {i}" if i % 4 == 0 else f"thanks for page {i}"), int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (100, header + "what a zorblaxer", 0)], "doc_id int, text string, toxic int")
+    scored = toxicity.toxicity_scores(docs.drop("toxic"), docs.where("doc_id < 100")).where("doc_id = 100")
+    assert scored.first().score >= 0.3
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(6)
     rows = []
