@@ -1,12 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over five-letter pieces of words, restricted to the
-pieces that labelled examples show to be far more frequent in toxic texts (a
-cosine over all words would compare topics). The examples form an inverted
-index whose postings are cut into blocks with the largest weight of each. A
-query bounds every block, visits blocks from the highest bound down and stops
-when no other block can hold one of the k nearest: the result is exact. The
-neighbours vote, the nearer the heavier.
+Texts are TF-IDF vectors over all words of the examples, and over five-letter
+pieces of words that are far more frequent in toxic examples. A piece weighs the
+more the surer the examples are of it, and ordinary words weigh little: a cosine
+over equal words would compare topics. The examples form an inverted index. Every
+text is compared with all examples that share a word with it, so its nearest ones
+are exact. The neighbours vote, the nearer the heavier.
 """
 
 from __future__ import annotations
@@ -25,15 +24,16 @@ from .common import documents, per_text, text_bytes
 
 # labelled rows that the model is fitted on, at most; the smallest hashes of their ids
 MAX_EXAMPLES = 10_000
-# word pieces in the vocabulary, at most
-MAX_PIECES = 512
 PIECE = 5
 MIN_LIFT = 6.0
-# toxic texts with a piece, times the logarithm of its lift: less can be chance among so many pieces
-MIN_EVIDENCE = 18.0
+# toxic texts with a piece, times the logarithm of its lift, from which on it has its full weight
+FULL_EVIDENCE = 18.0
+# weight of any word, against a piece with full weight
+WORD_WEIGHT = 0.1
 NEIGHBOURS = 15
 TEXT_WEIGHT = 12.0
-BLOCK = 64
+# a piece that more than one in so many examples hold is stored as a full row, which is faster to add
+COMMON = 16
 # weight of the share of toxic examples among all, against the neighbours' votes
 PRIOR_VOTES = 0.5
 CACHED_WORDS = 200_000
@@ -47,24 +47,29 @@ def word_pieces(word: str) -> set[str]:
     return {marked[:PIECE - 1], *[marked[i:i + PIECE] for i in range(max(1, len(marked) - PIECE + 1))]}
 
 
+def features(word: str) -> set[str]:
+    """The pieces of a word, and the word itself behind an equals sign."""
+    return {f"={word}", *word_pieces(word)}
+
+
 def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode("utf-8", "replace").lower())
 
 
 def piece_counter(vocabulary: dict[str, int]) -> Callable[[bytes], Counter]:
-    """A function that counts the vocabulary's pieces in a text."""
+    """A function that counts the vocabulary's words and pieces in a text."""
     known: dict[str, tuple[int, ...]] = {}
 
     def count(text: bytes) -> Counter:
         found: Counter = Counter()
-        for word in _words(text):
+        for word, times in Counter(_words(text)).items():
             pieces = known.get(word)
             if pieces is None:
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                pieces = known[word] = tuple(sorted(vocabulary[p] for p in word_pieces(word) if p in vocabulary))
-            if pieces:
-                found.update(pieces)
+                pieces = known[word] = tuple(sorted(vocabulary[p] for p in features(word) if p in vocabulary))
+            for piece in pieces:
+                found[piece] += times
         return found
 
     return count
@@ -72,63 +77,65 @@ def piece_counter(vocabulary: dict[str, int]) -> Callable[[bytes], Counter]:
 
 @dataclass
 class Examples:
-    """The block-max index over the examples that hold a piece of the vocabulary."""
+    """The inverted index over the examples that hold a piece of the vocabulary."""
 
     idf: np.ndarray
     ids: np.ndarray  # document id of each example
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]  # per piece: examples in order, and weights
-    starts: np.ndarray  # per piece and block: the first posting
-    block_max: np.ndarray  # per piece and block: the largest weight
+    starts: np.ndarray  # per piece: its first posting
+    places: np.ndarray  # per posting: the example
+    values: np.ndarray  # per posting: the weight
+    common: dict[int, np.ndarray]  # pieces of many examples: the weight in every example
     prior: float  # share of toxic examples
     silent: float  # the same among examples without any piece
 
     @classmethod
-    def build(cls, rows: list[tuple[int, int, list[int], list[int]]], n_pieces: int) -> Examples:
-        """`rows`: (id, toxic, pieces, counts) of every example."""
-        df = np.bincount([p for r in rows for p in r[2]], minlength=n_pieces)
-        idf = np.append(np.log((1 + len(rows)) / (1 + df)) + 1, TEXT_WEIGHT)
-        speaking = [(*r[:2], *with_text_piece(r[2], r[3], n_pieces)) for r in rows if r[2]]
-        n_pieces += 1
-        vectors = [weights(r[2], r[3], idf) for r in speaking]
-        # examples with the same strongest piece stand together: blocks differ more
-        order = sorted(range(len(speaking)),
-                       key=lambda i: (speaking[i][2][int(vectors[i].argmax())], speaking[i][0]))
-        n_blocks = len(order) // BLOCK + 1
-        lists: list[list[tuple[int, float]]] = [[] for _ in range(n_pieces)]
-        for at, i in enumerate(order):
-            for piece, weight in zip(speaking[i][2], vectors[i]):
-                lists[piece].append((at, weight))
-        postings = [(np.array([a for a, _ in x], dtype=np.int64), np.array([w for _, w in x])) for x in lists]
-        starts = np.zeros((n_pieces, n_blocks + 1), dtype=np.int64)
-        block_max = np.zeros((n_pieces, n_blocks))
-        for piece, (places, weight) in enumerate(postings):
-            starts[piece] = np.searchsorted(places, np.arange(n_blocks + 1) * BLOCK)
-            np.maximum.at(block_max[piece], places // BLOCK, weight)
+    def build(cls, rows: list[tuple[int, int, list[int], list[int]]], n_pieces: int,
+              scale: np.ndarray | None = None) -> Examples:
+        """`rows`: (id, toxic, pieces, counts) of every example; `scale`: a factor for each piece's weight."""
+        df = np.zeros(n_pieces, dtype=np.int64)
+        for r in rows:
+            df[r[2]] += 1
+        idf = np.append((np.log((1 + len(rows)) / (1 + df)) + 1) * (1 if scale is None else scale), TEXT_WEIGHT)
+        speaking = [r for r in rows if r[2]]
+        vectors = [with_text_piece(r[2], r[3], n_pieces) for r in speaking]
+        pieces = np.array([p for v in vectors for p in v[0]], dtype=np.int32)
+        values = np.concatenate([np.empty(0), *[weights(*v, idf) for v in vectors]]).astype(np.float32)
+        places = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+        order = np.argsort(pieces, kind="stable")
+        pieces, places, values = pieces[order], places[order], values[order]
+        starts = np.searchsorted(pieces, np.arange(n_pieces + 2))
+        common = {}
+        for piece in np.nonzero(np.diff(starts) * COMMON > len(speaking))[0].tolist():
+            inside = slice(starts[piece], starts[piece + 1])
+            common[piece] = np.zeros(len(speaking), dtype=np.float32)
+            common[piece][places[inside]] = values[inside]
+        prior = (sum(r[1] for r in rows) + 0.5) / (len(rows) + 10)
         silent = [r[1] for r in rows if not r[2]]
-        share = lambda labels: (sum(labels) + 0.5) / (len(labels) + 10)
-        return cls(idf, np.array([speaking[i][0] for i in order], dtype=np.int64),
-                   np.array([speaking[i][1] for i in order], dtype=np.int64), postings, starts, block_max,
-                   share([r[1] for r in rows]), share(silent))
+        return cls(idf, np.array([r[0] for r in speaking], dtype=np.int64),
+                   np.array([r[1] for r in speaking], dtype=np.int64),
+                   starts, places, values, common, prior, (sum(silent) + 10 * prior) / (len(silent) + 10))
 
     def nearest(self, pieces: list[int], counts: list[int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the k nearest examples that share a piece, nearest first."""
+        pieces = np.asarray(pieces)
         query = weights(pieces, counts, self.idf)
-        bounds = query @ self.block_max[pieces]
-        best, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for piece, weight in zip(pieces, query):
-                a, b = self.starts[piece, block:block + 2]
-                places, values = self.postings[piece]
-                scores[places[a:b] - block * BLOCK] += weight * values[a:b]
-            hits = np.nonzero(scores)[0]
-            best, cosines = np.append(best, hits + block * BLOCK), np.append(cosines, scores[hits])
-            keep = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[keep], cosines[keep]
-        return best, cosines
+        starts, ends = self.starts[pieces], self.starts[pieces + 1]
+        scores, added = np.zeros(len(self.ids), dtype=np.float32), np.empty(len(self.ids), dtype=np.float32)
+        rare = []
+        for at, piece in enumerate(pieces.tolist()):
+            if piece in self.common:
+                scores += np.multiply(self.common[piece], query[at], out=added, casting="same_kind")
+            else:
+                rare.append(at)
+        if rare:
+            parts = [slice(a, b) for a, b in zip(starts[rare].tolist(), ends[rare].tolist())]
+            values = np.concatenate([self.values[p] for p in parts]) * np.repeat(query[rare], (ends - starts)[rare])
+            scores += np.bincount(np.concatenate([self.places[p] for p in parts]), values, len(scores)).astype(np.float32)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        best = np.nonzero((scores >= least) & (scores > 0))[0]
+        best = best[np.lexsort((best, -scores[best]))[:k]]
+        return best, scores[best]
 
     def score(self, found: Counter) -> tuple[float, list[int]]:
         """The calibrated score, and the ids of the five nearest examples."""
@@ -158,9 +165,9 @@ def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own: set[str] = {""}  # counts the texts themselves
+            own: set[str] = set()
             for word in set(_words(text.as_buffer().to_pybytes())):
-                own |= word_pieces(word)
+                own |= features(word)
             seen[toxic].update(own)
     for toxic, counts in enumerate(seen):
         yield pa.RecordBatch.from_arrays(
@@ -187,23 +194,28 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
     n_bad, n_good = (totals[0] or 0), (totals[1] or 0)
     lift = ((F.col("bad") + 0.5) / (n_bad + 1)) / ((F.col("good") + 0.5) / (n_good + 1))
     evidence = F.col("bad") * F.log(lift)
-    top = (counts.where((F.col("piece") != "") & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
-           .orderBy(F.desc(evidence), "piece").limit(MAX_PIECES).collect())
-    vocabulary = {r["piece"]: i for i, r in enumerate(top)}
+    share = F.pow(F.least(evidence / FULL_EVIDENCE, F.lit(1.0)), 2)
+    scale = F.when(F.startswith("piece", F.lit("=")), WORD_WEIGHT).when((lift >= MIN_LIFT) & (share > WORD_WEIGHT), share)
+    top = counts.select("piece", scale.alias("scale")).where("scale is not null").orderBy("piece").toArrow()
+    vocabulary = {piece: i for i, piece in enumerate(top["piece"].to_pylist())}
+    model = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counters: dict[int, Callable] = {}
 
     def vector(text: bytes) -> tuple:
-        found = piece_counter(vocabulary)(text)
+        count = counters.get(0) or counters.setdefault(0, piece_counter(model.value))
+        found = count(text)
         return sorted(found), [found[p] for p in sorted(found)]
 
     rows = per_text(examples, "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
-    return vocabulary, Examples.build(sorted(map(tuple, rows)), len(vocabulary))
+    return vocabulary, Examples.build(sorted(map(tuple, rows)), len(vocabulary), top["scale"].to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """`docs`, with or without its text, and `score` (0 to 1) and `nearest` (ids of up to five examples).
 
-    Only texts enter a score. Texts without a telling piece, empty and null
-    ones included, get the share of toxic examples among such texts. Without
+    Only texts enter a score. Texts that share no word with an example,
+    empty and null ones included, get the share of toxic examples among such texts,
+    or among all where such examples are few. Without
     labels every score is the same. Columns named like the results are replaced.
     """
     vocabulary, examples = fit(docs, labels)

@@ -69,6 +69,17 @@ def test_toxic_words_count_behind_a_common_opening(spark):
     assert scored.first().score >= 0.3
 
 
+def test_few_toxic_examples_are_enough(spark):
+    # made up: three texts with an insult that no language has, among plain ones
+    rows = [(i, f"you are a zorblaxer, number {i}", 1) for i in range(3)]
+    rows += [(i, f"you are a reader of page {i}", 0) for i in range(3, 60)]
+    labels = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    docs = spark.createDataFrame([*[r[:2] for r in rows], (100, "what a zorblaxer"), (101, "what a page")], "doc_id int, text string")
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labels).where("doc_id >= 100").collect()}
+    assert set(got[100].nearest[:3]) == {0, 1, 2} and got[100].score > 2 * got[101].score
+    assert len(got[101].nearest) == 5
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(6)
     rows = []
