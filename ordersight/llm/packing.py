@@ -13,7 +13,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +39,18 @@ def byte_bpe(definition: bytes) -> tiktoken.Encoding:
     """A byte-level BPE encoder from the JSON definition of its tokenizer.
 
     The vocabulary spells bytes as printable characters: printable Latin-1
-    bytes as themselves, the others as the characters from U+0100 on. Special
-    tokens in a text are ordinary text.
+    bytes as themselves, the others as the characters from U+0100 on. The added
+    tokens, such as an end-of-text mark, are the encoding's special tokens.
     """
-    vocab = json.loads(definition)["model"]["vocab"]
+    tokenizer = json.loads(definition)
+    vocab = tokenizer["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or []}
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
     spelled = {chr(b): b for b in plain}
     spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(spelled[c] for c in token): i for token, i in vocab.items() if all(c in spelled for c in token)
-             and not token.startswith("<|")}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             and token not in added}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenizer_definition(path: str | None = None) -> bytes:
@@ -61,6 +63,7 @@ def pieces(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id", text_col:
            capacity: int = CAPACITY) -> DataFrame:
     """(id, piece, start, length, ids_crc32): each document's token ids and a
     closing separator, in one piece, or in several if longer than `capacity`.
+    An added token that a text spells out is that one token.
 
     All pieces of a long document but the first are full. Null and empty texts
     are one piece holding the separator.
@@ -70,7 +73,7 @@ def pieces(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id", text_col:
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer).encode_ordinary
+        encode = partial(byte_bpe(tokenizer).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column(1)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -130,6 +131,16 @@ def test_token_ids_equal_the_libraries(spark, large_dir):
     assert [r.ids for r in rows] == original.encode(texts) and all(r.parity and r.restored for r in rows)
 
 
+def test_added_tokens_in_a_text_are_one_token(spark):
+    texts = ["<|endoftext|>", "one <|endoftext|>\n two<|endoftext|><|endoftext|>", "<|endoftext", "<|a|> b", "plain"]
+    original = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.length, r.ids_crc32) for r in packing.pieces(docs, packing.tokenizer_definition()).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*original.encode(text, add_special_tokens=False).ids, packing.SEPARATOR_ID], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids))
+
+
 def test_packing_places_every_token_once(spark, large_dir):
     rows = packing.packed_documents(documents(spark, large_dir).limit(2000)).collect()
     places: dict[int, list] = {}
