@@ -3,7 +3,7 @@
 Patterns find complete e-mail addresses, IP addresses, card and phone numbers.
 The field then labels every token that holds a digit or an at sign. Neighbouring
 tokens share a potential, and so do distant tokens with the same digits or the
-same mailbox name: when one mention is certain, loopy message passing carries
+same mailbox name, and numbers that end in the same seven digits: when one mention is certain, loopy message passing carries
 its label to the others, such as a phone number repeated without its plus sign.
 
 The weights are learnt from the patterns' own finds. Tokens have few kinds of
@@ -12,6 +12,7 @@ shapes, so the corpus comes down to a small table of counts, whatever its size.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from .common import documents, per_text, text_bytes
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
 PLACEHOLDER = {k: f"<{k.upper()}>" for k in KINDS}
+# numbers that end in so many equal digits are taken for the same one
+SAME_END = 7
 Span = tuple[int, int, int]  # start, end, index in KINDS
 
 _MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -119,18 +122,26 @@ def _same(token: str) -> str:
     return digits if len(digits) >= 6 else ""
 
 
+def _common_end(a: str, b: str) -> int:
+    return len(os.path.commonprefix([a[::-1], b[::-1]]))
+
+
 class Graph:
     """The telling tokens of a text, what the patterns say, and who is linked."""
 
     def __init__(self, text: str, spans: list[Span]) -> None:
         self.tokens = telling_tokens(text)
         self.labels = np.zeros(len(self.tokens), dtype=np.int64)
-        at = 0
+        at, ends = 0, {}  # the last token of each card or phone number, and its digits
         for i, (start, end) in enumerate(self.tokens):
             while at < len(spans) and spans[at][1] <= start:
                 at += 1
             if at < len(spans) and spans[at][0] < end:
                 self.labels[i] = spans[at][2] + 1
+                if spans[at][2] >= 2:
+                    if i and self.tokens[i - 1][1] > spans[at][0]:
+                        ends.pop(i - 1, None)
+                    ends[i] = _NOT_DIGIT.sub("", text[spans[at][0]:spans[at][1]])
         self.shapes = [shape(text[a:b]) for a, b in self.tokens]
         self.chain = [i for i in range(1, len(self.tokens))
                       if text[self.tokens[i - 1][1]:self.tokens[i][0]].strip(" .,;:") == ""
@@ -145,6 +156,41 @@ class Graph:
                 if name in last:  # each mention links to the one before: no pairs of all
                     self.skips.append((last[name], i))
                 last[name] = i
+        if ends and not self.labels.all():
+            self._link_numbers([_NOT_DIGIT.sub("", text[a:b]) if "@" not in text[a:b] else "" for a, b in self.tokens], ends)
+
+    def _link_numbers(self, digits: list[str], ends: dict[int, str]) -> None:
+        """Link numbers that share their last digits with a certain one, however
+        they are spaced, each to the mention before. `digits`: of each token."""
+        certain: dict[str, set[str]] = {}
+        for number in ends.values():
+            certain.setdefault(number[-SAME_END:], set()).add(number)
+        chained, known = set(self.chain), set(self.skips)
+        last: dict[str, list[int]] = {}
+        for i in range(len(digits)):
+            if i in ends:
+                key, members = ends[i][-SAME_END:], [i]
+            elif self.labels[i] or not digits[i]:
+                continue
+            else:
+                first, joined_digits = i, digits[i]
+                while len(joined_digits) < SAME_END and first in chained and digits[first - 1] and not self.labels[first - 1]:
+                    first -= 1
+                    joined_digits = digits[first] + joined_digits
+                key = joined_digits[-SAME_END:]
+                if len(key) < SAME_END or key not in certain:
+                    continue
+                # tokens before belong to the number as far as its digits go on
+                while first in chained and digits[first - 1] and not self.labels[first - 1]:
+                    longer = digits[first - 1] + joined_digits
+                    if max(_common_end(longer, n) for n in certain[key]) <= len(joined_digits):
+                        break
+                    first, joined_digits = first - 1, longer
+                members = list(range(first, i + 1))
+            before = last.get(key, [])
+            links = [(before[-1], m) for m in members] + [(b, i) for b in before[:-1]] if before else []
+            self.skips += [link for link in links if link not in known]
+            last[key] = members
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

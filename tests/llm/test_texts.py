@@ -118,6 +118,18 @@ def test_repeated_mention_without_its_plus_is_found(spark):
     assert (got[101].spans, got[101].masked, got[102].masked) == ("", "", "Nothing here.")
 
 
+def test_repeated_numbers_are_found_however_they_are_spaced(spark):
+    # made up: phone numbers for the test
+    rows = [(i, f"Call +1 (212) 555-{1000 + i} now. We open at 9 and close at 17 on 12 days.") for i in range(60)]
+    rows += [(100, "Call +44 20 7946 0958 today. In London 020 7946 0958 is enough, for 12 people."),
+             (101, "Call +1 (212) 555-0199 today. Here 212-555-0199 is enough, not 212-555-7777."),
+             (102, "In London 020 7946 0958 is enough. From abroad it is +44 20 7946 0958 instead.")]
+    got = {r.doc_id: r.masked for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[100] == "Call <PHONE> today. In London <PHONE> is enough, for 12 people."
+    assert got[101] == "Call <PHONE> today. Here <PHONE> is enough, not 212-555-7777."
+    assert got[102] == "In London <PHONE> is enough. From abroad it is <PHONE> instead."
+
+
 def test_token_ids_equal_the_libraries(spark, large_dir):
     texts = [r.text for r in documents(spark, large_dir).limit(200).collect()]
     texts += ["", " a  b ", "x\n\ny\t", "日本語 😀 <|endoftext|>", "it's 12ab", "y" * 5000]
