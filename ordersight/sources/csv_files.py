@@ -85,8 +85,17 @@ def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None =
     return raw.select(*[typed(name, kind) for name, kind in ORDER_COLUMNS], *extra)
 
 
-# fields a dropped file may have, its extra columns included
-MAX_FIELDS = 64
+def _most_fields(spark: SparkSession, path: str, options: dict[str, str]) -> int:
+    """How many fields the widest header among the files at `path` has, at least.
+
+    Read as one column, every longer record keeps its raw text in the second.
+    """
+    raw = (spark.read.options(**options).option("columnNameOfCorruptRecord", "raw").schema("first string, raw string").csv(path)
+           .select(F.lower(F.coalesce("raw", "first")).alias("raw"))
+           .where(F.contains("raw", F.lit("order_id")) & F.contains("raw", F.lit("product_id"))))
+    # commas in quoted fields separate nothing
+    plain = F.regexp_replace("raw", r'(^|,)"[^"]*+(?:""[^"]*+)*+(?:"|\z)', "$1")
+    return (raw.agg(F.max(F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))))).first()[0] or 0) + 1
 
 
 def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
@@ -99,8 +108,9 @@ def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
     over lines, so one task reads a file from start to end. Empty lines and
     repeated headers are no records; a file without a header is an error.
     """
-    fields = [f"f{i}" for i in range(MAX_FIELDS)]
-    lines = (spark.read.options(**_READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"})
+    options = _READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"}
+    fields = [f"f{i}" for i in range(_most_fields(spark, path, options))]
+    lines = (spark.read.options(**options)
              .schema(", ".join(f"{f} string" for f in fields)).csv(path)
              .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
     names = F.transform("values", lambda v: F.lower(F.trim(F.replace(v, F.lit("\ufeff"), F.lit("")))))

@@ -48,6 +48,15 @@ def test_a_file_without_header_is_an_error(spark, tmp_path):
         read_dropped_files(spark, str(tmp_path)).collect()
 
 
+def test_files_may_have_any_number_of_fields(spark, tmp_path):
+    extra = ['"a, quoted\nname"', *[f"extra_{i}" for i in range(150)]]
+    values = ['"x, y"', *["0"] * 150]
+    (tmp_path / "wide.csv").write_text(",".join(["order_id", *extra, "product_id", "units"]) + "\n" + ",".join(["O1", *values, "P1", "3"]) + "\n")
+    (tmp_path / "narrow.csv").write_text("product_id,order_id,units\nP2,O2,4\n")
+    rows = read_dropped_files(spark, str(tmp_path)).select("order_id", "product_id", "units").orderBy("order_id").collect()
+    assert [tuple(map(str, r)) for r in rows] == [("O1", "P1", "3"), ("O2", "P2", "4")]
+
+
 def test_cells_come_back_as_written(spark):
     odd = ["a|b", " | ", "&#124;", "&amp;", "&#8709;", "", None, " x ", "line\nbreak\r\n", "\\|", "∅", '"q"']
     one = spark.createDataFrame([("2024-01", None)], "best_month string, worst_month string")
