@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .exact import percent_of, round_ratio, to_units
-from .money import TOTAL_TYPE, total
+from .money import DISCOUNT_TYPE, TOTAL_TYPE, total
 
 
 def orders_count() -> Column:
@@ -56,6 +56,21 @@ def return_rate(returns: Column, rows: Column) -> Column:
     return percent_of(returns, rows, 2).cast("decimal(10,2)")
 
 
+def discount_total() -> Column:
+    """Exact sum of the discounts, which may have up to 18 places."""
+    return F.sum(F.col("discount").cast(DISCOUNT_TYPE))
+
+
+def mean_discount_pct(discounts: Column, count: Column) -> Column:
+    """100 x discounts / count, half away from zero to 2 places.
+
+    Halves fall on multiples of 0.00005, so cutting the sum after 6 places does
+    not move it across one.
+    """
+    cut = F.signum(discounts).cast("decimal(1,0)") * F.floor(F.abs(discounts), F.lit(6)).cast("decimal(24,6)")
+    return round_ratio(to_units(cut, 6), count * F.lit(10000), 2).cast("decimal(10,2)")
+
+
 def amount_per(amount: Column, count: Column) -> Column:
     """A 2-place amount divided by a count, half away from zero to 2 places, exact."""
     return round_ratio(to_units(amount, 2), count.cast("decimal(30,0)") * F.lit(100).cast("decimal(3,0)"), 2)

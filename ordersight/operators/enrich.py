@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import month_of, return_flag, row_net_revenue, row_revenue
+from ..functions.money import MONTH_SQL, NET_REVENUE_SQL, PRODUCT_SQL, RETURN_FLAG_SQL, REVENUE_SQL
 
 ENRICHED_COLUMNS = ["revenue", "net_revenue", "is_returned", "month"]
 
@@ -16,10 +16,9 @@ def orders_enriched(orders: DataFrame) -> DataFrame:
     A narrow projection: no shuffle, and Catalyst prunes whatever a later
     query does not read, down to the Parquet scan.
     """
-    u, p, d, s = F.col("units"), F.col("unit_price"), F.col("discount"), F.col("shipping_cost")
-    return orders.withColumns({
-        "revenue": row_revenue(u, p, d),
-        "net_revenue": row_net_revenue(u, p, d, s),
-        "is_returned": return_flag(F.col("returned")),
-        "month": month_of(F.col("date")),
-    })
+    return orders.withColumns({name: F.expr(sql) for name, sql in PRODUCT_SQL.items()}).withColumns({
+        "revenue": F.expr(REVENUE_SQL),
+        "net_revenue": F.expr(NET_REVENUE_SQL),
+        "is_returned": F.expr(RETURN_FLAG_SQL),
+        "month": F.expr(MONTH_SQL),
+    }).drop(*PRODUCT_SQL)

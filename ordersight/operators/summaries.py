@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
-from ..functions.exact import round_ratio, to_units
-from ..functions.money import DISCOUNT_TYPE, TOTAL_TYPE
+from ..functions.money import TOTAL_TYPE
 from ..functions.sqltext import cents, enriched_select, pct, ratio
 
 
@@ -32,12 +31,11 @@ def kpis(enriched: DataFrame, unique_orders: bool = False) -> DataFrame:
     counting them is enough, and one aggregate reads the rows once.
     """
     ids = [F.countDistinct("order_id").alias("total_orders"), F.countDistinct("customer_id").alias("unique_customers")]
-    disc = F.col("discount").cast(DISCOUNT_TYPE)
     sums = [
         M.revenue_total().alias("total_revenue"),
         M.net_revenue_total().alias("total_net_revenue"),
-        F.sum(to_units(disc, 6)).alias("_disc_units"),
-        F.count(disc).alias("_disc_n"),
+        M.discount_total().alias("_discounts"),
+        F.count("discount").alias("_disc_n"),
         M.returns_count().alias("_returns"),
         M.row_count().alias("_rows"),
     ]
@@ -45,11 +43,9 @@ def kpis(enriched: DataFrame, unique_orders: bool = False) -> DataFrame:
         row = enriched.agg(F.count("order_id").alias("total_orders"), *ids[1:], *sums)
     else:
         row = one_row_join(enriched.agg(*ids), enriched.agg(*sums))
-    # mean discount x 100 = sum(units of 1e-6) / (count x 1e4)
-    avg_pct = round_ratio(F.col("_disc_units"), F.col("_disc_n") * F.lit(10000), 2)
     return row.select(
         "total_orders", "unique_customers", "total_revenue", "total_net_revenue",
-        avg_pct.cast("decimal(10,2)").alias("avg_discount_pct"),
+        M.mean_discount_pct(F.col("_discounts"), F.col("_disc_n")).alias("avg_discount_pct"),
         M.return_rate(F.col("_returns"), F.col("_rows")).alias("return_rate_pct"),
     )
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.money import MONTH_SQL, NET_REVENUE_SQL, PRODUCT_SQL, RETURN_FLAG_SQL, REVENUE_SQL
 from ..operators import charts as C
 from ..operators import report_tables as R
 from ..operators import summaries as S
@@ -150,16 +151,13 @@ def result_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- SQL over the published table and view --------------------------------------
 
-# The enriched view in Spark SQL, with the same exact decimal arithmetic as
-# the DataFrame enrichment.
-_PRODUCT_SQL = ("CAST(units AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(12,4))"
-                " * (CAST(1 AS DECIMAL(1,0)) - CAST(discount AS DECIMAL(10,6)))")
-ENRICHED_VIEW_SQL = f"""SELECT *,
-  CAST(ROUND({_PRODUCT_SQL}, 2) AS DECIMAL(18,2)) AS revenue,
-  CAST(ROUND({_PRODUCT_SQL} - CAST(shipping_cost AS DECIMAL(14,4)), 2) AS DECIMAL(18,2)) AS net_revenue,
-  CAST(CASE WHEN returned = 'Yes' THEN 1 ELSE 0 END AS INT) AS is_returned,
-  date_format(date, 'yyyy-MM') AS month
-FROM {{orders}}"""
+# The enriched view in Spark SQL, with the amounts of the DataFrame enrichment.
+ENRICHED_VIEW_SQL = f"""SELECT * EXCEPT ({", ".join(PRODUCT_SQL)}),
+  {REVENUE_SQL} AS revenue,
+  {NET_REVENUE_SQL} AS net_revenue,
+  {RETURN_FLAG_SQL} AS is_returned,
+  {MONTH_SQL} AS month
+FROM (SELECT *, {", ".join(f"{sql} AS {name}" for name, sql in PRODUCT_SQL.items())} FROM {{orders}})"""
 
 ORDER_TABLE_DDL = ", ".join(f"{name} {kind.upper()}" for name, kind in ORDER_COLUMNS)
 

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import measures as M
-from ..functions.exact import round_ratio
 from ..functions.money import TOTAL_TYPE
 from ..operators.enrich import orders_enriched
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
@@ -209,11 +208,9 @@ def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bo
         F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id")),
         F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")))).alias("p"))
         .select("p.*").where(F.col("id").isNotNull()).dropDuplicates(["kind", "id"]))
-    disc = F.col("discount").cast("decimal(10,6)")
     sums = enriched.agg(
         M.revenue_total().alias("total_revenue"), M.net_revenue_total().alias("total_net_revenue"),
-        F.sum((disc * F.lit(1000000)).cast("decimal(30,0)")).alias("disc_units"),
-        F.count(disc).alias("disc_n"), M.returns_count().alias("returns"), M.row_count().alias("rows"))
+        M.discount_total().alias("discounts"), F.count("discount").alias("disc_n"), M.returns_count().alias("returns"), M.row_count().alias("rows"))
 
     # both queries run here and append to one folder, which only one write at a time may do
     storing = threading.Lock()
@@ -264,8 +261,7 @@ def _kpi_row(spark: SparkSession, out: str) -> DataFrame:
     return both.select(
         "total_orders", "unique_customers",
         F.col("total_revenue").cast(TOTAL_TYPE), F.col("total_net_revenue").cast(TOTAL_TYPE),
-        round_ratio(F.col("disc_units"), F.col("disc_n") * F.lit(10000), 2).cast("decimal(10,2)")
-         .alias("avg_discount_pct"),
+        M.mean_discount_pct(F.col("discounts"), F.col("disc_n")).alias("avg_discount_pct"),
         M.return_rate(F.col("returns"), F.col("rows")).alias("return_rate_pct"))
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 
+import pytest
+
 from ordersight.functions.exact import round_ratio
+from ordersight.functions.measures import discount_total, mean_discount_pct
 from ordersight.functions.text import count_text, money_text, percent_text, plain_count_text
+from ordersight.operators.enrich import orders_enriched
 from pyspark.sql import functions as F
 
 
@@ -54,3 +58,34 @@ def test_display_text(spark):
         ("₹37,524", "100.0%", None, None),
         (None, None, None, None),
     ]
+
+
+def cents(value: Decimal) -> Decimal:
+    return value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_row_amounts_are_exact_for_any_stored_double(spark):
+    rnd = random.Random(11)
+    # many places, many digits, and what sums of doubles leave behind
+    rows = [(1000, 0.00125, 0.0, 0.0), (1, 123456789.0, 0.0, 0.0), (3, 19.990000000000002, 0.1 + 0.2, 1.1 * 3),
+            (1, 9999999999.99, 0.0, 0.0), (2, 0.010000000000000002, 10.0, 0.0), (-1, 2.01, 0.5, 0.1 + 0.2)]
+    rows += [(rnd.randint(1, 50), rnd.choice([round(rnd.uniform(0, 5000), rnd.randint(2, 9)), rnd.uniform(0.1, 1e5)]),
+              rnd.choice([round(rnd.random(), 2), round(rnd.random(), 9), 0.1 * 3, 10.0]),
+              rnd.choice([round(rnd.random() * 100, 2), 0.1 + 0.2, 17.123456])) for _ in range(1000)]
+    df = spark.createDataFrame(rows, "units int, unit_price double, discount double, shipping_cost double")
+    got = orders_enriched(df.selectExpr("*", "'Yes' AS returned", "current_date() AS date")).collect()
+    with localcontext() as exact:
+        exact.prec = 100
+        for units, price, discount, shipping in rows:
+            row = got.pop(0)
+            product = units * Decimal(repr(price)) * (1 - Decimal(repr(discount)))
+            assert (row.revenue, row.net_revenue) == (cents(product), cents(product - Decimal(repr(shipping)))), row
+        mean = sum(Decimal(repr(r[2])) for r in rows) * 100 / len(rows)
+    assert df.select((mean_discount_pct(discount_total(), F.count("discount"))).alias("m")).first().m == cents(mean)
+
+
+def test_an_amount_that_cannot_be_held_names_its_row(spark):
+    df = spark.sql("SELECT 1 AS units, 1.5E-19D AS unit_price, 0D AS discount, 0D AS shipping_cost,"
+                   " 'No' AS returned, current_date() AS date")
+    with pytest.raises(Exception, match="cannot hold the row amount exactly: units 1, unit_price 1.5E-19"):
+        orders_enriched(df).collect()
