@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.csv_files import read_dropped_files
+from ..sources.tables import current_version, write_version
 from .runs import HOW_TO_LINES, write_datasets
 
 # The report's tables in order, with their titles.
@@ -40,7 +41,7 @@ def _read(cell: Column) -> Column:
 
 
 def write_report(tables: dict[str, DataFrame], path: str) -> None:
-    """Write the tables of SECTIONS and the how-to section as one UTF-8 file in the new folder `path`.
+    """Write the tables of SECTIONS and the how-to section as one UTF-8 file at `path`, in place of an earlier one.
 
     A table without a position column has one row.
     """
@@ -58,13 +59,13 @@ def write_report(tables: dict[str, DataFrame], path: str) -> None:
                                   F.concat(F.lit("| "), row, F.lit(" |")).alias("line")))
     fixed += [(len(SECTIONS), i, line) for i, line in enumerate(["", *HOW_TO_LINES])]
     report = reduce(DataFrame.unionByName, parts, spark.createDataFrame(fixed, "part int, place int, line string"))
-    (report.repartition(1).sortWithinPartitions("part", "place").select("line")
-     .write.option("lineSep", "\n").text(path))
+    report = report.repartition(1).sortWithinPartitions("part", "place").select("line")
+    write_version(spark, path, lambda folder: report.write.option("lineSep", "\n").text(folder))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The report's table rows as (section, position, cells)."""
-    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = spark.read.option("lineSep", "\n").text(current_version(spark, path))
     # inside a cell no bar is left, so this cuts only between cells
     cells = F.split(F.expr("substring(value, 3, length(value) - 4)"), r" \| ", -1)
     rows = lines.where(F.col("value").startswith("| ")).select(cells.alias("cells"))

@@ -19,7 +19,7 @@ from ..operators import charts as C
 from ..operators import report_tables as R
 from ..operators import summaries as S
 from ..operators.enrich import orders_enriched
-from ..session import new_work_dir
+from ..session import export_dir
 from ..sources.feed import FEED_COLUMN_NAMES, ORDER_COLUMN_NAMES, ORDER_COLUMNS, order_feed
 from ..sources.tables import (DATABASE, qualified, read_csv, replace_table, table_exists, table_location,
                               write_csv)
@@ -96,7 +96,7 @@ def run_all_exports(orders: DataFrame, out_dir: str, *, short: bool = False) ->
 
 
 def run_all_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_all_exports(order_feed(spark, tables_dir), new_work_dir(spark, "run_all_exports"))
+    return run_all_exports(order_feed(spark, tables_dir), export_dir(spark, "run_all_exports"))
 
 
 def report_run(orders: DataFrame, out_dir: str, *, charts: bool = True,
@@ -126,27 +126,23 @@ def write_datasets(orders: DataFrame, out_dir: str, *, charts: bool = True, tabl
 
 
 def report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_run(order_feed(spark, tables_dir), new_work_dir(spark, "report_run"))
+    return report_run(order_feed(spark, tables_dir), export_dir(spark, "report_run"))
 
 
 def report_run_no_charts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_run(order_feed(spark, tables_dir), new_work_dir(spark, "report_run_no_charts"),
+    return report_run(order_feed(spark, tables_dir), export_dir(spark, "report_run_no_charts"),
                       charts=False)
 
 
 def result_csv_export(result: DataFrame, path: str) -> DataFrame:
-    """Write a result as a headed CSV folder at `path` (a new folder) and read it back typed.
-
-    Each export gets its own folder, so an earlier export is superseded by the
-    newer folder rather than deleted.
-    """
+    """Export a result to `path` as headed CSV, in place of an earlier export, and read it back typed."""
     write_csv(result, path)
     return read_csv(result.sparkSession, path, schema_like=result)
 
 
 def result_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_region = S.by_region(orders_enriched(order_feed(spark, tables_dir)))
-    return result_csv_export(by_region, f"{new_work_dir(spark, 'result_csv_export')}/by_region")
+    return result_csv_export(by_region, export_dir(spark, "result_csv_export"))
 
 
 # -- SQL over the published table and view --------------------------------------

@@ -68,3 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ordersight/{job}/{uuid.uuid4().hex}"
+
+
+def export_dir(spark: SparkSession, job: str) -> str:
+    """Where `job` exports to if it is given no folder: always the same one, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/ordersight/exports/{job}"

@@ -9,8 +9,7 @@ date becomes NULL, and a bad number is an error naming its column.
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,32 +31,42 @@ _READ_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
-def _by_header(spark: SparkSession, path: str) -> DataFrame:
+def _by_header(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
     """All rows as text columns, each file bound by its own header.
 
-    One job finds every file's first line; files with equal headers are read together.
+    One job finds every file's first line. Only the different headers reach the
+    driver; with more than one, each file's rows meet their header by a join.
     """
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
-    headers = (lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect())
-    reader = spark.read.options(**_READ_OPTIONS)
-    if len(headers) < 2:
-        return reader.csv(path)
-    groups = [reader.csv([unquote(f) for f in h.files]) for h in headers]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts = {h.header: next(csv.reader([h.header.removeprefix("\ufeff")]), [])
+               for h in headers.select("header").distinct().orderBy("header").collect()}
+    if len(layouts) < 2:
+        return spark.read.options(**options).csv(path)
+    fields = [f"f{i}" for i in range(max(map(len, layouts.values())))]
+    records = (spark.read.options(**options | {"header": "false"}).schema(", ".join(f"{f} string" for f in fields)).csv(path)
+               .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+    named = headers.join(spark.createDataFrame(list(layouts.items()), "header string, names array<string>"), "header")
+    first = F.replace(F.get("values", 0), F.lit("\ufeff"), F.lit(""))
+    record = F.concat(F.array(first), F.slice("values", 2, F.greatest(F.size("names") - 1, F.lit(0))))
+    rows = records.join(named.select("file", "names"), "file").where(~record.eqNullSafe(F.col("names")))
+    columns = dict.fromkeys(name for names in layouts.values() for name in names)
+    return rows.select(*[F.get("values", F.array_position("names", F.lit(c)).cast("int") - 1).alias(c) for c in columns])
 
 
 def read_orders_csv(spark: SparkSession, path: str, *, date_format: str | None = None,
-                    null_tokens: tuple[str, ...] = ()) -> DataFrame:
+                    null_tokens: tuple[str, ...] = (), line_breaks: bool = True) -> DataFrame:
     """Order rows from headed CSV files at `path`, typed by the order schema.
 
     Columns bind by header name, in any order; extra columns are kept as text
     after the 15 order columns. A missing order column raises an error naming it.
-    Files may order their columns differently.
+    Files may order their columns differently. Quoted text may hold line breaks,
+    so one task reads a file from start to end; with `line_breaks` off, Spark
+    splits large files, and every line must be a whole record.
     """
-    raw = _by_header(spark, path)
+    raw = _by_header(spark, path, _READ_OPTIONS | {"multiLine": str(line_breaks).lower()})
     missing = [name for name, _ in ORDER_COLUMNS if name not in raw.columns]
     if missing:
         raise ValueError(f"CSV input lacks order column(s): {', '.join(missing)}")

@@ -4,13 +4,17 @@ Tables are external Spark catalog tables in one database, written with
 each version in a folder of its own. Each write goes to a new folder under the session's shared
 checkpoint folder (on a cluster, shared storage), and replacing a table points
 the catalog entry at the new folder: readers see the old or the new content,
-never a mix, and no file written earlier is deleted. CSV results are folders
-of part files written in parallel, always into a folder that does not exist yet.
+never a mix, and no file written earlier is deleted.
+
+Exported results work alike: each export to a folder is a new version in a
+sub-folder, and a row appended to the folder's list of versions makes it the
+current one. `current_version` names it for other programs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,22 +97,42 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+VERSIONS = "number long, folder string"
+
+
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new sub-folder of `path`, then make it the current version.
+
+    A write that fails leaves the current version as it was.
+    """
+    folder = f"version-{uuid.uuid4().hex}"
+    write(f"{path}/{folder}")
+    last = read_if_written(spark, f"{path}/_versions", VERSIONS).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(last + 1, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the current version at `path`, or `path` itself if it has no versions."""
+    last = read_if_written(spark, f"{path}/_versions", VERSIONS).agg(F.max(F.struct("number", "folder"))).first()[0]
+    return f"{path}/{last.folder}" if last else path
+
+
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write `df` as a headed CSV folder at `path`, which must not exist yet."""
+    """Export `df` to `path` as headed CSV files, in place of an earlier export."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    write_version(df.sparkSession, path, lambda folder: out.write.options(**CSV_WRITE_OPTIONS).csv(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema_like: DataFrame | None = None,
              types: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Read a headed CSV folder back, binding columns by header name and casting them.
+    """Read an export or a plain folder of headed CSV files, binding columns by header name and casting them.
 
     Give either a DataFrame whose column names and types to restore, or a list
     of (name, type) pairs.
     """
     # text may hold line breaks, so records can span lines
     options = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY_MARK, "inferSchema": "false"}
-    raw = spark.read.options(**options).csv(path)
+    raw = spark.read.options(**options).csv(current_version(spark, path))
     if types is None:
         types = [(f.name, f.dataType.simpleString()) for f in schema_like.schema.fields]
     missing = [n for n, _ in types if n not in raw.columns]

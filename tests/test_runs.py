@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from row_checks import rows_of
 from edge_rows import FEED_SCHEMA
 from ordersight.operators import summaries as S
@@ -9,7 +12,7 @@ from ordersight.operators.enrich import orders_enriched
 from ordersight.plans import runs, storage_jobs
 from ordersight.session import new_work_dir
 from ordersight.sources.feed import ORDER_COLUMN_NAMES, feed_extracts, order_feed
-from ordersight.sources.tables import qualified, replace_table
+from ordersight.sources.tables import current_version, qualified, read_csv, replace_table, write_csv
 
 
 def test_report_run_counts(spark, tiny_dir):
@@ -29,9 +32,9 @@ def test_short_layout(spark, tiny_dir):
     out = new_work_dir(spark, "exports-test")
     counts = runs.run_all_exports(order_feed(spark, tiny_dir), out, short=True).collect()
     assert len(counts) == 7
-    seg = spark.read.option("header", "true").csv(f"{out}/by_segment")
+    seg = spark.read.option("header", "true").csv(current_version(spark, f"{out}/by_segment"))
     assert "rev_per_customer" in seg.columns and "revenue_per_customer" not in seg.columns
-    assert "rank" not in spark.read.option("header", "true").csv(f"{out}/top_products").columns
+    assert "rank" not in spark.read.option("header", "true").csv(current_version(spark, f"{out}/top_products")).columns
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -45,6 +48,17 @@ def test_csv_round_trip_keeps_text(spark):
     assert back.dtypes == df.dtypes
 
 
+def test_a_later_export_is_what_readers_see(spark):
+    path = new_work_dir(spark, "export-twice")
+    first, second = spark.range(5), spark.range(3, 6)
+    assert rows_of(runs.result_csv_export(first, path)) == rows_of(first)
+    assert rows_of(runs.result_csv_export(second, path)) == rows_of(second)
+    broken = spark.range(2).select(F.raise_error(F.lit("made up to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up to fail"):
+        write_csv(broken, path)
+    assert rows_of(read_csv(spark, path, schema_like=second)) == rows_of(second)
+
+
 def test_result_csv_export_equals_by_region(spark, odd_dir):
     by_region = S.by_region(orders_enriched(order_feed(spark, odd_dir)))
     back = runs.result_csv_export(by_region, f"{new_work_dir(spark, 'csv-test')}/by_region")

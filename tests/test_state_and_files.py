@@ -13,8 +13,8 @@ from ordersight.operators.upsert import CURRENT_COLUMNS, order_upsert
 from ordersight.plans.resumable import compact, current_table, resumable_extract_load
 from ordersight.session import new_work_dir
 from ordersight.sources.csv_extracts import load_csv_extracts
-from ordersight.sources.csv_files import read_orders_csv
-from ordersight.sources.feed import ORDER_COLUMN_NAMES, feed_extracts, order_feed
+from ordersight.sources.csv_files import read_orders_csv, write_orders_csv
+from ordersight.sources.feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS, feed_extracts, order_feed
 from ordersight.sources.tables import read_csv, replace_table, write_csv
 from row_checks import rows_of
 
@@ -73,6 +73,19 @@ def test_files_with_different_column_orders_bind_by_name(spark):
     assert [(r.city, r.date, r.units) for r in got] == [("Pune", datetime.date(2024, 1, 2), 1)] * 2
 
 
+def test_order_files_keep_line_breaks_in_text(spark):
+    # made-up names, untidy on purpose
+    names = ['Lamp\nwith "shade", red', "a\r\nb", "plain", None, "", " edge "]
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "product_name string, units int")
+    orders = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in ORDER_COLUMNS])
+    alike, mixed = new_work_dir(spark, "csv-breaks"), new_work_dir(spark, "csv-breaks")
+    write_orders_csv(orders, f"{alike}/in")
+    write_orders_csv(orders.where("units < 3"), f"{mixed}/a")
+    write_orders_csv(orders.where("units >= 3").select(*reversed(ORDER_COLUMN_NAMES)), f"{mixed}/b")
+    assert rows_of(read_orders_csv(spark, f"{alike}/in")) == rows_of(orders)
+    assert rows_of(read_orders_csv(spark, f"{mixed}/*")) == rows_of(orders)
+
+
 def test_text_with_line_breaks_survives_an_export(spark):
     path = new_work_dir(spark, "csv-export")
     rows = spark.createDataFrame([("a\nb", 1), ('c "d", e', 2)], "name string, n long")
