@@ -13,12 +13,12 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import return_flag
 from ..session import new_work_dir
+from .positions import with_positions
 
 # Categorical columns encoded by their smoothed return rate in the training rows.
 # Customer ids are left out: their rates overfit (held-out AUC fell from 0.64 to
@@ -28,7 +28,6 @@ ENCODED_COLUMNS = ["product_id", "category", "sub_category", "customer_segment",
 NUMERIC_FEATURES = ["f_discount", "f_units", "f_price", "f_shipping", "f_month"]
 # Weight of the overall rate when smoothing a value's rate, in rows.
 SMOOTHING = 20.0
-DEFAULT_CUTOFF = datetime.datetime(2024, 7, 1)
 
 
 def _numeric_features(df: DataFrame) -> DataFrame:
@@ -55,30 +54,44 @@ def _encode(train: DataFrame, rows: DataFrame, prior: float) -> DataFrame:
     return out
 
 
-def return_risk_scores(current: DataFrame, cutoff: datetime.datetime = DEFAULT_CUTOFF,
+def first_later_extract(feed: DataFrame, extracts: DataFrame) -> tuple[datetime.datetime, int] | None:
+    """Where the last third of the feed's extracts begins: (exported_at, extract_id).
+
+    The third is rounded up. None if the feed holds no known extract.
+    """
+    present = extracts.select("exported_at", "extract_id").join(feed.select("extract_id").distinct(), "extract_id", "left_semi")
+    placed = with_positions(present, [F.col("exported_at"), F.col("extract_id")])
+    n = placed.count()
+    row = placed.where(F.col("position") == n - (n + 2) // 3 + 1).first()
+    return (row.exported_at, row.extract_id) if row else None
+
+
+def return_risk_scores(current: DataFrame, since: tuple[datetime.datetime, int],
                        reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Score current orders exported on or after `cutoff`, training on those exported before.
+    """Score current orders of the extract `since` (exported_at, extract_id) and later ones.
 
-    `current` holds one row per order with its winning extract's `exported_at`.
-    Returns (order_id, return_probability).
+    The model is trained on the orders of earlier extracts; without any, or with
+    only one kind of label there, nothing can be learnt and the result is empty.
+    `current` holds one row per order with its winning extract's id and
+    `exported_at`. Returns (order_id, return_probability).
     """
     labelled = current.withColumn("label", return_flag(F.col("returned")).cast("double"))
     # The prior, every encoding and the fit read these columns: store them once.
     spark, path = current.sparkSession, new_work_dir(current.sparkSession, "return_risk")
-    (_numeric_features(labelled).select("order_id", "exported_at", "label", *ENCODED_COLUMNS, *NUMERIC_FEATURES)
+    # a plain time, like the export times: the session's time zone plays no part
+    later = F.struct("exported_at", "extract_id") >= F.struct(
+        F.lit(since[0].isoformat(sep=" ")).cast("timestamp_ntz").alias("exported_at"), F.lit(since[1]).cast("long").alias("extract_id"))
+    (_numeric_features(labelled).select("order_id", later.alias("later"), "label", *ENCODED_COLUMNS, *NUMERIC_FEATURES)
      .write.parquet(path))
     labelled = spark.read.parquet(path)
-    # a plain time, like the export times: the session's time zone plays no part
-    since = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    train = labelled.where(F.col("exported_at") < since)
-    score = labelled.where(F.col("exported_at") >= since)
-    prior_row = train.agg(F.avg("label").alias("p")).first()
-    prior = float(prior_row.p) if prior_row and prior_row.p is not None else 0.0
+    train, score = labelled.where(~F.col("later")), labelled.where("later")
+    prior = train.agg(F.avg("label")).first()[0]
+    if prior is None or prior in (0.0, 1.0):
+        return spark.createDataFrame([], "order_id string, return_probability double")
     features = [f"te_{c}" for c in ENCODED_COLUMNS] + NUMERIC_FEATURES
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    train_x = assembler.transform(_encode(train, train, prior))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                               maxIter=max_iter).fit(train_x)
-    scored = model.transform(assembler.transform(_encode(train, score, prior)))
-    return scored.select("order_id",
-                         vector_to_array(F.col("probability"))[1].cast("double").alias("return_probability"))
+                               maxIter=max_iter).fit(assembler.transform(_encode(train, train, prior)))
+    # the fitted model as a column expression: scoring needs no function of the ML library
+    margin = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, features)), F.lit(float(model.intercept)))
+    return _encode(train, score, prior).select("order_id", (1 / (1 + F.exp(-margin))).alias("return_probability"))

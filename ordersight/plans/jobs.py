@@ -8,6 +8,8 @@ scheduler or notebook calls; the operators themselves take DataFrames.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx as A
@@ -18,7 +20,7 @@ from ..operators import report_tables as R
 from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
-from ..operators.return_risk import return_risk_scores
+from ..operators.return_risk import first_later_extract, return_risk_scores
 from ..sources.feed import ORDER_COLUMNS, conform, csv_lines, extract_manifests, feed_extracts, order_feed, read_table
 
 
@@ -220,10 +222,11 @@ def approx_monthly_customers_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on current orders won by extracts exported before mid-2024, score the later ones."""
+    """Train on current orders won by the earlier two thirds of the extracts, score those of the last third."""
     feed, extracts = order_feed(spark, tables_dir), feed_extracts(spark, tables_dir)
     current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True)
-    return return_risk_scores(current)
+    since = first_later_extract(feed, extracts)
+    return return_risk_scores(current, since or (datetime.datetime.max, 0))
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------------

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import datetime
+import math
 
 from pyspark.sql import functions as F
 
 from ordersight.functions.money import month_of
 from ordersight.operators import approx as A
 from ordersight.operators import quality as Q
-from ordersight.operators.return_risk import return_risk_scores
 from ordersight.operators.upsert import latest_versions, with_export_time
+from ordersight.plans.jobs import return_risk_scores_job
 from ordersight.sources.feed import feed_extracts, order_feed
 
 
@@ -48,23 +48,28 @@ def auc(pairs):
     return (sum(pos) - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_return_risk_on_held_out_orders(spark, small_dir):
-    # The small tables end in April 2024, so hold out the orders won after October 2023.
+def test_return_risk_scores_the_last_third_of_the_extracts(spark, small_dir):
     feed, extracts = order_feed(spark, small_dir), feed_extracts(spark, small_dir)
-    current = latest_versions(with_export_time(feed, extracts), keep_export_time=True)
-    cutoff = datetime.datetime(2023, 10, 1)
-    scores = return_risk_scores(current, cutoff=cutoff)
-    labels = current.where(F.col("exported_at") >= F.lit(cutoff)).select(
-        "order_id", (F.col("returned") == "Yes").cast("int").alias("y"))
-    joined = scores.join(labels, "order_id").collect()
-    assert len(joined) == labels.count() == scores.count() > 1000
-    probs = [r.return_probability for r in joined]
-    ys = [0 if r.y is None else r.y for r in joined]
-    assert all(0.0 <= p <= 1.0 for p in probs)
-    assert auc(list(zip(probs, ys))) >= 0.60
-    assert abs(sum(probs) / len(probs) - sum(ys) / len(ys)) <= 0.05
-    again = {r.order_id: r.return_probability for r in return_risk_scores(current, cutoff=cutoff).collect()}
-    assert again == {r.order_id: r.return_probability for r in joined}
+    present = (feed.select("extract_id").distinct().join(extracts, "extract_id")
+               .orderBy("exported_at", "extract_id").select("extract_id").collect())
+    later = [r.extract_id for r in present][-math.ceil(len(present) / 3):]
+    current = latest_versions(with_export_time(feed, extracts))
+    labels = {r.order_id: r.y for r in current.where(F.col("extract_id").isin(later))
+              .select("order_id", F.coalesce((F.col("returned") == "Yes").cast("int"), F.lit(0)).alias("y")).collect()}
+    scores = {r.order_id: r.return_probability for r in return_risk_scores_job(spark, small_dir).collect()}
+    assert scores.keys() == labels.keys() and len(scores) > 1000
+    assert all(0.0 <= p <= 1.0 for p in scores.values())
+    assert auc([(p, labels[k]) for k, p in scores.items()]) >= 0.60
+    assert abs(sum(scores.values()) - sum(labels.values())) <= 0.05 * len(labels)
+    assert scores == {r.order_id: r.return_probability for r in return_risk_scores_job(spark, small_dir).collect()}
+
+
+def test_one_extract_gives_no_scores(spark, tmp_path, small_dir):
+    extracts = feed_extracts(spark, small_dir)
+    feed = order_feed(spark, small_dir)
+    feed.where(F.col("extract_id") == feed.first().extract_id).write.parquet(f"{tmp_path}/order_feed.parquet")
+    extracts.write.parquet(f"{tmp_path}/feed_extracts.parquet")
+    assert return_risk_scores_job(spark, str(tmp_path)).collect() == []
 
 
 def test_extract_timeliness(spark, small_dir):
