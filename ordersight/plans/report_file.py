@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.csv_files import read_dropped_files
-from ..sources.tables import current_version, write_version
+from ..sources.tables import current_version, read_csv, write_csv, write_version
 from .runs import HOW_TO_LINES, write_datasets
 
 # The report's tables in order, with their titles.
@@ -74,9 +74,20 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         F.transform(F.slice("cells", 3, F.size("cells") - 2), _read).alias("cells"))
 
 
-def csv_report_run(spark: SparkSession, folder: str, out_dir: str, table: str = "orders") -> DataFrame:
-    """Load the CSV order files in `folder`, store them as the order table and write every
-    result, chart dataset and the report under `out_dir`; the report's data, read back."""
-    datasets, _ = write_datasets(read_dropped_files(spark, folder), out_dir, table=table)
+def full_run(orders: DataFrame, out_dir: str, *, charts: bool = True, table: str = "orders") -> DataFrame:
+    """Store the order table and write every result, the chart datasets if wanted, and the report file.
+
+    All of it goes under `out_dir`, in place of an earlier run's output. The run's
+    list of datasets, (name, n_rows), is written last and returned.
+    """
+    datasets, counts = write_datasets(orders, out_dir, charts=charts, table=table)
     write_report(datasets, f"{out_dir}/report_file")
+    listed = orders.sparkSession.createDataFrame(counts, "name string, n_rows bigint")
+    write_csv(listed, f"{out_dir}/datasets", single_file=True)
+    return read_csv(orders.sparkSession, f"{out_dir}/datasets", schema_like=listed)
+
+
+def csv_report_run(spark: SparkSession, folder: str, out_dir: str, table: str = "orders") -> DataFrame:
+    """A full run over the CSV order files in `folder`; the report's data, read back."""
+    full_run(read_dropped_files(spark, folder), out_dir, table=table)
     return read_report(spark, f"{out_dir}/report_file")

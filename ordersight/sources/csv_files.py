@@ -107,7 +107,7 @@ def _most_fields(spark: SparkSession, path: str, options: dict[str, str]) -> int
     return (raw.agg(F.max(F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))))).first()[0] or 0) + 1
 
 
-def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
+def read_dropped_files(spark: SparkSession, path: str, *, with_place: bool = False) -> DataFrame:
     """Order rows from CSV files that shops drop by hand, whatever their layout.
 
     Each file's fields bind by its own header, in any order and case; other
@@ -116,17 +116,19 @@ def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
     dd/mm/yyyy. A number or date that cannot be read is NULL. Quoted text may run
     over lines, so one task reads a file from start to end. Empty lines and
     repeated headers are no records; a file without a header is an error.
+    `with_place` adds `file`, the record's file, and `record_no`, which grows down the file.
     """
     options = _READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"}
     fields = [f"f{i}" for i in range(_most_fields(spark, path, options))]
     lines = (spark.read.options(**options)
              .schema(", ".join(f"{f} string" for f in fields)).csv(path)
-             .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+             .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file"),
+                     F.monotonically_increasing_id().alias("record_no")))
     names = F.transform("values", lambda v: F.lower(F.trim(F.replace(v, F.lit("\ufeff"), F.lit("")))))
     lines = lines.where(F.exists("values", lambda v: v.isNotNull())).withColumn("names", names)
     is_header = F.coalesce(F.array_contains("names", "order_id") & F.array_contains("names", "product_id"), F.lit(False))
     headers = lines.where(is_header).groupBy("file").agg(F.min("names").alias("header"))
-    rows = lines.where(~is_header).select("file", "values").join(headers, "file", "left")
+    rows = lines.where(~is_header).select("file", "record_no", "values").join(headers, "file", "left")
     header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header in "), F.col("file"))).cast("array<string>"))
 
     def typed(name: str, kind: str) -> Column:
@@ -138,7 +140,8 @@ def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
             value = F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), value)
         return F.trim(value).try_cast(kind).alias(name)
 
-    return rows.withColumn("header", header).select(*[typed(name, kind) for name, kind in ORDER_COLUMNS])
+    place = ["file", "record_no"] if with_place else []
+    return rows.withColumn("header", header).select(*[typed(name, kind) for name, kind in ORDER_COLUMNS], *place)
 
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
