@@ -21,6 +21,10 @@ from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
 from ..operators.return_risk import first_later_extract, return_risk_scores
+from ..operators.reorders import frequent_pairs
+from ..operators.stored_summaries import customer_overlap, monthly_customers, monthly_order_values, order_value_percentiles
+from ..operators.timelines import kpis_at_month_ends, price_changes, trailing_days
+from ..sources.tables import replace_table
 from ..sources.feed import ORDER_COLUMNS, conform, csv_lines, extract_manifests, feed_extracts, order_feed, read_table
 
 
@@ -229,6 +233,35 @@ def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_risk_scores(current, since or (datetime.datetime.max, 0))
 
 
+# -- figures along time, and stored summaries ------------------------------------------
+
+def price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_changes(current_orders(spark, tables_dir))
+
+
+def trailing_30_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trailing_days(enriched_feed(spark, tables_dir), 30)
+
+
+def kpis_at_month_ends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis_at_month_ends(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+
+
+def order_value_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each month's order values as a sketch, then answer months and years from the stored table."""
+    monthly = replace_table(monthly_order_values(enriched_feed(spark, tables_dir)), "monthly_order_values")
+    return order_value_percentiles(monthly)
+
+
+def customer_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each month's customers as a sketch, then answer all pairs of months from the stored table."""
+    return customer_overlap(replace_table(monthly_customers(order_feed(spark, tables_dir)), "monthly_customers"))
+
+
+def frequent_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequent_pairs(order_feed(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------------
 
 # The 15 typed order columns, then the feed's other columns.

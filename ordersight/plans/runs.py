@@ -10,7 +10,9 @@ lost mid-run only cost recomputing the summary being written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,10 @@ def short_layout(name: str, df: DataFrame) -> DataFrame:
     return out.withColumnsRenamed(rename) if rename else out
 
 
+# results written at the same time; each is small next to the scan that it comes from
+EXPORTS_AT_ONCE = 6
+
+
 def _export(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write one result folder; return it read back with its types, and its row count."""
     write_csv(df, path)
@@ -72,6 +78,15 @@ def _export(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return back, back.count()
 
 
+def _export_all(results: dict[str, DataFrame], paths: dict[str, str]) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
+    """Write the results side by side; return them read back, and their row counts."""
+    with ThreadPoolExecutor(EXPORTS_AT_ONCE) as pool:
+        # each thread carries the job settings of this one
+        started = {name: pool.submit(inheritable_thread_target(_export), df, paths[name]) for name, df in results.items()}
+        done = {name: future.result() for name, future in started.items()}
+    return {name: back for name, (back, _) in done.items()}, [(name, n) for name, (_, n) in done.items()]
+
+
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "name string, n_rows bigint")
 
@@ -79,14 +94,10 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 def export_summaries(enriched: DataFrame, out_dir: str, *, short: bool = False
                      ) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
     """Compute the seven summaries over one input and write each as a CSV folder."""
-    results, counts = {}, []
-    for name, build in SUMMARIES.items():
-        df = build(enriched)
-        written = short_layout(name, df) if short else df
-        back, n = _export(written, f"{out_dir}/{name}")
-        results[name] = back
-        counts.append((name, n))
-    return results, counts
+    results = {name: build(enriched) for name, build in SUMMARIES.items()}
+    if short:
+        results = {name: short_layout(name, df) for name, df in results.items()}
+    return _export_all(results, {name: f"{out_dir}/{name}" for name in results})
 
 
 def run_all_exports(orders: DataFrame, out_dir: str, *, short: bool = False) -> DataFrame:
@@ -117,12 +128,10 @@ def write_datasets(orders: DataFrame, out_dir: str, *, charts: bool = True, tabl
     summaries, counts = export_summaries(orders_enriched(stored), f"{out_dir}/results")
     derived = dict(CHARTS) if charts else {}
     derived.update(REPORT_DATA)
-    written = dict(summaries)
-    for name, (source, build) in derived.items():
-        folder = "charts" if name in CHARTS else "report"
-        written[name], n = _export(build(summaries[source]), f"{out_dir}/{folder}/{name}")
-        counts.append((name, n))
-    return written, counts
+    folders = {name: "charts" if name in CHARTS else "report" for name in derived}
+    written, more = _export_all({name: build(summaries[source]) for name, (source, build) in derived.items()},
+                                {name: f"{out_dir}/{folder}/{name}" for name, folder in folders.items()})
+    return summaries | written, counts + more
 
 
 def report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from row_checks import duck, rows_of, sql_rows
-from ordersight.operators import breakdowns, charts, history, quality, report_tables, summaries, upsert
+from ordersight.operators import breakdowns, charts, history, quality, reorders, report_tables, summaries, timelines, upsert
 from ordersight.plans import jobs, storage_jobs
 from ordersight.streaming.feeds import DAILY_REVENUE_SQL
 
@@ -55,6 +55,10 @@ CASES = {
     "customer_cohorts": (jobs.customer_cohorts_job, breakdowns.CUSTOMER_COHORTS_SQL),
     "transfer_reconciliation": (jobs.transfer_reconciliation_job, quality.TRANSFER_RECONCILIATION_SQL),
     "order_history": (storage_jobs.order_history_job, history.ORDER_HISTORY_SQL),
+    "price_changes": (jobs.price_changes_job, timelines.PRICE_CHANGES_SQL),
+    "trailing_30_days": (jobs.trailing_30_days_job, timelines.TRAILING_30_DAYS_SQL),
+    "kpis_at_month_ends": (jobs.kpis_at_month_ends_job, timelines.KPIS_AT_MONTH_ENDS_SQL),
+    "frequent_pairs": (jobs.frequent_pairs_job, reorders.FREQUENT_PAIRS_SQL),
     "drop_repeated_deliveries": (lambda s, d: quality.drop_repeated_deliveries(jobs.order_feed(s, d)),
                                  quality.DROP_REPEATED_DELIVERIES_SQL),
 }
