@@ -5,9 +5,10 @@ the wire format. From them come the normaliser, the metaspace marker, and the
 unigram scores or, for BPE models, the merges that the scores imply, with bytes
 as the fallback for unknown characters.
 
-No piece continues over a space, so a text is cut before each run of spaces and
-every different word of a batch is encoded once, in the library's threads. The
-original library encodes the same words, which verifies parity throughout.
+In most models no piece continues over a space. Texts are then cut before each run
+of spaces and every different word of a batch is encoded once, in the library's
+threads. Other models encode whole texts. The original library encodes the same
+words or texts, which verifies parity throughout.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from .common import documents, text_bytes
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 500_000
+# what each of the two halves of an encoder's memory may hold, counted as text and ids
+CACHED_BYTES = 4_000_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types
 UNIGRAM, BPE = 1, 2  # model types
 ENCODED = "ids array<int>, parity boolean, restored boolean"
@@ -88,6 +90,10 @@ class Model:
                 model.add_prefix, model.trim_spaces = bool(spec.get(3, 1)), bool(spec.get(4, 1))
         return model
 
+    def crosses_spaces(self) -> bool:
+        """Whether a piece goes on after a space, as in "of the"."""
+        return any(kind == NORMAL and MARK in text.lstrip(MARK) for text, _, kind in self.pieces)
+
     def merges(self) -> list[tuple[str, str]]:
         """Pairs of pieces that make a piece, the best-scored result first."""
         ids = {text: i for i, (text, _, kind) in enumerate(self.pieces) if kind == NORMAL}
@@ -132,41 +138,60 @@ def words(text: str) -> list[str]:
     return [w[1:] for w in _WORD.findall(f" {text}")]
 
 
+SAME, RESTORED = 1, 2  # flags before the ids of a word
+
+
 class Encoder:
-    """Encodes batches of texts word by word and keeps what it has seen."""
+    """Encodes batches of texts word by word and remembers frequent words.
+
+    Words live in two halves. When the newer one is full it becomes the older one,
+    whose words are forgotten next unless they occur again before that.
+    """
 
     def __init__(self, model: bytes) -> None:
-        self.fast = Model.parse(model).tokenizer()
+        parsed = Model.parse(model)
+        self.fast = parsed.tokenizer()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.known: dict[str, tuple[bytes, bool, bool]] = {}
+        self.cut = (lambda text: [text] if text else []) if parsed.crosses_spaces() else words
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
-    def learn(self, new: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+    def learn(self, new: list[str]) -> dict[str, bytes]:
+        """For each word its flags and ids."""
         encoded = [e.ids for e in self.fast.encode_batch_fast(new, add_special_tokens=False)]
         restored = self.fast.decode_batch(encoded, skip_special_tokens=False)
-        for word, ids, back, other in zip(new, encoded, restored, self.original.encode(new, num_threads=1)):
-            self.known[word] = (np.array(ids, "<i4").tobytes(), ids == other, back == word)
+        return {word: bytes([SAME * (ids == other) + RESTORED * (back == word)]) + np.array(ids, "<i4").tobytes()
+                for word, ids, back, other in zip(new, encoded, restored, self.original.encode(new, num_threads=1))}
+
+    def look_up(self, wanted: set[str]) -> dict[str, bytes]:
+        found = {w: self.newer[w] for w in wanted & self.newer.keys()}
+        again = {w: self.older[w] for w in (wanted - found.keys()) & self.older.keys()}
+        missing = wanted - found.keys() - again.keys()
+        if missing:
+            again |= self.learn(sorted(missing))
+        self.newer |= again
+        self.held += sum(map(len, again)) + sum(map(len, again.values()))
+        if self.held > CACHED_BYTES:
+            self.older, self.newer, self.held = self.newer, {}, 0
+        return found | again
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """(ids as bytes, same as the original library, decodes to the text) of each text."""
-        cut = [words(t) for t in texts]
-        missing = {w for parts in cut for w in parts} - self.known.keys()
-        if missing:
-            if len(self.known) > CACHED_WORDS:
-                missing = {w for parts in cut for w in parts}
-            self.learn(sorted(missing))
+        cut = [self.cut(t) for t in texts]
+        known = self.look_up({w for parts in cut for w in parts})
         rows = []
         for parts in cut:
-            found = [self.known[w] for w in parts]
-            rows.append((b"".join([f[0] for f in found]), all([f[1] for f in found]), all([f[2] for f in found])))
+            found = [known[w] for w in parts]
+            flags = {f[0] for f in found}
+            rows.append((b"".join([f[1:] for f in found]), all(f & SAME for f in flags), all(f & RESTORED for f in flags)))
         return rows
 
 
 _encoders: dict[int, Encoder] = {}
 
 
-def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once: int = 1000) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once: int = 500) -> DataFrame:
     """`docs` with the columns of ENCODED in place of the text.
 
     `ids` are the piece ids of the whole text, `parity` tells that the original
