@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .common import documents, per_text, text_bytes
 
@@ -37,6 +38,7 @@ COMMON = 16
 # weight of the share of toxic examples among all, against the neighbours' votes
 PRIOR_VOTES = 0.5
 CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 100
 
 _WORD = re.compile(r"\w+")
 
@@ -82,70 +84,96 @@ class Examples:
     idf: np.ndarray
     ids: np.ndarray  # document id of each example
     toxic: np.ndarray
+    texts: np.ndarray  # hash of each example's text
     starts: np.ndarray  # per piece: its first posting
     places: np.ndarray  # per posting: the example
     values: np.ndarray  # per posting: the weight
-    common: dict[int, np.ndarray]  # pieces of many examples: the weight in every example
+    row: np.ndarray  # per piece: its row in `common`, or -1
+    common: np.ndarray  # pieces of many examples: the weight in every example
     prior: float  # share of toxic examples
     silent: float  # the same among examples without any piece
 
     @classmethod
-    def build(cls, rows: list[tuple[int, int, list[int], list[int]]], n_pieces: int,
-              scale: np.ndarray | None = None) -> Examples:
-        """`rows`: (id, toxic, pieces, counts) of every example; `scale`: a factor for each piece's weight."""
+    def build(cls, rows: list[tuple], n_pieces: int, scale: np.ndarray | None = None) -> Examples:
+        """`rows`: (id, toxic, pieces, counts, hash of the text) of every example, the last
+        one optional; `scale`: a factor for each piece's weight."""
         df = np.zeros(n_pieces, dtype=np.int64)
         for r in rows:
             df[r[2]] += 1
         idf = np.append((np.log((1 + len(rows)) / (1 + df)) + 1) * (1 if scale is None else scale), TEXT_WEIGHT)
-        speaking = [r for r in rows if r[2]]
+        speaking = [r for r in rows if len(r[2])]
         vectors = [with_text_piece(r[2], r[3], n_pieces) for r in speaking]
-        pieces = np.array([p for v in vectors for p in v[0]], dtype=np.int32)
+        pieces = np.concatenate([np.empty(0, np.int32), *[v[0] for v in vectors]]).astype(np.int32)
         values = np.concatenate([np.empty(0), *[weights(*v, idf) for v in vectors]]).astype(np.float32)
-        places = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+        places = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
         order = np.argsort(pieces, kind="stable")
         pieces, places, values = pieces[order], places[order], values[order]
         starts = np.searchsorted(pieces, np.arange(n_pieces + 2))
-        common = {}
-        for piece in np.nonzero(np.diff(starts) * COMMON > len(speaking))[0].tolist():
+        frequent = np.nonzero(np.diff(starts) * COMMON > len(speaking))[0]
+        row = np.full(n_pieces + 1, -1)
+        row[frequent] = np.arange(len(frequent))
+        common = np.zeros((len(frequent), len(speaking)), dtype=np.float32)
+        for at, piece in enumerate(frequent.tolist()):
             inside = slice(starts[piece], starts[piece + 1])
-            common[piece] = np.zeros(len(speaking), dtype=np.float32)
-            common[piece][places[inside]] = values[inside]
+            common[at, places[inside]] = values[inside]
         prior = (sum(r[1] for r in rows) + 0.5) / (len(rows) + 10)
-        silent = [r[1] for r in rows if not r[2]]
-        return cls(idf, np.array([r[0] for r in speaking], dtype=np.int64),
-                   np.array([r[1] for r in speaking], dtype=np.int64),
-                   starts, places, values, common, prior, (sum(silent) + 10 * prior) / (len(silent) + 10))
-
-    def nearest(self, pieces: list[int], counts: list[int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the k nearest examples that share a piece, nearest first."""
-        pieces = np.asarray(pieces)
-        query = weights(pieces, counts, self.idf)
-        starts, ends = self.starts[pieces], self.starts[pieces + 1]
-        scores, added = np.zeros(len(self.ids), dtype=np.float32), np.empty(len(self.ids), dtype=np.float32)
+        silent = [r[1] for r in rows if not len(r[2])]
+        return cls(idf, np.array([r[0] for r in speaking], dtype=np.int64), np.array([r[1] for r in speaking], dtype=np.int64),
+                   np.array([r[4] if len(r) > 4 else 0 for r in speaking], dtype=np.int64),
+                   starts, places, values, row, common, prior, (sum(silent) + 10 * prior) / (len(silent) + 10))
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """[text, example] for texts given as (pieces, counts).
+
+        Frequent pieces go through one matrix product for all texts, rare ones
+        through their postings.
+        """
+        queries = np.zeros((len(vectors), len(self.common)), dtype=np.float32)
         rare = []
-        for at, piece in enumerate(pieces.tolist()):
-            if piece in self.common:
-                scores += np.multiply(self.common[piece], query[at], out=added, casting="same_kind")
-            else:
-                rare.append(at)
-        if rare:
-            parts = [slice(a, b) for a, b in zip(starts[rare].tolist(), ends[rare].tolist())]
-            values = np.concatenate([self.values[p] for p in parts]) * np.repeat(query[rare], (ends - starts)[rare])
-            scores += np.bincount(np.concatenate([self.places[p] for p in parts]), values, len(scores)).astype(np.float32)
+        for text, (pieces, counts) in enumerate(vectors):
+            query, row = weights(pieces, counts, self.idf), self.row[pieces]
+            queries[text, row[row >= 0]] = query[row >= 0]
+            rare.append((pieces[row < 0], query[row < 0]))
+        scores = queries @ self.common
+        for text, (pieces, query) in enumerate(rare):
+            sizes = self.starts[pieces + 1] - self.starts[pieces]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[pieces] - (np.cumsum(sizes) - sizes), sizes)
+            scores[text] += np.bincount(self.places[at], self.values[at] * np.repeat(query, sizes), len(self.ids)).astype(np.float32)
+        return scores
+
+    @staticmethod
+    def nearest(scores: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """(examples, cosines) of the k nearest examples that share a piece, nearest first."""
         least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         best = np.nonzero((scores >= least) & (scores > 0))[0]
         best = best[np.lexsort((best, -scores[best]))[:k]]
         return best, scores[best]
 
-    def score(self, found: Counter) -> tuple[float, list[int]]:
-        """The calibrated score, and the ids of the five nearest examples."""
-        if not found:
-            return self.silent, []
-        pieces = sorted(found)
-        best, cosines = self.nearest(*with_text_piece(pieces, [found[p] for p in pieces], len(self.idf) - 1))
-        votes = cosines ** 2
-        score = (votes @ self.toxic[best] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)
-        return float(score), self.ids[best[:5]].tolist()
+    def score(self, found: list[Counter], texts: list[int]) -> list[tuple[float, list[int]]]:
+        """For texts as piece counts and text hashes: the calibrated score, and the ids of the five nearest examples.
+
+        An example with the very text has no vote, so no score rests on a text's own label.
+        """
+        vectors = [with_text_piece(*counted(f), len(self.idf) - 1) for f in found if f]
+        scores = iter(self.cosines(vectors) if vectors else [])
+        out = []
+        for pieces, text in zip(found, texts):
+            if not pieces:
+                out.append((self.silent, []))
+                continue
+            own = next(scores)
+            own[self.texts == text] = 0
+            best, cosines = self.nearest(own)
+            votes = cosines.astype(np.float64) ** 2
+            score = (votes @ self.toxic[best] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)
+            out.append((float(score), self.ids[best[:5]].tolist()))
+        return out
+
+
+def counted(found: Counter) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces in ascending order, and their counts."""
+    pieces = np.array(sorted(found), dtype=np.int64)
+    return pieces, np.array([found[p] for p in pieces.tolist()], dtype=np.int64)
 
 
 def weights(pieces: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
@@ -154,10 +182,10 @@ def weights(pieces: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray
     return raw / np.linalg.norm(raw)
 
 
-def with_text_piece(pieces: list[int], counts: list[int], n_pieces: int) -> tuple[list[int], list[int]]:
+def with_text_piece(pieces: np.ndarray, counts: np.ndarray, n_pieces: int) -> tuple[np.ndarray, np.ndarray]:
     """Every text holds one piece in common, so that a text with one telling word
     is nearer to others with one than to those with many."""
-    return [*pieces, n_pieces], [*counts, 1]
+    return np.append(pieces, n_pieces), np.append(counts, 1)
 
 
 def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +234,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
         found = count(text)
         return sorted(found), [found[p] for p in sorted(found)]
 
-    rows = per_text(examples, "text_", "pieces array<int>, counts array<int>", vector).distinct().collect()
-    return vocabulary, Examples.build(sorted(map(tuple, rows)), len(vocabulary), top["scale"].to_numpy())
+    table = (per_text(examples.withColumn("hash", F.xxhash64("text_")), "text_", "pieces array<int>, counts array<int>", vector)
+             .distinct().orderBy("doc_id", "toxic", "hash").toArrow())
+    columns = [table[c].combine_chunks() for c in ("pieces", "counts")]
+    ends = np.cumsum(np.asarray(columns[0].value_lengths()))
+    parts = [np.split(c.flatten().to_numpy(), ends[:-1]) if len(ends) else [] for c in columns]
+    rows = list(zip(table["doc_id"].to_pylist(), table["toxic"].to_pylist(), *parts, table["hash"].to_pylist()))
+    return vocabulary, Examples.build(rows, len(vocabulary), top["scale"].to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
@@ -220,17 +253,24 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, keep_text: bool = True)
     """
     vocabulary, examples = fit(docs, labels)
     model = docs.sparkSession.sparkContext.broadcast((vocabulary, examples))
-    counters: dict[int, Callable] = {}
+    dropped = {"score", "nearest"} | (set() if keep_text else {"text"})
+    rows = docs.select(*[f"`{c}`" for c in docs.columns if c not in dropped],
+                       text_bytes("text").alias("scored text"), F.xxhash64(text_bytes("text")).alias("hash of the text"))
+    out = StructType(rows.schema.fields[:-2] + StructType.fromDDL("score double, nearest array<long>").fields)
 
-    def score(text: bytes) -> tuple:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, examples = model.value
-        count = counters.get(0) or counters.setdefault(0, piece_counter(vocabulary))
-        return examples.score(count(text))
-
-    dropped = {"score", "nearest"} | (set() if keep_text else {"text"})
-    kept = [c for c in docs.columns if c not in dropped]
-    return per_text(docs.select(*kept, text_bytes("text").alias("text_")), "text_",
-                    "score double, nearest array<long>", score)
+        count = piece_counter(vocabulary)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                found = [count(text.as_buffer().to_pybytes()) for text in batch.columns[-2]]
+                scored = examples.score(found, batch.columns[-1].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-2], pa.array([s for s, _ in scored], "float64"),
+                     pa.array([n for _, n in scored], pa.list_(pa.int64()))], names=out.names)
+
+    return rows.mapInArrow(run, out)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -88,13 +88,22 @@ def test_nearest_examples_are_exact():
         found = sorted(rng.sample(range(20), rng.randrange(5)))
         rows.append((i, rng.randrange(2), found, [rng.randrange(1, 4) for _ in found]))
     index = toxicity.Examples.build(rows, 20)
-    for _, _, found, counts in rows[:60]:
+    cosines_of = index.cosines([toxicity.with_text_piece(np.array(r[2]), np.array(r[3]), 20) for r in rows[:60] if r[2]])
+    for own, (_, _, found, counts) in zip(cosines_of, [r for r in rows[:60] if r[2]]):
         if found:
             vector = lambda r: dict(zip([*r[2], 20], toxicity.weights([*r[2], 20], [*r[3], 1], index.idf)))
             query = vector((0, 0, found, counts))
             cosines = sorted((sum(query.get(p, 0) * w for p, w in vector(r).items()) for r in rows if r[2]),
                              reverse=True)[:toxicity.NEIGHBOURS]
-            assert np.allclose(index.nearest([*found, 20], [*counts, 1])[1], cosines)
+            assert np.allclose(index.nearest(own)[1], cosines, atol=1e-5)
+
+
+def test_a_text_does_not_vote_for_itself(spark):
+    # made up: one text alone is labelled toxic, though nothing in it is
+    rows = [(i, f"you are a reader of page {i}", int(i == 7)) for i in range(40)]
+    labels = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(labels.drop("toxic"), labels).collect()}
+    assert 7 not in got[7].nearest and got[7].score < 0.1
 
 
 def test_patterns_match_plain_expressions():
