@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.positions import with_positions
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
-from ..session import checkpoint_root
+from ..session import checkpoint_root, new_work_dir
 from ..sources.feed import FEED_COLUMN_NAMES, feed_extracts, order_feed
 from ..sources.tables import read_if_written
 
@@ -76,7 +76,10 @@ def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str,
     ("log") each commit's delta is written; raising from it interrupts the load.
     """
     spark = feed.sparkSession
-    sizes = feed.groupBy("extract_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # counted once, however many commits follow
+    counted = new_work_dir(spark, "extract_sizes")
+    feed.groupBy("extract_id").agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(counted)
+    sizes = spark.read.parquet(counted)
     rows = feed.select(*FEED_COLUMN_NAMES)
     commit_no, parts = _parts(spark, state_dir)
     while True:
@@ -91,7 +94,9 @@ def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str,
         if stop_hook:
             stop_hook(commit_no, "table")
         delta = f"{state_dir}/deltas/{commit_no}-{uuid.uuid4().hex}"
-        latest_versions(with_export_time(rows, batch), keep_export_time=True).write.parquet(delta)
+        # the ids reach the scan, which then reads only these extracts
+        own = rows.where(F.col("extract_id").isin([r.extract_id for r in pending]))
+        latest_versions(with_export_time(own, batch), keep_export_time=True).write.parquet(delta)
         if stop_hook:
             stop_hook(commit_no, "log")
         (batch.select("*", F.lit(commit_no).cast("long").alias("commit_no"), F.lit(delta).alias("delta"))
