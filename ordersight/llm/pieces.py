@@ -32,7 +32,7 @@ from .common import documents, text_bytes
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # what each of the two halves of an encoder's memory may hold, counted as text and ids
-CACHED_BYTES = 4_000_000
+CACHED_BYTES = 12_000_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types
 UNIGRAM, BPE = 1, 2  # model types
 ENCODED = "ids array<int>, parity boolean, restored boolean"
