@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from .common import documents, text_bytes
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # what each of the two halves of an encoder's memory may hold, counted as text and ids
-CACHED_BYTES = 12_000_000
+CACHED_BYTES = 8_000_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types
 UNIGRAM, BPE = 1, 2  # model types
 ENCODED = "ids array<int>, parity boolean, restored boolean"
@@ -138,7 +139,7 @@ def words(text: str) -> list[str]:
     return [w[1:] for w in _WORD.findall(f" {text}")]
 
 
-SAME, RESTORED = 1, 2  # flags before the ids of a word
+SAME, RESTORED = 1, 2  # flags
 
 
 class Encoder:
@@ -158,11 +159,13 @@ class Encoder:
         self.held = 0
 
     def learn(self, new: list[str]) -> dict[str, bytes]:
-        """For each word its flags and ids."""
+        """For each word its ids; a word that fails a check has its flags behind them, in one more byte."""
         encoded = [e.ids for e in self.fast.encode_batch_fast(new, add_special_tokens=False)]
         restored = self.fast.decode_batch(encoded, skip_special_tokens=False)
-        return {word: bytes([SAME * (ids == other) + RESTORED * (back == word)]) + np.array(ids, "<i4").tobytes()
-                for word, ids, back, other in zip(new, encoded, restored, self.original.encode(new, num_threads=1))}
+        rows = zip(new, encoded, restored, self.original.encode(new, num_threads=1))
+        return {word: np.array(ids, "<i4").tobytes()
+                + (b"" if ids == other and back == word else bytes([SAME * (ids == other) + RESTORED * (back == word)]))
+                for word, ids, back, other in rows}
 
     def look_up(self, wanted: set[str]) -> dict[str, bytes]:
         found = {w: self.newer[w] for w in wanted & self.newer.keys()}
@@ -179,12 +182,16 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """(ids as bytes, same as the original library, decodes to the text) of each text."""
         cut = [self.cut(t) for t in texts]
-        known = self.look_up({w for parts in cut for w in parts})
+        known = self.look_up(set(chain.from_iterable(cut)))
+        flawed = {w: ids[-1] for w, ids in known.items() if len(ids) % 4}
+        known |= {w: known[w][:-1] for w in flawed}
         rows = []
         for parts in cut:
-            found = [known[w] for w in parts]
-            flags = {f[0] for f in found}
-            rows.append((b"".join([f[1:] for f in found]), all(f & SAME for f in flags), all(f & RESTORED for f in flags)))
+            flags = SAME | RESTORED
+            if not flawed.keys().isdisjoint(parts):
+                for word in flawed.keys() & set(parts):
+                    flags &= flawed[word]
+            rows.append((b"".join(map(known.__getitem__, parts)), bool(flags & SAME), bool(flags & RESTORED)))
         return rows
 
 
