@@ -59,6 +59,11 @@ def extract_reconciliation(feed: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
+def is_csv_record() -> Column:
+    """Whether a CSV line is a record: not a header, and more than commas and spaces."""
+    return (F.col("line_no") > 1) & ~F.col("line").rlike(r"\A[, ]*\z")
+
+
 def transfer_reconciliation(manifests: DataFrame, extracts: DataFrame, feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Per extract found anywhere: records sent, received and lost, and what that means.
 
@@ -67,9 +72,8 @@ def transfer_reconciliation(manifests: DataFrame, extracts: DataFrame, feed: Dat
     `no_manifest`, `not_received` (the extract was never registered), `short`,
     `surplus` or `complete`.
     """
-    is_record = (F.col("line_no") > 1) & ~F.col("line").rlike(r"\A[, ]*\z")
     delivered = feed.select("extract_id", "line_no", F.lit("parquet").alias("format")).unionByName(
-        lines.select("extract_id", F.when(is_record, F.col("line_no")).alias("line_no"), F.lit("csv").alias("format")))
+        lines.select("extract_id", F.when(is_csv_record(), F.col("line_no")).alias("line_no"), F.lit("csv").alias("format")))
     received = delivered.distinct().groupBy("extract_id").agg(F.count("line_no").alias("n_received"))
     joined = (manifests.select("extract_id", "rows_sent").join(received, "extract_id", "full")
               .join(extracts.select("extract_id", F.lit(True).alias("registered")), "extract_id", "full"))

@@ -101,6 +101,12 @@ def _start(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
+def start_stream(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                 available_now: bool, wait: bool) -> StreamingQuery:
+    """Start a stream into `sink` and, if asked, wait until it ends."""
+    return _run(_start(df, mode, sink, checkpoint, available_now), wait)
+
+
 # -- current orders ------------------------------------------------------------------
 
 # micro-batches whose lines may pile up before they are merged into the stored table
@@ -134,7 +140,7 @@ def order_upsert_stream(rows: DataFrame, extracts: Callable[[], DataFrame], out:
     return query
 
 
-def _last_batch(spark: SparkSession, path: str) -> int:
+def last_batch(spark: SparkSession, path: str) -> int:
     """The last committed micro-batch at `path`, -1 before the first."""
     last = read_if_written(spark, f"{path}/_commits", COMMITS).agg(F.max("batch_id")).first()[0]
     return -1 if last is None else last
@@ -142,7 +148,7 @@ def _last_batch(spark: SparkSession, path: str) -> int:
 
 def _order_lines(spark: SparkSession, out: str) -> tuple[int, int, DataFrame]:
     """The last merged and the last stored batch, and all lines that may still win an order."""
-    merged, last = _last_batch(spark, f"{out}/orders"), _last_batch(spark, f"{out}/lines")
+    merged, last = last_batch(spark, f"{out}/orders"), last_batch(spark, f"{out}/lines")
     parts = [read_batches(spark, f"{out}/orders").where(F.col("batch_id") == merged)] if merged >= 0 else []
     if last > merged:
         parts.append(read_batches(spark, f"{out}/lines").where(F.col("batch_id") > merged))
@@ -243,7 +249,7 @@ def _store_kpis(spark: SparkSession, out: str) -> None:
 
     The query that ends last sees all batches, so its row has the highest number.
     """
-    done = [_last_batch(spark, f"{out}/{part}") for part in ("ids", "sums")]
+    done = [last_batch(spark, f"{out}/{part}") for part in ("ids", "sums")]
     if min(done) >= 0:
         write_batch(_kpi_row(spark, out), f"{out}/kpis", sum(done))
 
