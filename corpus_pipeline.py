@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm.common import documents, stored
+from ordersight.llm.common import documents, quoted, stored
 from ordersight.llm.packing import packed_documents
 from ordersight.llm.personal_data import personal_data
 from ordersight.llm.repeats import without_repeats
@@ -23,7 +23,8 @@ TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a toxicity score below 0.3."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return toxicity_scores(docs, labels).where(F.col("score") < TOXIC).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return toxicity_scores(rows, labels, keep_text=False).where(F.col("score") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,22 +34,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     rows one stays; different texts under one id are different documents.
     """
     made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("key_", F.coalesce(F.col("doc_id").cast("long"), made))
-    groups = near_duplicates(keyed, "key_")
-    kept = groups.where(F.col("key_") == F.col("component_id")).select("key_").distinct()
-    return (keyed.join(kept, "key_", "left_semi").withColumn("text_key_", F.md5(F.coalesce("text", F.lit(""))))
-            .dropDuplicates(["key_", "text_key_"]).select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), made).alias("key"), "text")
+    groups = near_duplicates(keyed, "key")
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return (keyed.join(kept, "key", "left_semi").withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
+            .dropDuplicates(["key", "text_key"]).select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without passages that an earlier one holds."""
-    rows = without_repeats(docs, whole_characters=True)
+    rows = without_repeats(beside_text(docs), whole_characters=True)
     return with_text(rows, F.col("kept").cast("string"), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with placeholders for personal data."""
-    return with_text(personal_data(docs), F.col("masked"), docs.columns)
+    return with_text(personal_data(beside_text(docs)), F.col("masked"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -56,12 +57,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return packed_documents(docs)
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text): the other columns in one, where no result can take their place."""
+    others = [F.col(quoted(c)) for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*others).alias("row"), "doc_id", "text")
+
+
 def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """`rows` with a new text and its length, in the order of `columns`."""
-    rows = rows.withColumn("text", text)
+    """The rows that `beside_text` put aside with a new text and its length, in the order of `columns`."""
+    rows = rows.select("row.*", text.alias("text"))
     if "n_chars" in columns:
         rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.select(*columns)
+    return rows.select(*[quoted(c) for c in columns])
 
 
 STAGES = [

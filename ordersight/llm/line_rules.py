@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, per_text, text_bytes
+from .common import documents, per_text
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -30,6 +30,8 @@ CLOSING = tuple(".!?:;,…\"')”»。！？")
 BOILERPLATE = re.compile(
     r"licensed under|public license|all rights reserved|copyright \(c\)|© ?\d{4}|terms of (?:use|service)"
     r"|privacy policy|use of cookies|uses cookies|accept cookies|subscribe to our|sign up for our|enable javascript")
+# from so many characters of three bytes on, a line is in a script without spaces, and no fragment
+UNSPACED_CHARS = 16
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PCT = 30
@@ -72,7 +74,8 @@ def line_fault(line: str, n_words: int) -> str | None:
         return "navigation"
     if marks * 4 >= n_words and marks > 1:
         return "punctuation"
-    if n_words <= 3 and not line.rstrip().endswith(CLOSING):
+    unspaced = len(line.encode()) - len(line) >= 2 * UNSPACED_CHARS
+    if n_words <= 3 and not unspaced and not line.rstrip().endswith(CLOSING):
         return "punctuation"
     if n_words <= 60 and BOILERPLATE.search(line.lower()):
         return "boilerplate"
@@ -112,9 +115,7 @@ def clean_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     stays. Null, empty and blank texts have no words and fail. Columns of
     `docs` named like a measure are replaced. One pass, no shuffle.
     """
-    new = {c.split()[0] for c in COLUMNS.split(", ")}
-    others = [c for c in docs.columns if c != text_col and c not in new]
-    return per_text(docs.select(*others, text_bytes(text_col).alias("text_")), "text_", COLUMNS, clean)
+    return per_text(docs, text_col, COLUMNS, clean)
 
 
 def line_rules_job(spark: SparkSession, tables: str) -> DataFrame:

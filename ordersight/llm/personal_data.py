@@ -332,7 +332,8 @@ def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Counts and `base_spans` are of the patterns, `spans` of all mentions, as
     kind:start:end in code points. `masked` is the text with mentions replaced.
-    Null texts are empty; texts without mentions have zeros and empty strings.
+    Null texts are empty; texts without mentions have zeros and empty strings. Columns
+    named like the results are replaced.
     """
     field = docs.sparkSession.sparkContext.broadcast(fit(docs, text_col))
 
@@ -342,9 +343,7 @@ def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         counts = Counter(k for _, _, k in base)
         return (*[counts[k] for k in range(len(KINDS))], joined(base), joined(spans), mask(text, spans))
 
-    new = {c.split()[0] for c in FOUND.split(", ")}
-    others = [c for c in docs.columns if c != text_col and c not in new]
-    return per_text(docs.select(*others, text_bytes(text_col).alias("text_")), "text_", FOUND, row)
+    return per_text(docs, text_col, FOUND, row)
 
 
 def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:

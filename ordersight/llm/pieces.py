@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from .common import documents, text_bytes
+from .common import documents, set_aside, text_bytes
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -205,9 +205,9 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once
     library gives the same, `restored` that decoding returns the text. Null
     and empty texts have no ids. Columns named like the results are replaced.
     """
-    new = {c.split()[0] for c in ENCODED.split(", ")}
-    kept = [c for c in docs.columns if c != text_col and c not in new]
-    out = StructType([docs.schema[c] for c in kept] + StructType.fromDDL(ENCODED).fields)
+    new = StructType.fromDDL(ENCODED)
+    kept, fields = set_aside(docs, text_col, *new.names)
+    out = StructType(fields + new.fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +217,15 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once
             for at in range(0, whole.num_rows, texts_at_once):
                 batch = whole.slice(at, texts_at_once)
                 rows = encoder.encode([t.as_buffer().to_pybytes().decode("utf-8", "replace")
-                                       for t in batch.column(len(kept))])
+                                       for t in batch.columns[-1]])
                 ends = np.cumsum([0, *[len(r[0]) // 4 for r in rows]])
                 ids = pa.ListArray.from_arrays(pa.array(ends, "int32"),
                                                pa.array(np.frombuffer(b"".join([r[0] for r in rows]), "<i4")))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(kept)], ids, pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows])],
+                    [*batch.columns[:-1], ids, pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows])],
                     names=out.names)
 
-    return docs.select(*kept, text_bytes(text_col).alias("text_")).mapInArrow(run, out)
+    return docs.select(*kept, text_bytes(text_col).alias("text")).mapInArrow(run, out)
 
 
 def model_file(path: str | None = None) -> bytes:

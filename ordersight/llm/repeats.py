@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .common import buckets, documents, text_bytes
+from .common import buckets, documents, set_aside, text_bytes
 
 LENGTH = 50
 GRAM = 20
@@ -374,14 +374,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stretches = texts.join(known, "key").mapInArrow(_stretches(n), _STRETCHES)
     spans = (stretches.groupBy("bucket").applyInArrow(_compare, "key binary, spans binary")
              .groupBy("key").agg(F.collect_list("spans").alias("spans")))
-    others = [c for c in docs.columns if c not in (text_col, "kept", "n_bytes", "n_removed", "n_spans")]
+    results = StructType.fromDDL(_KEPT)
+    others, fields = set_aside(docs, text_col, *results.names)
+    names = [f"c{i}" for i in range(len(others))]
     size = F.octet_length("body").cast("long")
     # a later whole copy goes entirely: its text need not be looked at
     later = (F.col("id_") > F.col("first")) & (size >= LENGTH)
     rows = (texts.join(spans, "key", "left").join(docs.select(*others, key.alias("key"), id_.alias("id_")), "key")
-            .select(*others, size.alias("size_"), F.when(~later, F.col("spans")).alias("spans_"),
+            .select(*names, size.alias("size_"), F.when(~later, F.col("spans")).alias("spans_"),
                     F.when(~later, F.col("body")).alias("body_")))
-    out = StructType([*[docs.schema[c] for c in others], *StructType.fromDDL(_KEPT).fields])
+    out = StructType(fields + results.fields)
     return rows.mapInArrow(_cut(whole_characters, out), out)
 
 

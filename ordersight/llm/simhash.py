@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from . import golay
-from .common import documents, per_text, stored, text_bytes
+from .common import documents, per_text, stored
 from .components import components
 
 SEED = 42
@@ -58,8 +58,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 3) -> DataFrame:
     """(id, fp): the fingerprint of every document's whole text."""
-    return per_text(docs.select(F.col(id_col), text_bytes(text_col).alias("text_")), "text_",
-                    "fp long", lambda text: (simhash(text, shingle_words),))
+    return per_text(docs.select(id_col, text_col), text_col, "fp long", lambda text: (simhash(text, shingle_words),))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,9 +34,10 @@ def tokens(text: Column) -> Column:
 
 def gram_hashes(text: Column) -> Column:
     """The hash of every run of GRAM tokens; one hash of all tokens if they are
-    fewer, none if there are none."""
+    fewer, or of the text if it has none. Null, empty and blank texts have no hash."""
+    blank = F.coalesce(F.trim(text) == "", F.lit(True))
     return bound(tokens(text), lambda t: (
-        F.when(F.size(t) == 0, F.array().cast("array<int>"))
+        F.when(blank, F.array().cast("array<int>")).when(F.size(t) == 0, F.array(F.hash(text)))
         .when(F.size(t) <= GRAM, F.array(F.hash(F.array_join(t, " "))))
         .otherwise(F.transform(F.sequence(F.lit(0), F.size(t) - GRAM),
                                lambda i: F.hash(*[F.get(t, i + j) for j in range(GRAM)])))))
@@ -67,7 +68,7 @@ def positions_of(fingerprint_: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Shared hashes of two fingerprints as a share of all their hashes, 0 to 1.
 
-    Two texts without tokens are alike; such a text and any other are not.
+    Two blank texts are alike; such a text and any other are not.
     """
     return bound(F.struct(hashes_of(a).alias("a"), hashes_of(b).alias("b")), lambda s: bound(
         F.size(F.array_intersect(s["a"], s["b"])), lambda shared: F.when(
