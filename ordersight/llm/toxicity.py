@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ def word_pieces(word: str) -> set[str]:
     return {marked[:PIECE - 1], *[marked[i:i + PIECE] for i in range(max(1, len(marked) - PIECE + 1))]}
 
 
+@lru_cache(maxsize=CACHED_WORDS)
 def features(word: str) -> set[str]:
     """The pieces of a word, and the word itself behind an equals sign."""
     return {f"={word}", *word_pieces(word)}
@@ -58,21 +60,43 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode("utf-8", "replace").lower())
 
 
-def piece_counter(vocabulary: dict[str, int]) -> Callable[[bytes], Counter]:
-    """A function that counts the vocabulary's words and pieces in a text."""
-    known: dict[str, tuple[int, ...]] = {}
+Counted = tuple[np.ndarray, np.ndarray]  # pieces in ascending order, and their counts
+
 
-    def count(text: bytes) -> Counter:
+def piece_counter(vocabulary: dict[str, int]) -> Callable[[bytes], Counted]:
+    """A function that counts the vocabulary's words and pieces in a text."""
+    telling = {piece: i for piece, i in vocabulary.items() if piece[0] != "="}
+    # per word: its number in the vocabulary, or -1 without one; below that, its place in `several`
+    known: dict[str, int] = {}
+    several: list[list[int]] = []
+
+    def learn(word: str) -> int:
+        own = vocabulary.get(f"={word}", -1)
+        pieces = [telling[p] for p in word_pieces(word) if p in telling]
+        if not pieces:
+            return own
+        several.append(pieces if own < 0 else [*pieces, own])
+        return -1 - len(several)
+
+    def count(text: bytes) -> Counted:
+        words = Counter(_words(text))
+        new = [word for word in words if word not in known]
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            several.clear()
+            new = list(words)
+        for word in new:
+            known[word] = learn(word)
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        times = np.fromiter(words.values(), np.int64, len(words))
         found: Counter = Counter()
-        for word, times in Counter(_words(text)).items():
-            pieces = known.get(word)
-            if pieces is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                pieces = known[word] = tuple(sorted(vocabulary[p] for p in features(word) if p in vocabulary))
-            for piece in pieces:
-                found[piece] += times
-        return found
+        for at in np.nonzero(numbers < -1)[0].tolist():
+            for piece in several[-2 - int(numbers[at])]:
+                found[piece] += int(times[at])
+        single = numbers >= 0
+        pieces = np.concatenate([numbers[single], np.fromiter(found, np.int64, len(found))])
+        order = np.argsort(pieces)
+        return pieces[order], np.concatenate([times[single], np.fromiter(found.values(), np.int64, len(found))])[order]
 
     return count
 
@@ -149,16 +173,16 @@ class Examples:
         best = best[np.lexsort((best, -scores[best]))[:k]]
         return best, scores[best]
 
-    def score(self, found: list[Counter], texts: list[int]) -> list[tuple[float, list[int]]]:
-        """For texts as piece counts and text hashes: the calibrated score, and the ids of the five nearest examples.
+    def score(self, found: list[Counted], texts: list[int]) -> list[tuple[float, list[int]]]:
+        """For texts as counted pieces and text hashes: the calibrated score, and the ids of the five nearest examples.
 
         An example with the very text has no vote, so no score rests on a text's own label.
         """
-        vectors = [with_text_piece(*counted(f), len(self.idf) - 1) for f in found if f]
+        vectors = [with_text_piece(*f, len(self.idf) - 1) for f in found if len(f[0])]
         scores = iter(self.cosines(vectors) if vectors else [])
         out = []
-        for pieces, text in zip(found, texts):
-            if not pieces:
+        for (pieces, _), text in zip(found, texts):
+            if not len(pieces):
                 out.append((self.silent, []))
                 continue
             own = next(scores)
@@ -170,12 +194,6 @@ class Examples:
         return out
 
 
-def counted(found: Counter) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces in ascending order, and their counts."""
-    pieces = np.array(sorted(found), dtype=np.int64)
-    return pieces, np.array([found[p] for p in pieces.tolist()], dtype=np.int64)
-
-
 def weights(pieces: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
     """TF-IDF weights with length one. The last piece stands for the text itself."""
     raw = (1 + np.log(np.asarray(counts, dtype=float))) * idf[pieces]
@@ -231,8 +249,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], Examples]:
 
     def vector(text: bytes) -> tuple:
         count = counters.get(0) or counters.setdefault(0, piece_counter(model.value))
-        found = count(text)
-        return sorted(found), [found[p] for p in sorted(found)]
+        return count(text)
 
     table = (per_text(examples.withColumn("hash", F.xxhash64("text_")), "text_", "pieces array<int>, counts array<int>", vector)
              .distinct().orderBy("doc_id", "toxic", "hash").toArrow())
