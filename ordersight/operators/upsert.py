@@ -2,10 +2,11 @@
 
 The winner of an order is the row with the greatest
 (exported_at, extract_id, line_no). That is an ordinary aggregate, `max` of a
-struct led by those three fields, so Spark reduces every order map-side
-before the shuffle: an order restated in many extracts costs one row per map
-partition, never a whole group in one task. Since the winner is a maximum,
-the result does not depend on the order in which extracts arrive or are merged.
+struct led by those three fields. Most orders have one row, so reducing them
+before the shuffle would sort (and spill) nearly all rows for nothing: rows are
+dealt by order id first, and each task reduces its orders one row at a time.
+Since the winner is a maximum, the result does not depend on the order in which
+extracts arrive or are merged.
 """
 
 from __future__ import annotations
@@ -34,11 +35,16 @@ def with_export_time(rows: DataFrame, extracts: DataFrame) -> DataFrame:
     return rows.join(extracts.select("extract_id", "exported_at"), "extract_id")
 
 
-def latest_versions(candidates: DataFrame, keep_export_time: bool = False) -> DataFrame:
-    """Reduce rows carrying `exported_at` to the winning row per non-null order id."""
-    payload = [c for c in ORDER_COLUMN_NAMES if c != "order_id"]
+def latest_versions(candidates: DataFrame, keep_export_time: bool = False,
+                    columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
+    """Reduce rows carrying `exported_at` to the winning row per non-null order id.
+
+    Name the order `columns` that are needed, and only these are shuffled.
+    """
+    payload = [c for c in columns if c != "order_id"]
     best = (candidates.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
+            .select("order_id", *VERSION_ORDER, *payload)
+            .repartition("order_id").groupBy("order_id")
             .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("_w")))
     cols = [F.col("order_id")] + [F.col(f"_w.{c}").alias(c) for c in payload + LINE_KEY]
     if keep_export_time:
@@ -46,9 +52,9 @@ def latest_versions(candidates: DataFrame, keep_export_time: bool = False) -> Da
     return best.select(*cols)
 
 
-def order_upsert(feed: DataFrame, extracts: DataFrame) -> DataFrame:
-    """One current row per order id over all Parquet extracts."""
-    return latest_versions(with_export_time(feed, extracts))
+def order_upsert(feed: DataFrame, extracts: DataFrame, columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
+    """One current row per order id over all Parquet extracts, with the order `columns` named."""
+    return latest_versions(with_export_time(feed, extracts), columns=columns)
 
 
 def combined_order_upsert(feed: DataFrame, csv_rows: DataFrame, extracts: DataFrame) -> DataFrame:
