@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordersight.operators.upsert import order_upsert
+from ordersight.operators.upsert import combined_order_upsert, order_upsert
 from ordersight.sources.feed import feed_extracts, order_feed
 
 
@@ -20,3 +20,8 @@ def reduces_after_shuffle(df, capsys) -> bool:
 
 def test_orders_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
     assert reduces_after_shuffle(order_upsert(order_feed(spark, odd_dir), feed_extracts(spark, odd_dir)), capsys)
+
+
+def test_orders_of_both_formats_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
+    feed = order_feed(spark, odd_dir)
+    assert reduces_after_shuffle(combined_order_upsert(feed, feed, feed_extracts(spark, odd_dir)), capsys)
