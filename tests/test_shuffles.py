@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
+from ordersight.plans.resumable import current_table, resumable_extract_load
+from ordersight.session import new_work_dir
 from ordersight.sources.feed import feed_extracts, order_feed
 
 
@@ -25,3 +27,9 @@ def test_orders_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
 def test_orders_of_both_formats_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
     feed = order_feed(spark, odd_dir)
     assert reduces_after_shuffle(combined_order_upsert(feed, feed, feed_extracts(spark, odd_dir)), capsys)
+
+
+def test_applied_extracts_are_reduced_after_the_shuffle(spark, tiny_dir, capsys):
+    state = new_work_dir(spark, "applied-test")
+    resumable_extract_load(order_feed(spark, tiny_dir), feed_extracts(spark, tiny_dir), state)
+    assert reduces_after_shuffle(current_table(spark, state), capsys)
