@@ -24,11 +24,11 @@ def order_history(feed: DataFrame, extracts: DataFrame) -> DataFrame:
     counts. A row that repeats the version before it starts no new one. The
     last version has no valid_to. Rows without an order id are left out.
 
-    Rows are first reduced to one per order and export time, map-side, so the
-    window over an order never holds more rows than there were exports.
+    Rows are dealt by order id once and then reduced to one per order and export
+    time, so the window over an order never holds more rows than there were exports.
     """
     stated = (with_export_time(feed, extracts).where(F.col("order_id").isNotNull())
-              .groupBy("order_id", "exported_at")
+              .repartition("order_id").groupBy("order_id", "exported_at")
               .agg(F.max(F.struct("extract_id", "line_no", *DETAILS)).alias("now_")))
     by_time = Window.partitionBy("order_id").orderBy("exported_at")
     same = reduce(lambda a, b: a & b, [F.col(f"now_.{c}").eqNullSafe(F.col(f"before_.{c}")) for c in DETAILS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
 from ordersight.plans.resumable import current_table, resumable_extract_load
 from ordersight.session import new_work_dir
@@ -33,3 +34,9 @@ def test_applied_extracts_are_reduced_after_the_shuffle(spark, tiny_dir, capsys)
     state = new_work_dir(spark, "applied-test")
     resumable_extract_load(order_feed(spark, tiny_dir), feed_extracts(spark, tiny_dir), state)
     assert reduces_after_shuffle(current_table(spark, state), capsys)
+
+
+def test_history_is_reduced_after_one_shuffle(spark, odd_dir, capsys):
+    history = order_history(order_feed(spark, odd_dir), feed_extracts(spark, odd_dir))
+    assert reduces_after_shuffle(history, capsys)
+    assert plan_of(history, capsys).count("Exchange hashpartitioning(") == 1
