@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..functions.exact import percent_of
 from ..functions.money import TOTAL_TYPE
 from ..functions.sqltext import enriched_select
-from ..sources.feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS
+from ..sources.feed import LINE_KEY, ORDER_COLUMN_NAMES, ORDER_COLUMNS
 from .enrich import orders_enriched
 
 
@@ -28,9 +28,10 @@ def drop_repeated_deliveries(feed: DataFrame) -> DataFrame:
     """One row per extract line.
 
     A line delivered twice is identical in every column, so a plain `distinct`
-    keeps one copy; it is a hash aggregate that drops copies map-side.
+    keeps one copy. Few lines are, so rows are dealt by their key before they are
+    compared: comparing them in each file first would spill nearly all of them.
     """
-    return feed.distinct()
+    return feed.repartition(*LINE_KEY).distinct()
 
 
 def extract_reconciliation(feed: DataFrame, extracts: DataFrame) -> DataFrame:

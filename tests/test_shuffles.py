@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ordersight.operators import quality as Q
 from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
 from ordersight.plans.resumable import current_table, resumable_extract_load
@@ -40,3 +41,7 @@ def test_history_is_reduced_after_one_shuffle(spark, odd_dir, capsys):
     history = order_history(order_feed(spark, odd_dir), feed_extracts(spark, odd_dir))
     assert reduces_after_shuffle(history, capsys)
     assert plan_of(history, capsys).count("Exchange hashpartitioning(") == 1
+
+
+def test_repeated_lines_are_dropped_after_the_shuffle(spark, odd_dir, capsys):
+    assert reduces_after_shuffle(Q.drop_repeated_deliveries(order_feed(spark, odd_dir)), capsys)
