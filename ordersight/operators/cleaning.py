@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.feed import FEED_COLUMN_NAMES, ORDER_COLUMN_NAMES, TEXT_COLUMNS
+from .quality import drop_repeated_deliveries
 
 SEGMENTS = ["Consumer", "Corporate", "Small Business", "Public Sector"]
 RETURNED = {"yes": "Yes", "y": "Yes", "no": "No", "n": "No"}
@@ -43,13 +44,17 @@ def spelled(text: Column, spellings: dict[str, str]) -> Column:
 
 
 def standardised_orders(feed: DataFrame) -> DataFrame:
-    """One row per extract line with cleaned values, and `changed`: the columns that differ.
+    """One row per extract line with cleaned values, and `changed`: the columns that differ."""
+    return standardised_rows(drop_repeated_deliveries(feed.select(*FEED_COLUMN_NAMES)))
+
+
+def standardised_rows(lines: DataFrame) -> DataFrame:
+    """Each row with cleaned values, repeats included, and `changed`: the columns that differ.
 
     Text is trimmed and composed, segments and return flags take their standard
     spelling, a discount above 1 and up to 100 is read as a percentage, and the
     placeholder date becomes NULL. Cleaning twice changes nothing more.
     """
-    lines = feed.select(*FEED_COLUMN_NAMES).distinct()
     cleaned = lines.select("*", *[clean_text(F.col(c)).alias(f"{c}_") for c in TEXT_COLUMNS])
     discount, date = F.col("discount"), F.col("date")
     new = {c: F.col(f"{c}_") for c in TEXT_COLUMNS} | {

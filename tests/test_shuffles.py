@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ordersight.operators import quality as Q
+from ordersight.operators.cleaning import standardised_orders
 from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
 from ordersight.plans.resumable import current_table, resumable_extract_load
@@ -45,3 +46,7 @@ def test_history_is_reduced_after_one_shuffle(spark, odd_dir, capsys):
 
 def test_repeated_lines_are_dropped_after_the_shuffle(spark, odd_dir, capsys):
     assert reduces_after_shuffle(Q.drop_repeated_deliveries(order_feed(spark, odd_dir)), capsys)
+
+
+def test_lines_are_cleaned_after_one_shuffle(spark, odd_dir, capsys):
+    assert reduces_after_shuffle(standardised_orders(order_feed(spark, odd_dir)), capsys)
