@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,15 @@ from .enrich import orders_enriched
 
 
 def key_violations(feed: DataFrame) -> DataFrame:
-    """Order ids held by more than one row, with their row and extract counts."""
+    """Order ids held by more than one row, with their row and extract counts.
+
+    Nearly every id is held once. Sorting sets the ids with several rows apart, so
+    that only these are counted in memory.
+    """
+    by_extract = Window.partitionBy("order_id").orderBy("extract_id")
+    repeated = F.coalesce(F.lag(F.lit(True)).over(by_extract), F.lead(F.lit(True)).over(by_extract))
     return (feed.where(F.col("order_id").isNotNull())
+            .select("order_id", "extract_id", repeated.alias("_repeated")).where("_repeated")
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("extract_id").alias("n_extracts"))
             .where(F.col("n_rows") > 1))

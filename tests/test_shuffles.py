@@ -50,3 +50,7 @@ def test_repeated_lines_are_dropped_after_the_shuffle(spark, odd_dir, capsys):
 
 def test_lines_are_cleaned_after_one_shuffle(spark, odd_dir, capsys):
     assert reduces_after_shuffle(standardised_orders(order_feed(spark, odd_dir)), capsys)
+
+
+def test_only_repeated_ids_are_counted_in_memory(spark, odd_dir, capsys):
+    assert reduces_after_shuffle(Q.key_violations(order_feed(spark, odd_dir)), capsys)
