@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import standardised_orders
+from ..operators.cleaning import standardised_rows
 from ..operators.upsert import latest_versions, with_export_time
 from ..sources import csv_extracts
 from ..sources.feed import FEED_COLUMN_NAMES, ORDER_COLUMN_NAMES
@@ -25,12 +25,12 @@ def clean_current_orders(extracted: DataFrame, dropped: DataFrame, extracts: Dat
 
     `extracted` holds the rows of both kinds of extract; of these the latest exported
     version wins. `dropped` holds rows of CSV files with `file_no` and `record_no`;
-    of these the one with the highest wins.
+    of these the one with the highest wins. Repeated deliveries fall away with the older versions.
     """
-    exported = with_export_time(standardised_orders(extracted), extracts)
+    exported = with_export_time(standardised_rows(extracted), extracts)
     placed = dropped.select(F.col("file_no").alias("extract_id"), F.col("record_no").alias("line_no"), *ORDER_COLUMN_NAMES)
     # before any export, so every extract wins over a dropped file
-    unexported = standardised_orders(placed).withColumn("exported_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+    unexported = standardised_rows(placed).withColumn("exported_at", F.lit("0001-01-01").cast("timestamp_ntz"))
     columns = [*FEED_COLUMN_NAMES, "exported_at"]
     both = exported.withColumn("line_no", F.col("line_no").cast("long")).select(*columns).unionByName(unexported.select(*columns))
     return latest_versions(both)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ordersight.operators import quality as Q
 from ordersight.operators.cleaning import standardised_orders
 from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
+from ordersight.plans.all_sources import clean_current_orders
 from ordersight.plans.resumable import current_table, resumable_extract_load
 from ordersight.session import new_work_dir
 from ordersight.sources.feed import feed_extracts, order_feed
@@ -54,3 +57,9 @@ def test_lines_are_cleaned_after_one_shuffle(spark, odd_dir, capsys):
 
 def test_only_repeated_ids_are_counted_in_memory(spark, odd_dir, capsys):
     assert reduces_after_shuffle(Q.key_violations(order_feed(spark, odd_dir)), capsys)
+
+
+def test_all_deliveries_are_shuffled_by_order_only(spark, odd_dir, capsys):
+    feed, extracts = order_feed(spark, odd_dir), feed_extracts(spark, odd_dir)
+    dropped = feed.withColumns({"file_no": F.col("extract_id"), "record_no": F.col("line_no").cast("long")})
+    assert "hashpartitioning(extract_id" not in plan_of(clean_current_orders(feed, dropped, extracts), capsys)
