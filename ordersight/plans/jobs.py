@@ -20,7 +20,7 @@ from ..operators import report_tables as R
 from ..operators import summaries as S
 from ..operators import upsert as U
 from ..operators.enrich import orders_enriched
-from ..operators.return_risk import first_later_extract, return_risk_scores
+from ..operators.return_risk import ENCODED_COLUMNS, first_later_extract, return_risk_scores
 from ..operators.reorders import frequent_pairs
 from ..operators.stored_summaries import customer_overlap, monthly_customers, monthly_order_values, order_value_percentiles
 from ..operators.timelines import kpis_at_month_ends, price_changes, trailing_days
@@ -194,17 +194,21 @@ def transfer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -- current orders ----------------------------------------------------------------
 
-def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest exported version of every order (computed, not stored)."""
-    return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir))
+# what revenue, return flags and months are computed from
+AMOUNT_COLUMNS = ["date", "units", "unit_price", "discount", "shipping_cost", "returned"]
+
+
+def current_orders(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The latest exported version of every order (computed, not stored), with the order `columns` named."""
+    return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), columns)
 
 
 def current_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.kpis(orders_enriched(current_orders(spark, tables_dir)), unique_orders=True)
+    return S.kpis(orders_enriched(current_orders(spark, tables_dir, ["customer_id", *AMOUNT_COLUMNS])), unique_orders=True)
 
 
 def current_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.monthly_trend(orders_enriched(current_orders(spark, tables_dir)))
+    return S.monthly_trend(orders_enriched(current_orders(spark, tables_dir, AMOUNT_COLUMNS)))
 
 
 def monthly_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +232,8 @@ def approx_monthly_customers_job(spark: SparkSession, tables_dir: str) -> DataFr
 def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on current orders won by the earlier two thirds of the extracts, score those of the last third."""
     feed, extracts = order_feed(spark, tables_dir), feed_extracts(spark, tables_dir)
-    current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True)
+    current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True,
+                                columns=[*ENCODED_COLUMNS, *AMOUNT_COLUMNS])
     since = first_later_extract(feed, extracts)
     return return_risk_scores(current, since or (datetime.datetime.max, 0))
 
@@ -236,7 +241,7 @@ def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- figures along time, and stored summaries ------------------------------------------
 
 def price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_changes(current_orders(spark, tables_dir))
+    return price_changes(current_orders(spark, tables_dir, ["product_id", "date", "unit_price"]))
 
 
 def trailing_30_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:

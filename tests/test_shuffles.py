@@ -8,6 +8,7 @@ from ordersight.operators import quality as Q
 from ordersight.operators.cleaning import standardised_orders
 from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
+from ordersight.plans import jobs
 from ordersight.plans.all_sources import clean_current_orders
 from ordersight.plans.resumable import current_table, resumable_extract_load
 from ordersight.session import new_work_dir
@@ -63,3 +64,7 @@ def test_all_deliveries_are_shuffled_by_order_only(spark, odd_dir, capsys):
     feed, extracts = order_feed(spark, odd_dir), feed_extracts(spark, odd_dir)
     dropped = feed.withColumns({"file_no": F.col("extract_id"), "record_no": F.col("line_no").cast("long")})
     assert "hashpartitioning(extract_id" not in plan_of(clean_current_orders(feed, dropped, extracts), capsys)
+
+
+def test_current_kpis_shuffle_only_what_they_read(spark, odd_dir, capsys):
+    assert "product_name" not in plan_of(jobs.current_kpis_job(spark, odd_dir), capsys)
