@@ -68,3 +68,7 @@ def test_all_deliveries_are_shuffled_by_order_only(spark, odd_dir, capsys):
 
 def test_current_kpis_shuffle_only_what_they_read(spark, odd_dir, capsys):
     assert "product_name" not in plan_of(jobs.current_kpis_job(spark, odd_dir), capsys)
+
+
+def test_current_trend_shuffles_only_what_it_reads(spark, odd_dir, capsys):
+    assert "customer_id" not in plan_of(jobs.current_monthly_trend_job(spark, odd_dir), capsys)
