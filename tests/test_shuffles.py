@@ -72,3 +72,10 @@ def test_current_kpis_shuffle_only_what_they_read(spark, odd_dir, capsys):
 
 def test_current_trend_shuffles_only_what_it_reads(spark, odd_dir, capsys):
     assert "customer_id" not in plan_of(jobs.current_monthly_trend_job(spark, odd_dir), capsys)
+
+
+def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, capsys):
+    columns = ["product_id", "date", "unit_price"]
+    current = jobs.current_orders(spark, odd_dir, columns)
+    assert current.columns == ["order_id", *columns, "extract_id", "line_no"]
+    assert "product_name" not in plan_of(current, capsys)
