@@ -43,14 +43,26 @@ def _numeric_features(df: DataFrame) -> DataFrame:
     })
 
 
-def _encode(train: DataFrame, rows: DataFrame, prior: float) -> DataFrame:
-    """Attach each categorical column's smoothed training return rate (prior when unseen or NULL)."""
-    out = rows
+def _return_rates(train: DataFrame, prior: float, path: str) -> dict[str, DataFrame]:
+    """Each categorical column's smoothed training return rate per value.
+
+    They are stored, so that Spark knows their size: it broadcasts small ones
+    instead of shuffling all orders once for every column.
+    """
+    rates = {}
     for c in ENCODED_COLUMNS:
-        rates = (train.where(F.col(c).isNotNull()).groupBy(c)
-                 .agg(((F.sum("label") + F.lit(SMOOTHING * prior)) / (F.count(F.lit(1)) + F.lit(SMOOTHING)))
-                      .alias(f"te_{c}")))
-        out = out.join(rates, c, "left").withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(prior)))
+        (train.where(F.col(c).isNotNull()).groupBy(c)
+         .agg(((F.sum("label") + F.lit(SMOOTHING * prior)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias(f"te_{c}"))
+         .write.parquet(f"{path}/{c}"))
+        rates[c] = train.sparkSession.read.parquet(f"{path}/{c}")
+    return rates
+
+
+def _encode(rates: dict[str, DataFrame], rows: DataFrame, prior: float) -> DataFrame:
+    """Attach the return rate of each categorical column's value (prior when unseen or NULL)."""
+    out = rows
+    for c, known in rates.items():
+        out = out.join(known, c, "left").withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(prior)))
     return out
 
 
@@ -88,10 +100,11 @@ def return_risk_scores(current: DataFrame, since: tuple[datetime.datetime, int],
     prior = train.agg(F.avg("label")).first()[0]
     if prior is None or prior in (0.0, 1.0):
         return spark.createDataFrame([], "order_id string, return_probability double")
+    rates = _return_rates(train, prior, new_work_dir(spark, "return_rates"))
     features = [f"te_{c}" for c in ENCODED_COLUMNS] + NUMERIC_FEATURES
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                               maxIter=max_iter).fit(assembler.transform(_encode(train, train, prior)))
+                               maxIter=max_iter).fit(assembler.transform(_encode(rates, train, prior)))
     # the fitted model as a column expression: scoring needs no function of the ML library
     margin = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, features)), F.lit(float(model.intercept)))
-    return _encode(train, score, prior).select("order_id", (1 / (1 + F.exp(-margin))).alias("return_probability"))
+    return _encode(rates, score, prior).select("order_id", (1 / (1 + F.exp(-margin))).alias("return_probability"))

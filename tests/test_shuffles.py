@@ -79,3 +79,7 @@ def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, ca
     current = jobs.current_orders(spark, odd_dir, columns)
     assert current.columns == ["order_id", *columns, "extract_id", "line_no"]
     assert "product_name" not in plan_of(current, capsys)
+
+
+def test_scoring_shuffles_no_orders(spark, tiny_dir, capsys):
+    assert "hashpartitioning(" not in plan_of(jobs.return_risk_scores_job(spark, tiny_dir), capsys)
