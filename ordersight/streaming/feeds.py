@@ -35,7 +35,7 @@ from ..functions.money import TOTAL_TYPE
 from ..operators.enrich import orders_enriched
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
 from ..sources import csv_extracts
-from ..sources.feed import FEED_COLUMNS, ORDER_COLUMN_NAMES
+from ..sources.feed import FEED_COLUMNS
 from ..sources.tables import read_if_written
 
 FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEED_COLUMNS)
@@ -118,20 +118,18 @@ def order_upsert_stream(rows: DataFrame, extracts: Callable[[], DataFrame], out:
                         wait: bool = True) -> StreamingQuery:
     """Keep the current version of every order as extract rows stream in.
 
-    Each micro-batch stores its newest line per order and extract. Every
-    `merge_every` batches, and at the end of a run that is waited for, these
-    lines are merged into the stored current orders. `extracts` is called at
-    each merge for the extracts registered by then. Lines of an extract that is
-    not registered yet wait in the stored table until it is.
+    Each micro-batch stores its lines as they are. Every `merge_every` batches they
+    are merged into the stored current orders, which rewrites these; a run that is
+    waited for and takes only what is there now merges once, at its end. `extracts`
+    is called at each merge for the extracts registered by then. Lines of an extract
+    that is not registered yet wait beside the stored orders until it is.
     """
     spark = rows.sparkSession
-    details = [c for c in ORDER_COLUMN_NAMES if c != "order_id"]
+    merge_at_end = available_now and wait
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        newest = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id", "extract_id")
-                  .agg(F.max(F.struct("line_no", *details)).alias("line_")))
-        write_batch(newest.select("order_id", "extract_id", "line_.*").select(*CURRENT_COLUMNS), f"{out}/lines", batch_id)
-        if (batch_id + 1) % merge_every == 0:
+        write_batch(batch.where(F.col("order_id").isNotNull()).select(*CURRENT_COLUMNS), f"{out}/lines", batch_id)
+        if not merge_at_end and (batch_id + 1) % merge_every == 0:
             merge_orders(spark, out, extracts())
 
     query = _run(_start(rows, "append", sink, checkpoint, available_now), wait)
@@ -150,6 +148,8 @@ def _order_lines(spark: SparkSession, out: str) -> tuple[int, int, DataFrame]:
     """The last merged and the last stored batch, and all lines that may still win an order."""
     merged, last = last_batch(spark, f"{out}/orders"), last_batch(spark, f"{out}/lines")
     parts = [read_batches(spark, f"{out}/orders").where(F.col("batch_id") == merged)] if merged >= 0 else []
+    if merged >= 0 and last_batch(spark, f"{out}/waiting") >= merged:
+        parts.append(read_batches(spark, f"{out}/waiting").where(F.col("batch_id") == merged))
     if last > merged:
         parts.append(read_batches(spark, f"{out}/lines").where(F.col("batch_id") > merged))
     lines = [p.select(*CURRENT_COLUMNS) for p in parts] or [spark.createDataFrame([], FEED_SCHEMA).select(*CURRENT_COLUMNS)]
@@ -160,14 +160,20 @@ def merge_orders(spark: SparkSession, out: str, extracts: DataFrame) -> None:
     """Merge the lines stored since the last merge into the stored current orders."""
     merged, last, lines = _order_lines(spark, out)
     if last > merged:
-        current = latest_versions(with_export_time(lines, extracts)).select(*CURRENT_COLUMNS)
-        waiting = lines.join(extracts, "extract_id", "left_anti").select(*CURRENT_COLUMNS)
-        write_batch(current.unionByName(waiting), f"{out}/orders", last)
+        # first the waiting lines: the stored orders name the merge that counts
+        write_batch(lines.join(extracts, "extract_id", "left_anti").select(*CURRENT_COLUMNS), f"{out}/waiting", last)
+        write_batch(latest_versions(with_export_time(lines, extracts)).select(*CURRENT_COLUMNS), f"{out}/orders", last)
 
 
 def current_orders(spark: SparkSession, out: str, extracts: DataFrame) -> DataFrame:
-    """The current orders of an upsert stream, given the extracts registered by now."""
-    _, _, lines = _order_lines(spark, out)
+    """The current orders of an upsert stream, given the extracts registered by now.
+
+    These are the stored orders, unless lines came after the last merge or waited then.
+    """
+    merged, last, lines = _order_lines(spark, out)
+    if 0 <= merged == last == last_batch(spark, f"{out}/waiting"):
+        if read_batches(spark, f"{out}/waiting").where(F.col("batch_id") == merged).isEmpty():
+            return read_batches(spark, f"{out}/orders").where(F.col("batch_id") == merged).select(*CURRENT_COLUMNS)
     return latest_versions(with_export_time(lines, extracts)).select(*CURRENT_COLUMNS)
 
 

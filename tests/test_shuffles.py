@@ -13,6 +13,7 @@ from ordersight.plans.all_sources import clean_current_orders
 from ordersight.plans.resumable import current_table, resumable_extract_load
 from ordersight.session import new_work_dir
 from ordersight.sources.feed import feed_extracts, order_feed
+from ordersight.streaming import feeds
 
 
 def plan_of(df, capsys) -> str:
@@ -83,3 +84,10 @@ def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, ca
 
 def test_scoring_shuffles_no_orders(spark, tiny_dir, capsys):
     assert "hashpartitioning(" not in plan_of(jobs.return_risk_scores_job(spark, tiny_dir), capsys)
+
+
+def test_streamed_orders_are_read_as_merged(spark, odd_dir, capsys):
+    work, extracts = new_work_dir(spark, "merged-test"), feed_extracts(spark, odd_dir)
+    order_feed(spark, odd_dir).write.parquet(f"{work}/in")
+    feeds.order_upsert_stream(feeds.read_stream(spark, f"{work}/in"), lambda: extracts, f"{work}/out", f"{work}/ck")
+    assert "hashpartitioning(order_id" not in plan_of(feeds.current_orders(spark, f"{work}/out", extracts), capsys)
