@@ -144,9 +144,16 @@ def read_dropped_files(spark: SparkSession, path: str, *, with_place: bool = Fal
     return rows.withColumn("header", header).select(*[typed(name, kind) for name, kind in ORDER_COLUMNS], *place)
 
 
-def write_orders_csv(orders: DataFrame, path: str) -> None:
-    """Write order rows as headed CSV files into a new folder, quoting text that needs it."""
-    (orders.write.mode("errorifexists").option("header", "true").option("quote", '"').option("escape", '"')
+# Text may hold line breaks, so one task reads a file from start to end: about 70 MB of orders.
+ROWS_PER_FILE = 500_000
+
+
+def write_orders_csv(orders: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write order rows as headed CSV files into a new folder, quoting text that needs it.
+
+    No file holds more than `rows_per_file` rows, however many a task writes.
+    """
+    (orders.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 

@@ -102,3 +102,11 @@ def test_delays_do_not_depend_on_the_session_time_zone(spark):
         assert extract_timeliness(extracts).first().max_delay_minutes == 120.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_written_files_are_bounded(spark, odd_dir):
+    orders = order_feed(spark, odd_dir).select(*ORDER_COLUMN_NAMES).limit(10).coalesce(1)
+    folder = f"{new_work_dir(spark, 'bounded-csv-test')}/in"
+    write_orders_csv(orders, folder, rows_per_file=4)
+    assert spark.read.text(folder).select("_metadata.file_path").distinct().count() == 3
+    assert read_orders_csv(spark, folder).count() == 10
