@@ -2,8 +2,8 @@
 
 The winner of an order is the row with the greatest
 (exported_at, extract_id, line_no). That is an ordinary aggregate, `max` of a
-struct led by those three fields. Most orders have one row, so reducing them
-before the shuffle would sort (and spill) nearly all rows for nothing: rows are
+struct led by those three fields. Most orders have one row, so reducing whole
+rows before the shuffle would sort (and spill) nearly all for nothing: they are
 dealt by order id first, and each task reduces its orders one row at a time.
 Since the winner is a maximum, the result does not depend on the order in which
 extracts arrive or are merged.
@@ -39,12 +39,13 @@ def latest_versions(candidates: DataFrame, keep_export_time: bool = False,
                     columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
     """Reduce rows carrying `exported_at` to the winning row per non-null order id.
 
-    Name the order `columns` that are needed, and only these are shuffled.
+    Name the order `columns` that are needed, and only these are shuffled. Such
+    narrow rows are also reduced before the shuffle, which spares a hot order id.
     """
     payload = [c for c in columns if c != "order_id"]
-    best = (candidates.where(F.col("order_id").isNotNull())
-            .select("order_id", *VERSION_ORDER, *payload)
-            .repartition("order_id").groupBy("order_id")
+    rows = candidates.where(F.col("order_id").isNotNull()).select("order_id", *VERSION_ORDER, *payload)
+    whole = set(columns) >= set(ORDER_COLUMN_NAMES)
+    best = ((rows.repartition("order_id") if whole else rows).groupBy("order_id")
             .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("_w")))
     cols = [F.col("order_id")] + [F.col(f"_w.{c}").alias(c) for c in payload + LINE_KEY]
     if keep_export_time:

@@ -25,7 +25,7 @@ from ..operators.reorders import frequent_pairs
 from ..operators.stored_summaries import customer_overlap, monthly_customers, monthly_order_values, order_value_percentiles
 from ..operators.timelines import kpis_at_month_ends, price_changes, trailing_days
 from ..sources.tables import replace_table
-from ..sources.feed import ORDER_COLUMNS, conform, csv_lines, extract_manifests, feed_extracts, order_feed, read_table
+from ..sources.feed import ORDER_COLUMN_NAMES, ORDER_COLUMNS, conform, csv_lines, extract_manifests, feed_extracts, order_feed, read_table
 
 
 def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def transfer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFra
 AMOUNT_COLUMNS = ["date", "units", "unit_price", "discount", "shipping_cost", "returned"]
 
 
-def current_orders(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def current_orders(spark: SparkSession, tables_dir: str, columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
     """The latest exported version of every order (computed, not stored), with the order `columns` named."""
     return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), columns)
 
