@@ -68,6 +68,15 @@ def compact(spark: SparkSession, state_dir: str) -> None:
         spark.createDataFrame([(commit_no, path)], BASES).coalesce(1).write.mode("append").parquet(f"{state_dir}/bases")
 
 
+def extract_winners(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The latest version of each order among the rows of the extracts in `batch`.
+
+    `batch` has one row per extract of a commit, so each task gets all of it and
+    the orders are shuffled once, by their id.
+    """
+    return latest_versions(with_export_time(rows, F.broadcast(batch)), keep_export_time=True)
+
+
 def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str, *,
                            extracts_per_commit: int = 256, stop_hook=None) -> DataFrame:
     """Apply every extract that the log does not name, in export order; return the log.
@@ -96,7 +105,7 @@ def resumable_extract_load(feed: DataFrame, extracts: DataFrame, state_dir: str,
         delta = f"{state_dir}/deltas/{commit_no}-{uuid.uuid4().hex}"
         # the ids reach the scan, which then reads only these extracts
         own = rows.where(F.col("extract_id").isin([r.extract_id for r in pending]))
-        latest_versions(with_export_time(own, batch), keep_export_time=True).write.parquet(delta)
+        extract_winners(own, batch).write.parquet(delta)
         if stop_hook:
             stop_hook(commit_no, "log")
         (batch.select("*", F.lit(commit_no).cast("long").alias("commit_no"), F.lit(delta).alias("delta"))

@@ -10,7 +10,7 @@ from ordersight.operators.history import order_history
 from ordersight.operators.upsert import combined_order_upsert, order_upsert
 from ordersight.plans import jobs
 from ordersight.plans.all_sources import clean_current_orders
-from ordersight.plans.resumable import current_table, resumable_extract_load
+from ordersight.plans.resumable import current_table, extract_winners, resumable_extract_load
 from ordersight.session import new_work_dir
 from ordersight.sources.feed import feed_extracts, order_feed
 from ordersight.streaming import feeds
@@ -43,6 +43,13 @@ def test_applied_extracts_are_reduced_after_the_shuffle(spark, tiny_dir, capsys)
     assert reduces_after_shuffle(current_table(spark, state), capsys)
 
 
+def test_orders_of_a_commit_are_shuffled_once(spark, odd_dir, capsys):
+    extracts = feed_extracts(spark, odd_dir).select("extract_id", "exported_at")
+    batch = spark.createDataFrame(extracts.collect(), extracts.schema)
+    winners = extract_winners(order_feed(spark, odd_dir), batch)
+    assert plan_of(winners, capsys).count("Exchange hashpartitioning(") == 1
+
+
 def test_history_is_reduced_after_one_shuffle(spark, odd_dir, capsys):
     history = order_history(order_feed(spark, odd_dir), feed_extracts(spark, odd_dir))
     assert reduces_after_shuffle(history, capsys)
