@@ -2,7 +2,7 @@
 
 The winner of an order is the row with the greatest
 (exported_at, extract_id, line_no). That is an ordinary aggregate, `max` of a
-struct led by those three fields. Most orders have one row, so reducing whole
+struct led by those three fields. Most orders have one row, so reducing
 rows before the shuffle would sort (and spill) nearly all for nothing: they are
 dealt by order id first, and each task reduces its orders one row at a time.
 Since the winner is a maximum, the result does not depend on the order in which
@@ -36,16 +36,16 @@ def with_export_time(rows: DataFrame, extracts: DataFrame) -> DataFrame:
 
 
 def latest_versions(candidates: DataFrame, keep_export_time: bool = False,
-                    columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
+                    columns: list[str] = ORDER_COLUMN_NAMES, combine_first: bool = False) -> DataFrame:
     """Reduce rows carrying `exported_at` to the winning row per non-null order id.
 
-    Name the order `columns` that are needed, and only these are shuffled. Such
-    narrow rows are also reduced before the shuffle, which spares a hot order id.
+    Name the order `columns` that are needed, and only these are shuffled. With
+    `combine_first`, rows are also reduced before the shuffle: that spares the task of
+    a hot order id, but sorts all rows of a scan task, which spills where they are many.
     """
     payload = [c for c in columns if c != "order_id"]
     rows = candidates.where(F.col("order_id").isNotNull()).select("order_id", *VERSION_ORDER, *payload)
-    whole = set(columns) >= set(ORDER_COLUMN_NAMES)
-    best = ((rows.repartition("order_id") if whole else rows).groupBy("order_id")
+    best = ((rows if combine_first else rows.repartition("order_id")).groupBy("order_id")
             .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("_w")))
     cols = [F.col("order_id")] + [F.col(f"_w.{c}").alias(c) for c in payload + LINE_KEY]
     if keep_export_time:
@@ -53,9 +53,10 @@ def latest_versions(candidates: DataFrame, keep_export_time: bool = False,
     return best.select(*cols)
 
 
-def order_upsert(feed: DataFrame, extracts: DataFrame, columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
+def order_upsert(feed: DataFrame, extracts: DataFrame, columns: list[str] = ORDER_COLUMN_NAMES,
+                 combine_first: bool = False) -> DataFrame:
     """One current row per order id over all Parquet extracts, with the order `columns` named."""
-    return latest_versions(with_export_time(feed, extracts), columns=columns)
+    return latest_versions(with_export_time(feed, extracts), columns=columns, combine_first=combine_first)
 
 
 def combined_order_upsert(feed: DataFrame, csv_rows: DataFrame, extracts: DataFrame) -> DataFrame:

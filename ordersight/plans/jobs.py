@@ -198,13 +198,15 @@ def transfer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFra
 AMOUNT_COLUMNS = ["date", "units", "unit_price", "discount", "shipping_cost", "returned"]
 
 
-def current_orders(spark: SparkSession, tables_dir: str, columns: list[str] = ORDER_COLUMN_NAMES) -> DataFrame:
+def current_orders(spark: SparkSession, tables_dir: str, columns: list[str] = ORDER_COLUMN_NAMES,
+                   combine_first: bool = False) -> DataFrame:
     """The latest exported version of every order (computed, not stored), with the order `columns` named."""
-    return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), columns)
+    return U.order_upsert(order_feed(spark, tables_dir), feed_extracts(spark, tables_dir), columns, combine_first)
 
 
 def current_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.kpis(orders_enriched(current_orders(spark, tables_dir, ["customer_id", *AMOUNT_COLUMNS])), unique_orders=True)
+    current = current_orders(spark, tables_dir, ["customer_id", *AMOUNT_COLUMNS], combine_first=True)
+    return S.kpis(orders_enriched(current), unique_orders=True)
 
 
 def current_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +235,7 @@ def return_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on current orders won by the earlier two thirds of the extracts, score those of the last third."""
     feed, extracts = order_feed(spark, tables_dir), feed_extracts(spark, tables_dir)
     current = U.latest_versions(U.with_export_time(feed, extracts), keep_export_time=True,
-                                columns=[*ENCODED_COLUMNS, *AMOUNT_COLUMNS])
+                                columns=[*ENCODED_COLUMNS, *AMOUNT_COLUMNS], combine_first=True)
     since = first_later_extract(feed, extracts)
     return return_risk_scores(current, since or (datetime.datetime.max, 0))
 

@@ -85,6 +85,10 @@ def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, ca
     assert "product_name" not in plan_of(current, capsys)
 
 
+def test_orders_for_the_current_trend_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
+    assert reduces_after_shuffle(jobs.current_orders(spark, odd_dir, jobs.AMOUNT_COLUMNS), capsys)
+
+
 def test_scoring_shuffles_no_orders(spark, tiny_dir, capsys):
     assert "hashpartitioning(" not in plan_of(jobs.return_risk_scores_job(spark, tiny_dir), capsys)
 
