@@ -81,6 +81,7 @@ def test_current_trend_shuffles_only_what_it_reads(spark, odd_dir, capsys):
 def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, capsys):
     columns = ["product_id", "date", "unit_price"]
     current = jobs.current_orders(spark, odd_dir, columns)
+    assert reduces_after_shuffle(current, capsys)
     assert current.columns == ["order_id", *columns, "extract_id", "line_no"]
     assert "product_name" not in plan_of(current, capsys)
 
