@@ -117,9 +117,9 @@ def _bound_records(lines: DataFrame) -> DataFrame:
     # when later filters are pushed into the join.
     records = (distinct.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
                .withColumn("_fields", split_fields(F.col("line"))))
-    # One header row per file: Spark broadcasts it when small, and AQE splits a
-    # very large file's records across tasks if the join is shuffled.
-    return records.join(complete, "extract_id")
+    # One short row per file goes to every task, so that the split records, which
+    # are several times as large as their lines, are not shuffled.
+    return records.join(F.broadcast(complete), "extract_id")
 
 
 def _field(c: str) -> Column:

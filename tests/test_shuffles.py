@@ -12,7 +12,8 @@ from ordersight.plans import jobs
 from ordersight.plans.all_sources import clean_current_orders
 from ordersight.plans.resumable import current_table, extract_winners, resumable_extract_load
 from ordersight.session import new_work_dir
-from ordersight.sources.feed import feed_extracts, order_feed
+from ordersight.sources.csv_extracts import load_csv_extracts, quarantine
+from ordersight.sources.feed import ORDER_COLUMN_NAMES, feed_extracts, order_feed
 from ordersight.streaming import feeds
 
 
@@ -50,6 +51,13 @@ def test_orders_of_a_commit_are_shuffled_once(spark, odd_dir, capsys):
     assert plan_of(winners, capsys).count("Exchange hashpartitioning(") == 1
 
 
+def test_split_csv_records_are_not_shuffled(spark, capsys):
+    # two made-up lines, whose size Spark does not know beforehand
+    lines = spark.createDataFrame([(1, 1, ",".join(ORDER_COLUMN_NAMES)), (1, 2, "A" + "," * 14)], feeds.LINES_SCHEMA)
+    for rows in (load_csv_extracts(lines), quarantine(lines)):
+        assert "SortMergeJoin" not in plan_of(rows, capsys)
+
+
 def test_history_is_reduced_after_one_shuffle(spark, odd_dir, capsys):
     history = order_history(order_feed(spark, odd_dir), feed_extracts(spark, odd_dir))
     assert reduces_after_shuffle(history, capsys)
