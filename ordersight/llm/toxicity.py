@@ -215,6 +215,8 @@ def _text_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for word in set(_words(text.as_buffer().to_pybytes())):
                 own |= features(word)
             seen[toxic].update(own)
+    # the worker goes on to other tasks, which need the memory
+    features.cache_clear()
     for toxic, counts in enumerate(seen):
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), "string"), pa.array([toxic] * len(counts), "int32"),

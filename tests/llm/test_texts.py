@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -174,3 +175,9 @@ def test_packing_places_every_token_once(spark, large_dir):
             at += length
         assert at <= packing.CAPACITY
     assert len(places) <= 1.002 * sum(r.length for r in rows) / packing.CAPACITY + 1
+
+
+def test_counted_words_are_not_kept_for_later_tasks():
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array([b"some plain words", b"other words"])], names=["toxic", "text"])
+    assert sum(counts.num_rows for counts in toxicity._text_frequencies(iter([batch])))
+    assert toxicity.features.cache_info().currsize == 0
