@@ -6,8 +6,8 @@ unigram scores or, for BPE models, the merges that the scores imply, with bytes
 as the fallback for unknown characters.
 
 In most models no piece continues over a space. Texts are then cut before each run
-of spaces and every different word of a batch is encoded once, in the library's
-threads. Other models encode whole texts. The original library encodes the same
+of spaces and every different word of a batch is encoded once. Other models encode
+whole texts. The original library encodes the same
 words or texts, which verifies parity throughout.
 """
 
@@ -150,6 +150,8 @@ class Encoder:
     """
 
     def __init__(self, model: bytes) -> None:
+        # a task has one core: more threads only cost it time, and memory that each of them keeps
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parsed = Model.parse(model)
         self.fast = parsed.tokenizer()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -198,7 +200,7 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}
 
 
-def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once: int = 500) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, text_col: str = "text", texts_at_once: int = 100) -> DataFrame:
     """`docs` with the columns of ENCODED in place of the text.
 
     `ids` are the piece ids of the whole text, `parity` tells that the original

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import struct
+import subprocess
+import sys
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -53,3 +56,17 @@ def test_frequent_words_survive_a_full_memory(monkeypatch):
         (ids, same, _), = encoder.encode([f"ab {word}"])
         assert same and len(ids) == 4 * len(encoder.original.encode(f"ab {word}"))
         assert "ab" in encoder.newer or "ab" in encoder.older
+
+
+def test_an_encoder_starts_no_threads(tmp_path):
+    (tmp_path / "model").write_bytes(unigram_model({"▁ab": -4.0}))
+    code = """if True:
+        import os, sys
+        from ordersight.llm import pieces
+        before = len(os.listdir("/proc/self/task"))
+        pieces.Encoder(pieces.model_file(sys.argv[1])).encode([" ".join("abcdefgh"[i % 8] * (i // 8 + 1) for i in range(800))])
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", code, str(tmp_path / "model")], env=env, capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "0"
