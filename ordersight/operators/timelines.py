@@ -25,7 +25,8 @@ def price_changes(current: DataFrame) -> DataFrame:
     current.select("order_id", "product_id", "date", "unit_price").write.parquet(path)
     rows = spark.read.parquet(path)
     priced = F.when(F.col("unit_price").isNotNull(), F.struct("unit_price", "date"))
-    dated = rows.where("product_id IS NOT NULL AND date IS NOT NULL")
+    # dealt once for both uses below; reducing days before the shuffle would sort, and spill, all rows of a scan task
+    dated = rows.where("product_id IS NOT NULL AND date IS NOT NULL").repartition("product_id", "date")
     earlier_today = (Window.partitionBy("product_id", "date").orderBy("order_id")
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
     earlier_days = (Window.partitionBy("product_id").orderBy("date")

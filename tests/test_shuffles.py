@@ -94,6 +94,11 @@ def test_orders_for_price_changes_carry_only_what_is_compared(spark, odd_dir, ca
     assert "product_name" not in plan_of(current, capsys)
 
 
+def test_prices_of_a_day_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
+    below = plan_of(jobs.price_changes_job(spark, odd_dir), capsys).rsplit("partial_max", 1)[1]
+    assert "Exchange hashpartitioning(product_id" in below.split("FileScan")[0]
+
+
 def test_orders_for_the_current_trend_are_reduced_after_the_shuffle(spark, odd_dir, capsys):
     assert reduces_after_shuffle(jobs.current_orders(spark, odd_dir, jobs.AMOUNT_COLUMNS), capsys)
 
