@@ -8,8 +8,8 @@ job restarts where it left off:
   the latest (exported_at, extract_id, line_no), so a late file can never undo a
   newer version;
 * monthly trend and daily revenue: streaming sums per key, complete mode;
-* headline KPIs: exact distinct ids through streaming de-duplication, plus
-  streaming sums;
+* headline KPIs: exact distinct ids, by joining each batch's ids to the stored
+  ones, and running totals;
 * CSV lines: lines are kept by file, and a file is parsed again whenever new
   lines of it (or its header) arrive.
 
@@ -21,7 +21,6 @@ lost nor counted twice, and nothing written earlier is deleted.
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -33,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import measures as M
 from ..functions.money import TOTAL_TYPE
 from ..operators.enrich import orders_enriched
+from ..operators.summaries import one_row_join
 from ..operators.upsert import CURRENT_COLUMNS, latest_versions, with_export_time
 from ..sources import csv_extracts
 from ..sources.feed import FEED_COLUMNS
@@ -59,7 +59,7 @@ def _attempt_folder(path: str, batch_id: int) -> tuple[str, str]:
 
 
 def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
-    (spark.createDataFrame([(batch_id, attempt)], COMMITS)
+    (spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1)
      .write.mode("append").parquet(f"{path}/_commits"))
 
 
@@ -204,76 +204,64 @@ def daily_revenue_stream(rows: DataFrame, out: str, checkpoint: str, *, availabl
     return _run(_start(daily, "complete", sink, checkpoint, available_now), wait)
 
 
-def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bool = True,
-                wait: bool = True) -> list[StreamingQuery]:
-    """Exact headline KPIs over a stream, as two queries sharing the source.
-
-    1. De-duplication of (kind, id) pairs keeps every id seen in the state
-       store and emits an id only the first time; the sink stores each batch's
-       new-id counts.
-    2. Streaming sums (rows, returns, revenue, discount units) in complete mode.
-    Whenever either has stored a batch, the KPI row over both is stored anew. In
-    between, the id counts and the sums can be some batches apart.
-    """
-    enriched = orders_enriched(rows)
-    ids = (enriched.select(F.explode(F.array(
-        F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id")),
-        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")))).alias("p"))
-        .select("p.*").where(F.col("id").isNotNull()).dropDuplicates(["kind", "id"]))
-    sums = enriched.agg(
-        M.revenue_total().alias("total_revenue"), M.net_revenue_total().alias("total_net_revenue"),
-        M.discount_total().alias("discounts"), F.count("discount").alias("disc_n"), M.returns_count().alias("returns"), M.row_count().alias("rows"))
+# what the KPIs read, and the totals that each KPI row carries on from the one before
+KPI_INPUT = ["order_id", "customer_id", "date", "units", "unit_price", "discount", "shipping_cost", "returned"]
+KPI_TOTALS = ["total_orders", "unique_customers", "total_revenue", "total_net_revenue", "discounts", "disc_n", "returns", "rows"]
 
-    # both queries run here and append to one folder, which only one write at a time may do
-    storing = threading.Lock()
 
-    def ids_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("kind").agg(F.count(F.lit(1)).alias("new_ids")), f"{out}/ids", batch_id)
-        with storing:
-            _store_kpis(batch.sparkSession, out)
+def kpis_stream(rows: DataFrame, out: str, checkpoint: str, *, available_now: bool = True,
+                wait: bool = True) -> StreamingQuery:
+    """Exact headline KPIs over a stream; the KPI row is stored anew after every batch.
 
-    def sums_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/sums", batch_id)
-        with storing:
-            _store_kpis(batch.sparkSession, out)
+    A batch's distinct order and customer ids are joined to those stored before, and
+    the new ones are stored as well. Ids seen are thus files, not streaming state, and
+    take no memory between batches. All totals are carried on from the row before.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_new_ids(batch, f"{out}/seen", batch_id), f"{out}/seen", batch_id)
+        write_batch(_kpi_row(batch, out, batch_id), f"{out}/kpis", batch_id)
 
-    queries = [_start(ids, "append", ids_sink, f"{checkpoint}/ids", available_now),
-               _start(sums, "complete", sums_sink, f"{checkpoint}/sums", available_now)]
-    if wait:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+    return _run(_start(rows.select(*KPI_INPUT), "append", sink, checkpoint, available_now), wait)
 
 
 def streamed_kpis(spark: SparkSession, out: str) -> DataFrame:
     """The KPI row that a KPI stream stored last."""
-    return latest_batch(spark, f"{out}/kpis")
-
-
-def _store_kpis(spark: SparkSession, out: str) -> None:
-    """Store the KPI row, numbered by the batches that both queries have finished.
-
-    The query that ends last sees all batches, so its row has the highest number.
-    """
-    done = [last_batch(spark, f"{out}/{part}") for part in ("ids", "sums")]
-    if min(done) >= 0:
-        write_batch(_kpi_row(spark, out), f"{out}/kpis", sum(done))
-
-
-def _kpi_row(spark: SparkSession, out: str) -> DataFrame:
-    """The KPI row from the outputs of both queries (exact distinct counts, exact rounding)."""
-    ids = read_batches(spark, f"{out}/ids").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "order", F.col("new_ids"))), F.lit(0)).cast("long")
-         .alias("total_orders"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "customer", F.col("new_ids"))), F.lit(0)).cast("long")
-         .alias("unique_customers"))
-    sums = latest_batch(spark, f"{out}/sums")
-    # both sides are single rows; a constant key joins them
-    both = ids.withColumn("_k", F.lit(1)).join(sums.withColumn("_k", F.lit(1)), "_k", "left")
-    return both.select(
+    return latest_batch(spark, f"{out}/kpis").select(
         "total_orders", "unique_customers",
         F.col("total_revenue").cast(TOTAL_TYPE), F.col("total_net_revenue").cast(TOTAL_TYPE),
-        M.mean_discount_pct(F.col("discounts"), F.col("disc_n")).alias("avg_discount_pct"),
+        "avg_discount_pct", "return_rate_pct")
+
+
+def _new_ids(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The distinct (kind, id) pairs of a micro-batch that no earlier one has stored at `seen`."""
+    ids = (batch.select(F.explode(F.array(
+        F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id")),
+        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")))).alias("p"))
+        .select("p.*").where(F.col("id").isNotNull()).distinct())
+    if batch_id == 0:
+        return ids
+    stored = (read_batches(batch.sparkSession, seen).where(F.col("batch_id") < batch_id)
+              .select("kind", "id", F.lit(True).alias("stored")))
+    # an outer join can hash the batch's ids; an anti join would hash or sort all stored ones
+    return ids.hint("shuffle_hash").join(stored, ["kind", "id"], "left").where(F.col("stored").isNull()).select("kind", "id")
+
+
+def _kpi_row(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The KPI row after a micro-batch whose new ids are stored (exact distinct counts, exact rounding)."""
+    spark = batch.sparkSession
+    new = read_batches(spark, f"{out}/seen").where(F.col("batch_id") == batch_id).agg(
+        F.count(F.when(F.col("kind") == "order", 1)).alias("total_orders"),
+        F.count(F.when(F.col("kind") == "customer", 1)).alias("unique_customers"))
+    sums = orders_enriched(batch).agg(
+        M.revenue_total().alias("total_revenue"), M.net_revenue_total().alias("total_net_revenue"),
+        M.discount_total().alias("discounts"), F.count("discount").alias("disc_n"),
+        M.returns_count().alias("returns"), M.row_count().alias("rows"))
+    totals = one_row_join(new, sums).select(*KPI_TOTALS)
+    if batch_id > 0:
+        before = read_batches(spark, f"{out}/kpis").where(F.col("batch_id") == batch_id - 1).select(*KPI_TOTALS)
+        totals = totals.unionByName(before).agg(*[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in KPI_TOTALS])
+    return totals.select(
+        "*", M.mean_discount_pct(F.col("discounts"), F.col("disc_n")).alias("avg_discount_pct"),
         M.return_rate(F.col("returns"), F.col("rows")).alias("return_rate_pct"))
 
 

@@ -64,6 +64,20 @@ def test_kpis_stream(spark, odd_dir):
     assert feeds.read_batches(spark, f"{work}/out/kpis").count() > 1  # stored as the stream went on
 
 
+def test_kpis_are_exact_after_every_batch_without_ids_in_memory(spark, odd_dir):
+    feed, work = order_feed(spark, odd_dir).select(*FEED_COLUMN_NAMES), new_work_dir(spark, "stream-test")
+    thirds, wanted = F.pmod(F.xxhash64("order_id", "line_no"), F.lit(3)), []
+    for i in range(3):
+        feed.where(thirds == i).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        wanted.append(S.kpis(orders_enriched(feed.where(thirds <= i))).select("total_orders", "unique_customers", "total_revenue").first())
+    # the second stream starts anew, as if every batch were repeated after a failure
+    for run in ("first", "second"):
+        query = feeds.kpis_stream(feeds.read_stream(spark, f"{work}/in", files_per_batch=1), f"{work}/out", f"{work}/{run}")
+        assert not any(p.stateOperators for p in query.recentProgress)
+        stored = feeds.read_batches(spark, f"{work}/out/kpis").orderBy("batch_id")
+        assert stored.select("total_orders", "unique_customers", "total_revenue").collect() == wanted
+
+
 def test_csv_ingest_stream(spark, odd_dir):
     lines = csv_lines(spark, odd_dir)
     work = new_work_dir(spark, "csv-stream-test")
